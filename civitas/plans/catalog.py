@@ -413,3 +413,24 @@ def snapshot_fingerprint(spark: SparkSession, root: str) -> DataFrame:
                .select("domain_slug", "page", "line")
                .coalesce(1))
     return ordered.mapInPandas(_fingerprint_stream, "fingerprint string, pages long, lines long")
+
+
+# ---------------------------------------------------------------- collections
+
+def broken_anchors(collections: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Collection entries whose dataset slug is not in the catalogue.
+
+    ``collections`` has collection_id, position and slug; the check is one anti-join
+    on the slug, so it scales with both the collections and the catalogue.
+    """
+    slugs = datasets.select("slug").where(F.col("slug").isNotNull()).distinct()
+    return collections.join(slugs, "slug", "left_anti").select("collection_id", "position", "slug")
+
+
+def anchor_report(collections: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Per collection: anchors listed and anchors broken."""
+    broken = broken_anchors(collections, datasets).groupBy("collection_id") \
+        .agg(F.count(F.lit(1)).alias("broken"))
+    listed = collections.groupBy("collection_id").agg(F.count(F.lit(1)).alias("anchors"))
+    return listed.join(broken, "collection_id", "left").select(
+        "collection_id", "anchors", F.coalesce("broken", F.lit(0)).cast("long").alias("broken"))

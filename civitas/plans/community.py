@@ -274,3 +274,36 @@ SELECT p.target_kind, p.target_id,
 FROM (SELECT target_kind, target_id, count(*) FILTER (WHERE resolved_at IS NULL) AS open_reports FROM rep GROUP BY ALL) p
 LEFT JOIN lst USING (target_kind, target_id)
 """
+
+
+# ---------------------------------------------------------------- comment threads
+
+def nest_threads(comments: DataFrame) -> DataFrame:
+    """Root comments with their direct replies in (created_at, id) order.
+
+    Input columns: id, parent_id (null for a root), created_at, author, body. A reply
+    whose parent is missing or is itself a reply is an orphan and is dropped. Replies
+    are gathered per root with ``collect_list``, which is bounded by one thread.
+    """
+    roots = comments.where(F.col("parent_id").isNull())
+    root_ids = roots.select(F.col("id").alias("parent_id"))
+    replies = comments.where(F.col("parent_id").isNotNull()).join(root_ids, "parent_id")
+    grouped = (replies.groupBy("parent_id")
+               .agg(F.sort_array(F.collect_list(F.struct("created_at", "id", "author", "body")))
+                    .alias("_r"))
+               .select(F.col("parent_id").alias("id"),
+                       F.transform("_r", lambda r: F.struct(
+                           r["id"].alias("id"), r["author"].alias("author"),
+                           r["body"].alias("body"), r["created_at"].alias("created_at")))
+                       .alias("replies")))
+    out = roots.join(grouped, "id", "left")
+    rt = grouped.schema["replies"].dataType
+    return out.select("id", "created_at", "author", "body",
+                      F.coalesce("replies", F.array().cast(rt)).alias("replies"),
+                      F.coalesce(F.size("replies"), F.lit(0)).alias("reply_count"))
+
+
+def orphan_replies(comments: DataFrame) -> DataFrame:
+    """Replies dropped from the nest because their parent is not a root comment."""
+    root_ids = comments.where(F.col("parent_id").isNull()).select(F.col("id").alias("parent_id"))
+    return comments.where(F.col("parent_id").isNotNull()).join(root_ids, "parent_id", "left_anti")
