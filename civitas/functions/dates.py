@@ -31,11 +31,11 @@ def roc_trade_date(raw: Column) -> tuple[Column, Column]:
     seven = t.rlike(r"^[0-9]{7}$")
     slash = t.rlike(r"^[0-9]{1,3}/[0-9]{1,2}/[0-9]{1,2}$")
     y = F.when(seven, F.substring(t, 1, 3)).when(
-        slash, F.regexp_extract(t, r"^([0-9]+)/", 1)).cast("int")
+        slash, F.regexp_extract(t, r"^([0-9]+)/", 1)).try_cast("int")
     m = F.when(seven, F.substring(t, 4, 2)).when(
-        slash, F.regexp_extract(t, r"^[0-9]+/([0-9]+)/", 1)).cast("int")
+        slash, F.regexp_extract(t, r"^[0-9]+/([0-9]+)/", 1)).try_cast("int")
     d = F.when(seven, F.substring(t, 6, 2)).when(
-        slash, F.regexp_extract(t, r"/([0-9]+)$", 1)).cast("int")
+        slash, F.regexp_extract(t, r"/([0-9]+)$", 1)).try_cast("int")
     formed = F.coalesce(seven | slash, F.lit(False))
     date = F.when(formed & (y >= 1), make_date_or_null(y + ROC_OFFSET, m, d))
     reason = (F.when(~formed, F.lit("bad_format"))
@@ -56,7 +56,7 @@ def roc_register_date(raw: Column) -> Column:
     def part(i: int) -> Column:
         return (F.when(t.rlike(slash), F.regexp_extract(t, slash, i))
                 .when(t.rlike(seven), F.regexp_extract(t, seven, i))
-                .when(t.rlike(han), F.regexp_extract(t, han, i))).cast("int")
+                .when(t.rlike(han), F.regexp_extract(t, han, i))).try_cast("int")
 
     y, m, d = part(1), part(2), part(3)
     return F.when(y >= 1, make_date_or_null(y + ROC_OFFSET, m, d))

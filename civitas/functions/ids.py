@@ -19,7 +19,8 @@ def trim_ws(c: Column) -> Column:
 
 
 def _digit(c: Column, pos: int) -> Column:
-    return F.substring(c, pos, 1).cast("int")
+    # try_cast: the shape test guards the verdict, but Spark may evaluate both sides
+    return F.substring(c, pos, 1).try_cast("int")
 
 
 # ---------------------------------------------------------------- business number
