@@ -366,7 +366,11 @@ def catalog_export_pages(spark: SparkSession, root: str, budget: int = PAGE_BUDG
     triples, a few dozen bytes per dataset, are packed in one pandas group; the
     rendered lines never leave Spark and are joined back by id.
     """
-    lines = export_lines(_table(spark, root, "datasets"), _table(spark, root, "domains"))
+    return export_pages(_table(spark, root, "datasets"), _table(spark, root, "domains"), budget)
+
+
+def export_pages(datasets: DataFrame, domains: DataFrame, budget: int = PAGE_BUDGET) -> DataFrame:
+    lines = export_lines(datasets, domains)
     sizes = lines.select("domain_slug", "slug", "id", "line_bytes")
     pages = sizes.groupBy("domain_slug").applyInPandas(_pack_pages(budget),
                                                        "id string, page int")
