@@ -52,22 +52,27 @@ def centred_mean(series: DataFrame, keys: Sequence[str], w: int, name: str = "va
 
 
 def autocorrelation(series: DataFrame, keys: Sequence[str], max_lag: int) -> DataFrame:
-    """acf(k) for k = 0..min(max_lag, n-1); constant series give no rows."""
-    stats = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.avg("value").alias("_m"),
-                                      F.var_pop("value").alias("_v"))
-    centred = (series.join(stats, list(keys))
-               .select(*keys, "idx", (F.col("value") - F.col("_m")).alias("_d"), "_n", "_v"))
-    shifted = (centred.select(*keys, "idx", F.col("_d").alias("_d2"),
-                              F.explode(F.sequence(F.lit(0), F.least(F.lit(max_lag),
-                                                                     F.col("idx")))).alias("lag"))
-               .withColumn("idx", F.col("idx") - F.col("lag")))
-    prods = centred.join(shifted, list(keys) + ["idx"])
-    acf = (prods.groupBy(*keys, "lag")
-           .agg(F.sum(F.col("_d") * F.col("_d2")).alias("_s"), F.first("_n").alias("_n"),
-                F.first("_v").alias("_v")))
-    return (acf.where(F.col("_v") > 0)
-            .select(*keys, F.col("lag").cast("int"),
-                    (F.col("_s") / F.col("_n") / F.col("_v")).alias("acf")))
+    """acf(k) for k = 0..min(max_lag, n-1); constant series give no rows.
+
+    One sorted pass per series: the centred value times its k-th predecessor for all
+    lags at once (``lag`` columns over one window), then one sum per lag. The series
+    is dense in idx, so the k-th predecessor is the value k days earlier.
+    """
+    whole = Window.partitionBy(*keys)
+    ordered = whole.orderBy("idx")
+    d = series.select(*keys, "idx", (F.col("value") - F.avg("value").over(whole)).alias("_d"))
+    prods = d.select(*keys, *[(F.col("_d") * F.lag("_d", k).over(ordered)).alias(f"_p{k}")
+                              for k in range(max_lag + 1)], "_d")
+    sums = prods.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("_d") * F.col("_d")).alias("_ss"),
+        *[F.sum(f"_p{k}").alias(f"_s{k}") for k in range(max_lag + 1)])
+    rows = sums.select(*keys, "_n", "_ss", F.explode(F.array(*[
+        F.struct(F.lit(k).alias("lag"), F.col(f"_s{k}").alias("s"))
+        for k in range(max_lag + 1)])).alias("x"))
+    # population variance v = ss / n, so acf = s / n / v = s / ss
+    return (rows.where((F.col("_ss") > 0) & (F.col("x.lag") <= F.col("_n") - 1))
+            .select(*keys, F.col("x.lag").cast("int").alias("lag"),
+                    (F.col("x.s") / F.col("_ss")).alias("acf")))
 
 
 def seasonal_decompose(series: DataFrame, keys: Sequence[str], period: int) -> DataFrame:

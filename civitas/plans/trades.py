@@ -29,7 +29,8 @@ def county_names(spark: SparkSession, root: str) -> list[tuple[str, str, str | N
     rows = c.limit(MAX_COUNTIES + 1).collect()
     if len(rows) > MAX_COUNTIES:
         raise ValueError("county dimension is unexpectedly large")
-    return sorted((r[0], r[1], r[2]) for r in rows)
+    kept = [(r[0], r[1], r[2]) for r in rows if r[0] is not None]
+    return sorted(kept, key=lambda x: tuple((v is None, v or "") for v in x))
 
 
 # ---------------------------------------------------------------- dates
