@@ -1,6 +1,7 @@
 """Column profile of any table: type, nulls, approximate distinct count, samples.
 
-All counts come from one aggregation over the table. Sample values come from an
+All counts come from one aggregation over the table (distinct counts from
+HyperLogLog sketches). Sample values come from an
 unpivot to (column, order key, text) and a per-column top 5, which Spark plans as a
 window group limit (each task forwards at most 5 rows per column before the shuffle).
 """
@@ -26,13 +27,22 @@ def render(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def describe(df: DataFrame, order: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """One row per column in schema order with its profile and the table's row count."""
+def describe(df: DataFrame, order: Sequence[str], exact: bool = False,
+             lg_k: int = 14) -> DataFrame:
+    """One row per column in schema order with its profile and the table's row count.
+
+    Distinct counts come from mergeable HyperLogLog sketches (2^lg_k buckets, about
+    0.8 % relative error at the default), built per task with no shuffle of the
+    values; ``exact=True`` counts distinct values exactly instead.
+    """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
-        aggs.append(F.count(F.col(f.name)).alias(f"_nn{i}"))
-        aggs.append(F.approx_count_distinct(F.col(f.name), rsd).alias(f"_d{i}"))
+        c = F.col(f.name)
+        aggs.append(F.count(c).alias(f"_nn{i}"))
+        distinct = (F.count_distinct(c) if exact else
+                    F.hll_sketch_estimate(F.hll_sketch_agg(render(c, f.dataType), lg_k)))
+        aggs.append(distinct.alias(f"_d{i}"))
     counts = df.agg(*aggs)
     per_col = counts.select(F.explode(F.array(*[
         F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),

@@ -145,7 +145,7 @@ def test_token_decode(spark):
     # made-up token for the test; the signature is not real
     good = f"{b64({'alg': 'HS256', 'typ': 'JWT'})}.{b64({'sub': 'u1', 'iat': 1700000000})}.sig"
     df = one_col(spark, [good, "a.b", "!!.??.x", None])
-    got = {r["v"]: r["t"] for r in df.select("v", tokens.decode_token(F.col("v")).alias("t")).collect()}
+    got = {r["v"]: r for r in tokens.decode_tokens(df, "v").collect()}
     assert got[good]["alg"] == "HS256" and got[good]["sub"] == "u1" and got[good]["reason"] is None
     assert got["a.b"]["reason"] == "bad_shape" and got[None]["reason"] == "missing"
 
