@@ -41,6 +41,29 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
             .drop("_mid", "_pid", "_local", "_offset"))
 
 
+def group_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+               name: str = "rank") -> DataFrame:
+    """0-based rank of each row within its key group in ``order`` (a total order).
+
+    The rows are numbered globally by (keys, order) with :func:`global_position`, so
+    a group much larger than a partition is spread over many range partitions; the
+    rank is that number minus the group's first number (a grouped minimum, joined
+    back). Null keys form their own group.
+    """
+    ordered = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    numbered = global_position(df, ordered, "_gpos")
+    firsts = numbered.groupBy(*keys).agg(F.min("_gpos").alias("_gfirst"))
+    renamed = firsts
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_g_{k}")
+    cond = None
+    for k in keys:
+        c = numbered[k].eqNullSafe(renamed[f"_g_{k}"])
+        cond = c if cond is None else cond & c
+    joined = numbered.join(renamed, cond, "inner").drop(*[f"_g_{k}" for k in keys])
+    return joined.withColumn(name, F.col("_gpos") - F.col("_gfirst")).drop("_gpos", "_gfirst")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """First ``k`` rows in ``order`` numbered from 1.
 

@@ -1,4 +1,5 @@
-"""Every job with a SQL statement of its result is compared with DuckDB at sf0.01.
+"""Every job with a SQL statement of its result is compared with DuckDB at sf0.01
+and on the odd tables (nulls, repeated rows and keys).
 
 Convention: a plan module defines a job ``name(spark, root)`` and beside it the
 constant ``NAME_SQL`` stating the same result over the raw tables.
@@ -10,6 +11,7 @@ import pkgutil
 import pytest
 
 import civitas.plans
+from tests.conftest import data_root
 from tests.helpers import assert_same, duck
 
 
@@ -25,11 +27,8 @@ def _pairs():
     return out
 
 
-@pytest.fixture(scope="module")
-def con(root):
-    return duck(root)
-
-
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_sql(spark, root, con, job, sql):
-    assert_same(job(spark, root), con, sql)
+def test_job_matches_sql(spark, job, sql, sf):
+    root = data_root(sf)
+    assert_same(job(spark, root), duck(root), sql)
