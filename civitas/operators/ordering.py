@@ -64,6 +64,33 @@ def group_rank(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return joined.withColumn(name, F.col("_gpos") - F.col("_gfirst")).drop("_gpos", "_gfirst")
 
 
+def group_running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str,
+                      name: str = "running", partitions: int | None = None) -> DataFrame:
+    """Per key, the sum of ``value`` over all rows with ``order`` <= this row's.
+
+    Rows are range-partitioned by (keys, order), so one large key spans several
+    partitions; equal (keys, order) values always share a partition. Each partition
+    sums locally, and the totals of the key's earlier partitions (one row per
+    partition and key) are added back.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys],
+                                   F.col(order).asc()).withColumn("_rs_pid", F.spark_partition_id())
+    local_w = (Window.partitionBy("_rs_pid", *keys).orderBy(order)
+               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_rs_local", F.sum(value).over(local_w))
+    totals = ranged.groupBy("_rs_pid", *keys).agg(F.sum(value).alias("_rs_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_rs_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*[F.col(k).alias(f"_rs_{k}") for k in keys], F.col("_rs_pid").alias("_rs_p"),
+                            F.coalesce(F.sum("_rs_total").over(earlier), F.lit(0)).alias("_rs_off"))
+    cond = F.col("_rs_pid") == F.col("_rs_p")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_rs_{k}"))
+    out = local.join(offsets, cond, "inner")
+    return (out.withColumn(name, F.col("_rs_local") + F.col("_rs_off"))
+            .drop("_rs_pid", "_rs_local", "_rs_p", "_rs_off", *[f"_rs_{k}" for k in keys]))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """First ``k`` rows in ``order`` numbered from 1.
 

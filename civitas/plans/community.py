@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from civitas.operators.ordering import group_running_sum
 from civitas.sources.tables import read_table
 
 TARGET_KINDS = ["dataset", "tool", "connector", "playground"]
@@ -204,9 +204,7 @@ def auto_hide(reports: DataFrame, threshold: int = AUTO_HIDE_THRESHOLD) -> DataF
     closes = (reports.where(F.col("resolved_at").isNotNull())
               .select(*TARGET, F.col("resolved_at").alias("t"), F.lit(-1).alias("delta"),
                       F.col("reporter_id"), F.lit(False).alias("is_creation")))
-    w = (Window.partitionBy(*TARGET).orderBy("t")
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    swept = opens.unionByName(closes).withColumn("open", F.sum("delta").over(w))
+    swept = group_running_sum(opens.unionByName(closes), TARGET, "t", "delta", "open")
     first = (swept.where(F.col("is_creation") & (F.col("open") >= threshold))
              .groupBy(*TARGET).agg(F.min(F.struct("t", "reporter_id")).alias("_f")))
     return first.select(*TARGET, F.col("_f.t").alias("hidden_at"),

@@ -230,3 +230,14 @@ def test_query_rows_limits(spark, people, sql, n, truncated):
 def test_query_rows_rejects(spark, sql):
     with pytest.raises(restricted_sql.QueryRejected):
         restricted_sql.check(spark, sql)
+
+
+def test_group_running_sum_spans_partitions(spark):
+    # one hot key spread over many partitions, ties at the same instant, a null key
+    data = [("hot", t // 3, 1) for t in range(300)] + [("cold", 5, 2), ("cold", 1, -1), (None, 1, 4)]
+    df = spark.createDataFrame(data, "k string, t int, v int")
+    out = ordering.group_running_sum(df, ["k"], "t", "v", "run", partitions=7).collect()
+    for r in out:
+        want = sum(v for k, t, v in data if k == r["k"] and t <= r["t"])
+        assert r["run"] == want
+    assert len(out) == len(data)
