@@ -15,27 +15,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from civitas.session import checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition index << 33 | row index
 
 
+def frozen(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds two branches that must agree row for
+    row. The folder is ``spark.checkpoint.dir`` (set by the cluster); the written
+    copy also cuts the lineage, so a lost executor does not force a recomputation
+    that could split the rows differently.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key) for positions to be
-    reproducible. Cost: one range shuffle plus a count per partition.
+    reproducible. Cost: one range shuffle, one reliable checkpoint and a count per
+    partition. The checkpoint freezes which rows landed in which range partition:
+    range bounds come from sampling the input, and when the input itself comes from
+    a shuffle two executions may sample differently, so the partition counts and the
+    row indices must both be read from the same written copy.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = (tagged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    tagged = frozen(tagged)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     # one row per partition: a running sum over it is tiny
     offsets = counts.select(
         "_pid",
         (F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0))
          - F.col("_cnt")).alias("_offset"))
+    # one row per partition
     out = tagged.join(F.broadcast(offsets), "_pid", "inner")
     return (out.withColumn(name, F.col("_offset") + F.col("_local") + 1)
             .drop("_mid", "_pid", "_local", "_offset"))
@@ -74,8 +94,9 @@ def group_running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str
     partition and key) are added back.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys],
-                                   F.col(order).asc()).withColumn("_rs_pid", F.spark_partition_id())
+    ranged = frozen(df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys],
+                                          F.col(order).asc())
+                    .withColumn("_rs_pid", F.spark_partition_id()))
     local_w = (Window.partitionBy("_rs_pid", *keys).orderBy(order)
                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_rs_local", F.sum(value).over(local_w))

@@ -71,6 +71,7 @@ def stratified_sample(df: DataFrame, stratum: str, order: Sequence[Column], n: i
     keyed = df.withColumn("_h", row_hash(df, seed))
     w = Window.partitionBy(stratum).orderBy("_h")
     limited = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+    # at most n used strata by construction
     chosen = join_null_safe(limited, F.broadcast(alloc), [stratum], "inner")
     return (chosen.where(F.col("_rn") <= F.col("_allowed"))
             .drop("_h", "_rn", "_allowed")

@@ -105,6 +105,7 @@ def calendar_dimension(spark: SparkSession) -> DataFrame:
 
 def enrich_dates(df: DataFrame, date_col: str, calendar: DataFrame) -> DataFrame:
     """Left-join a date column to the calendar; dates outside it are unsupported."""
+    # the calendar has one row per day of four years (1,461 rows) by construction
     cal = F.broadcast(calendar.withColumnRenamed("date", "_cal_date"))
     j = df.join(cal, df[date_col] == F.col("_cal_date"), "left")
     return j.withColumn("supported", F.col("_cal_date").isNotNull()).drop("_cal_date")

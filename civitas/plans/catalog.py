@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from civitas.operators.joins import bounded_broadcast
 from civitas.operators.ordering import global_position
 from civitas.sources.tables import read_table
 
@@ -333,7 +334,7 @@ def export_lines(datasets: DataFrame, domains: DataFrame) -> DataFrame:
     """One markdown line per dataset with a known domain."""
     title = F.coalesce(F.try_element_at("title_i18n", F.lit("zh-TW")),
                        F.try_element_at("title_i18n", F.lit("en")), F.col("slug"))
-    dom = F.broadcast(domains.select("domain_id", F.col("slug").alias("domain_slug")))
+    dom = bounded_broadcast(domains.select("domain_id", F.col("slug").alias("domain_slug")))
     line = F.concat(F.lit("- "), title, F.lit(" ("), F.col("slug"), F.lit(") | "),
                     F.col("domain_slug"), F.lit(" | "), F.col("tier"), F.lit(" | "),
                     F.col("license"), F.lit(" | "), F.coalesce(F.col("publisher"), F.lit("-")))

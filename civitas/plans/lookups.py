@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from civitas.operators.joins import bounded_broadcast
+from civitas.operators.ordering import group_rank
 from civitas.plans import params
 from civitas.sources.tables import read_table
 
@@ -55,9 +56,10 @@ def dictionaries(spark: SparkSession, root: str) -> DataFrame:
         F.array_compact(F.array(F.try_element_at("name_i18n", F.lit("en")), F.col("slug")))
         .alias("aliases"))
     allv = agency.unionByName(company).unionByName(county).unionByName(district).unionByName(dom)
-    w = Window.partitionBy("dictionary").orderBy("code")
-    return allv.withColumn("ord", F.row_number().over(w).cast("long")).select(
-        "dictionary", "ord", "code", "name", "aliases")
+    # entry order by code within each dictionary, numbered without a per-dictionary window
+    numbered = group_rank(allv, ["dictionary"], [F.col("code").asc_nulls_last()], "ord")
+    return numbered.select("dictionary", (F.col("ord") + 1).cast("long").alias("ord"), "code",
+                           "name", "aliases")
 
 
 def enrich(df: DataFrame, column: str, dictionary: DataFrame, name: str,

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.operators.aggregate import aggregate
+from civitas.operators.joins import bounded_broadcast
 from civitas.operators import stats
 from civitas.plans import params
 from civitas.sources.tables import read_table
@@ -91,7 +92,7 @@ def usage_daily_by_domain(spark: SparkSession, root: str) -> DataFrame:
     # datasets ids are unique, so the join keeps one row per (day, dataset, tool)
     dom = read_table(spark, root, "domains").select(F.col("domain_id").alias("known_domain"))
     joined = (per_ds.join(ds, "dataset_id", "left")
-              .join(F.broadcast(dom), F.col("domain_id") == F.col("known_domain"), "left"))
+              .join(bounded_broadcast(dom), F.col("domain_id") == F.col("known_domain"), "left"))
     return (joined.groupBy("day", F.col("known_domain").alias("domain_id"), "tool")
             .agg(F.sum("calls").alias("calls"),
                  F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"),

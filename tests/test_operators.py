@@ -241,3 +241,19 @@ def test_group_running_sum_spans_partitions(spark):
         want = sum(v for k, t, v in data if k == r["k"] and t <= r["t"])
         assert r["run"] == want
     assert len(out) == len(data)
+
+
+def test_positions_consistent_over_shuffled_input(spark):
+    # input produced by shuffles (aggregates and a union), whose row order varies
+    base = spark.range(0, 20000).withColumn("g", (F.col("id") * 7919) % 3001)
+    parts = [base.where(F.col("id") % 3 == i).groupBy("g").agg(F.sum("id").alias("s"))
+             .withColumn("part", F.lit(i)) for i in range(3)]
+    df = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    pos = ordering.global_position(df, [F.col("part"), F.col("g")], "pos", partitions=9)
+    got = sorted((r["part"], r["g"], r["pos"]) for r in pos.collect())
+    assert [p for _, _, p in got] == list(range(1, len(got) + 1))
+    ranks = ordering.group_rank(df, ["part"], [F.col("g")], "r").collect()
+    by = {}
+    for r in ranks:
+        by.setdefault(r["part"], []).append(r["r"])
+    assert all(sorted(v) == list(range(len(v))) for v in by.values())
