@@ -3,8 +3,8 @@
 A series is rows of (keys, idx, value) with idx = 0, 1, ... dense per key. Windows
 are partitioned by the key and framed by rows, so a task holds one series at a time;
 for the daily series built here a series is bounded by its calendar span (one row per
-day), not by how many events the key has. Autocorrelation uses an equi-join of the
-series with itself shifted by each lag instead of ``lag()`` over one long window.
+day), not by how many events the key has. Autocorrelation takes all lags in one
+sorted pass per series.
 """
 
 from __future__ import annotations
