@@ -19,7 +19,7 @@ FIELDS = ["header", "claims", "alg", "typ", "sub", "issued_at", "expires_at", "r
 def _b64url_json(segment: Column) -> Column:
     std = F.translate(segment, "-_", "+/")
     padded = F.rpad(std, (F.ceil(F.length(std) / 4) * 4).cast("int"), "=")
-    text = F.try_validate_utf8(F.decode(F.try_to_binary(padded, F.lit("base64")), "UTF-8"))
+    text = F.try_validate_utf8(F.try_to_binary(padded, F.lit("base64")).cast("string"))
     return F.try_parse_json(text)
 
 

@@ -183,3 +183,36 @@ def test_address_segmentation(spark):
     assert got["台中縣豐原區中正路100號"][:3] == ("C66", "豐原區", "中正路")
     assert got["地址不詳"] == (None,) * 8
     assert got["台北市B1F"] == ("C63", None, None, None, None, None, None, "B1F")
+
+
+def test_format_checks(spark):
+    from civitas.functions import formats
+    # made-up numbers for the test (standard published test values where noted)
+    cards = one_col(spark, ["4111 1111 1111 1111", "5500-0000-0000-0004", "378282246310005",
+                            "4111111111111112", "1234", "abcd efgh ijkl m"])
+    got = {r["v"]: (r["ok"], r["issuer"]) for r in cards.select(
+        "v", formats.luhn_valid(F.col("v")).alias("ok"),
+        formats.card_issuer(F.col("v")).alias("issuer")).collect()}
+    assert got["4111 1111 1111 1111"] == (True, "Visa")
+    assert got["5500-0000-0000-0004"] == (True, "Mastercard")
+    assert got["378282246310005"] == (True, "American Express")
+    assert got["4111111111111112"] == (False, None) and got["1234"][0] is False
+    assert got["abcd efgh ijkl m"][0] is False
+    ibans = one_col(spark, ["GB82 WEST 1234 5698 7654 32", "GB82 WEST 1234 5698 7654 33",
+                            "DE89370400440532013000", "XX00", None])
+    ok = [r["ok"] for r in ibans.select(formats.iban_valid(F.col("v")).alias("ok")).collect()]
+    assert ok == [True, False, True, False, False]
+    plates = one_col(spark, ["abc-1234", "ABC1234", "12-3456", "AB-1234", "A-1"])
+    assert [r["ok"] for r in plates.select(formats.plate_valid(F.col("v")).alias("ok")).collect()] \
+        == [True, True, False, True, False]
+    meters = one_col(spark, ["12345678901", "1234-5678 901", "1234567890"])
+    assert [(r["t"], r["w"]) for r in meters.select(formats.taipower_valid(F.col("v")).alias("t"),
+                                                     formats.water_meter_valid(F.col("v")).alias("w")).collect()] \
+        == [(True, True), (False, True), (False, False)]
+    codes = one_col(spark, ["tpe", "XXX"])
+    assert [r["n"] for r in codes.select(formats.airport_name(F.col("v")).alias("n")).collect()] \
+        == ["Taipei Taoyuan International", None]
+    enc = one_col(spark, ["5Y+w5YyX", "6Kqk", "zz", "e58fb0e58c97", "ff"])
+    b64 = [r["ok"] for r in enc.select(formats.decode_base64_text(F.col("v"))[1].alias("ok")).collect()]
+    hexd = [r["t"] for r in enc.select(formats.decode_hex_text(F.col("v"))[0].alias("t")).collect()]
+    assert b64[:2] == [True, True] and hexd[3] == "台北" and hexd[4] is None and hexd[2] is None
