@@ -136,5 +136,19 @@ def page(df: DataFrame, order: Sequence[Column], page_no: int, page_size: int,
             .withColumn("total_rows", total).withColumn("total_pages", pages))
 
 
+def offset_page(df: DataFrame, order: Sequence[Column], offset: int, limit: int,
+                name: str = "row_no") -> tuple[DataFrame, int | None]:
+    """Rows offset+1 .. offset+limit in ``order`` and the next offset (None at the end).
+
+    One more row than asked for is fetched to learn whether a next page exists.
+    """
+    if offset < 0 or limit < 1:
+        raise ValueError("offset must be >= 0 and limit >= 1")
+    numbered = global_position(df, order, name)
+    rows = numbered.where(F.col(name).between(offset + 1, offset + limit + 1))
+    more = rows.where(F.col(name) == offset + limit + 1).limit(1).count() > 0
+    return rows.where(F.col(name) <= offset + limit), (offset + limit if more else None)
+
+
 def total_pages(total_rows: int, page_size: int) -> int:
     return max(1, math.ceil(total_rows / page_size))

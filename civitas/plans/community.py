@@ -100,6 +100,29 @@ FROM (SELECT DISTINCT target_kind, target_id FROM v) t LEFT JOIN c USING (target
 """
 
 
+def ratings_with_viewer(anchors: DataFrame, aggregates: DataFrame, ratings: DataFrame,
+                        viewer: str) -> DataFrame:
+    """Each anchor (target_kind, target_id) with its rating aggregate and the viewer's
+    own current score (two left joins; zeros when nobody rated it)."""
+    mine = (ratings.where(F.col("user_id") == viewer)
+            .select(*TARGET, F.col("score").alias("my_score")))
+    return (anchors.join(aggregates, TARGET, "left").join(mine, TARGET, "left")
+            .select(*TARGET, F.coalesce("avg_score", F.lit(0.0)).alias("avg_score"),
+                    F.coalesce("rating_count", F.lit(0)).cast("long").alias("rating_count"),
+                    "my_score"))
+
+
+def bookmarked_among(bookmarks: DataFrame, user: str, pairs: DataFrame) -> DataFrame:
+    """Which of the (target_kind, target_id) pairs the user has bookmarked (a semi-join)."""
+    mine = bookmarks.where(F.col("user_id") == user).select(*TARGET)
+    return pairs.join(mine, TARGET, "left_semi")
+
+
+def rated_among(aggregates: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rating aggregates of the listed pairs that have at least one rating."""
+    return aggregates.join(pairs.select(*TARGET).distinct(), TARGET).where(F.col("rating_count") > 0)
+
+
 # ---------------------------------------------------------------- bookmarks
 
 def bookmark_state(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, L, D, B = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.BooleanType()
@@ -81,6 +82,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+class DatasetNotFound(LookupError):
+    """No catalogue row matches, or the dataset has no cached copy to read yet."""
+
+
+def resolve_dataset(spark: SparkSession, root: str, dataset_id: str | None = None,
+                    slug: str | None = None) -> tuple[str, str]:
+    """(id, cache_path) of a catalogue dataset given exactly one of id or slug.
+
+    An uncached dataset cannot be read; it has to be materialised first.
+    """
+    if (dataset_id is None) == (slug is None):
+        raise ValueError("give exactly one of dataset_id or slug")
+    ds = read_table(spark, root, "datasets")
+    match = ds.where(F.col("id") == dataset_id) if dataset_id else ds.where(F.col("slug") == slug)
+    rows = match.select("id", "cached", "cache_path").limit(2).collect()
+    if not rows:
+        raise DatasetNotFound(f"no dataset {dataset_id or slug}")
+    row = rows[0]
+    if not row["cached"] or not row["cache_path"]:
+        raise DatasetNotFound(f"dataset {row['id']} is not cached; materialise it first")
+    return row["id"], row["cache_path"]
+
+
 def read_dataset(spark: SparkSession, path: str, fmt: str | None = None,
                  columns: list[str] | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Open a user dataset (parquet, csv or newline-delimited json) lazily.

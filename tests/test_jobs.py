@@ -204,3 +204,15 @@ def test_calendar_known_days(spark):
     assert cal[dt.date(2025, 7, 25)]["lunar_leap"] and cal[dt.date(2025, 7, 25)]["lunar_month"] == 6
     assert cal[dt.date(2027, 2, 6)]["lunar_year"] == 2027
     assert calendar.calendar_dimension(spark).count() == 1461
+
+
+def test_viewer_row_and_pair_membership(spark):
+    anchors = spark.createDataFrame([("dataset", "t1"), ("dataset", "t2")], "target_kind string, target_id string")
+    aggs = spark.createDataFrame([("dataset", "t1", 4.0, 2)], "target_kind string, target_id string, avg_score double, rating_count long")
+    ratings = spark.createDataFrame([("u1", "dataset", "t1", 5)], "user_id string, target_kind string, target_id string, score int")
+    got = {r["target_id"]: r for r in community.ratings_with_viewer(anchors, aggs, ratings, "u1").collect()}
+    assert (got["t1"]["avg_score"], got["t1"]["my_score"]) == (4.0, 5)
+    assert (got["t2"]["rating_count"], got["t2"]["my_score"]) == (0, None)
+    marks = spark.createDataFrame([("u1", "dataset", "t2", T0)], "user_id string, target_kind string, target_id string, bookmarked_at timestamp")
+    assert [r["target_id"] for r in community.bookmarked_among(marks, "u1", anchors).collect()] == ["t2"]
+    assert [r["target_id"] for r in community.rated_among(aggs, anchors).collect()] == ["t1"]

@@ -257,3 +257,24 @@ def test_positions_consistent_over_shuffled_input(spark):
     for r in ranks:
         by.setdefault(r["part"], []).append(r["r"])
     assert all(sorted(v) == list(range(len(v))) for v in by.values())
+
+
+def test_offset_page_has_more(spark):
+    df = spark.range(0, 25)
+    rows, nxt = ordering.offset_page(df, [F.col("id")], 20, 10)
+    assert [r["id"] for r in rows.orderBy("id").collect()] == list(range(20, 25)) and nxt is None
+    rows, nxt = ordering.offset_page(df, [F.col("id")], 0, 10)
+    assert rows.count() == 10 and nxt == 10
+
+
+def test_read_dataset_formats_and_projection(spark, tmp_path):
+    from civitas.sources.tables import read_dataset
+    df = spark.createDataFrame([(1, "a", 1.5), (2, "b", None)], "id bigint, name string, score double")
+    for fmt in ("parquet", "csv", "json"):
+        path = str(tmp_path / fmt)
+        writer = df.write.mode("overwrite")
+        (writer.option("header", True).csv(path) if fmt == "csv" else writer.format(fmt).save(path))
+        got = read_dataset(spark, path, fmt, columns=["name", "id"])
+        assert got.columns == ["name", "id"] and got.count() == 2
+    with pytest.raises(Exception):
+        read_dataset(spark, str(tmp_path / "parquet"), "parquet", columns=["nope"])
