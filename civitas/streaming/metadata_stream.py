@@ -22,10 +22,11 @@ from civitas.streaming.sinks import file_stream, run_available, write_batch
 
 
 def run_metadata_stream(spark: SparkSession, root: str, source_dir: str, checkpoint: str,
-                        out_dir: str, as_of: str = params.AS_OF) -> DataFrame:
+                        out_dir: str, as_of: str = params.AS_OF,
+                        files_per_batch: int = 1) -> DataFrame:
     """Process landed page files; return the newly recorded versions so far."""
     domains = ingest.domain_names(spark, root)
-    pages = file_stream(spark, source_dir, SCHEMAS["landed_pages"])
+    pages = file_stream(spark, source_dir, SCHEMAS["landed_pages"], files_per_batch)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         rows, rejected = ingest.ingest_pages(df)

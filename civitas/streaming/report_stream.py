@@ -68,9 +68,9 @@ def alerts(stream: DataFrame) -> DataFrame:
 
 
 def run_report_threshold_stream(spark: SparkSession, source_dir: str, checkpoint: str,
-                                out_dir: str) -> DataFrame:
+                                out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Emit alerts over the landed report-event files; return every alert so far."""
-    s = file_stream(spark, source_dir, SCHEMAS["report_events"])
+    s = file_stream(spark, source_dir, SCHEMAS["report_events"], files_per_batch)
     run_available(alerts(s), checkpoint, lambda df, bid: write_batch(df, out_dir, bid), "append")
     return threshold_result(spark, out_dir)
 

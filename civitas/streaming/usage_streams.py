@@ -33,9 +33,9 @@ def minute_counts(stream: DataFrame, lateness: str = "10 minutes") -> DataFrame:
 
 
 def run_rate_limit_stream(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str,
-                          lateness: str = "10 minutes") -> DataFrame:
+                          lateness: str = "10 minutes", files_per_batch: int = 1) -> DataFrame:
     """Maintain per-caller minute counters over the landed usage files; return them."""
-    counts = minute_counts(file_stream(spark, source_dir, USAGE_SCHEMA), lateness)
+    counts = minute_counts(file_stream(spark, source_dir, USAGE_SCHEMA, files_per_batch), lateness)
     run_available(counts, checkpoint, lambda df, bid: write_batch(df, out_dir, bid), "update")
     return rate_limit_result(spark, out_dir)
 
@@ -52,9 +52,9 @@ def daily_query_hits(stream: DataFrame, dedupe_window: str = "1 hour") -> DataFr
 
 
 def run_rolling_usage_stream(spark: SparkSession, source_dir: str, checkpoint: str,
-                             out_dir: str) -> DataFrame:
+                             out_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Land daily query counts per micro-batch; return the 7-day sliding counts."""
-    calls = daily_query_hits(file_stream(spark, source_dir, USAGE_SCHEMA))
+    calls = daily_query_hits(file_stream(spark, source_dir, USAGE_SCHEMA, files_per_batch))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         daily = (df.groupBy("dataset_id", F.to_date("requested_at").alias("day"))

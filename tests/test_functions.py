@@ -1,4 +1,4 @@
-"""Column functions checked against known values and plain-Python references."""
+"""Column functions checked against known values and plain-Python implementations."""
 
 import datetime as dt
 import re
