@@ -10,14 +10,12 @@ produces the same catalogue, versions and counters.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civitas.operators.joins import bounded_broadcast
 from civitas.plans import params
+from civitas.session import path_exists
 from civitas.sources.tables import read_table
 
 SOURCE = params.DATA_GOV_SOURCE
@@ -384,8 +382,8 @@ def catalog_crawl_run(spark: SparkSession, root: str, as_of: str = params.AS_OF)
     return crawl_counters(spark, root, as_of)
 
 
-def _done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def _done(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def run_crawl(spark: SparkSession, root: str, out_dir: str, as_of: str = params.AS_OF) -> DataFrame:
@@ -396,11 +394,11 @@ def run_crawl(spark: SparkSession, root: str, out_dir: str, as_of: str = params.
     recomputed; ids are derived from natural keys, so recomputing a stage gives the
     same rows. The per-source state is written last, only after every other output.
     """
-    stages = os.path.join(out_dir, "stages")
+    stages = f"{out_dir}/stages"
 
     def stage(name: str, build) -> DataFrame:
-        path = os.path.join(stages, name)
-        if not _done(path):
+        path = f"{stages}/{name}"
+        if not _done(spark, path):
             build().write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 

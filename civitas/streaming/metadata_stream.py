@@ -11,8 +11,6 @@ recomputes the history.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +30,12 @@ def run_metadata_stream(spark: SparkSession, root: str, source_dir: str, checkpo
         rows, rejected = ingest.ingest_pages(df)
         write_batch(ingest.dead_letters(rejected).withColumn(
             "error_kind", F.when(F.col("message") == "http_status", "fetch")
-            .otherwise(F.lit("decode"))), os.path.join(out_dir, "dead_letters"), batch_id)
+            .otherwise(F.lit("decode"))), f"{out_dir}/dead_letters", batch_id)
         routed = rows.withColumn("domain_id", ingest.route(
             F.coalesce("upstream_categories", F.array().cast("array<string>")), domains)) \
             .withColumn("routed", F.col("domain_id").isNotNull())
-        write_batch(routed, os.path.join(out_dir, "routed"), batch_id)
-        write_batch(ingest.fingerprint(rows), os.path.join(out_dir, "fingerprints"), batch_id)
+        write_batch(routed, f"{out_dir}/routed", batch_id)
+        write_batch(ingest.fingerprint(rows), f"{out_dir}/fingerprints", batch_id)
 
     run_available(pages, checkpoint, on_batch, "append")
     return recorded_versions(spark, root, out_dir, as_of)
@@ -49,8 +47,8 @@ def _accumulated(spark: SparkSession, path: str) -> DataFrame:
 
 def recorded_versions(spark: SparkSession, root: str, out_dir: str,
                       as_of: str = params.AS_OF) -> DataFrame:
-    routed = _accumulated(spark, os.path.join(out_dir, "routed"))
-    fps = _accumulated(spark, os.path.join(out_dir, "fingerprints"))
+    routed = _accumulated(spark, f"{out_dir}/routed")
+    fps = _accumulated(spark, f"{out_dir}/fingerprints")
     catalogue = ingest.upsert(read_table(spark, root, "datasets"),
                               ingest.latest_changes(routed), as_of)
     v = ingest.new_versions(read_table(spark, root, "dataset_versions"), fps, catalogue)
@@ -58,4 +56,4 @@ def recorded_versions(spark: SparkSession, root: str, out_dir: str,
 
 
 def dead_letter_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _accumulated(spark, os.path.join(out_dir, "dead_letters"))
+    return _accumulated(spark, f"{out_dir}/dead_letters")

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from civitas.session import list_names
+
 
 def batch_path(out_dir: str, batch_id: int) -> str:
     return os.path.join(out_dir, f"batch_id={batch_id}")
@@ -26,7 +28,7 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All batch folders of a sink with their ``batch_id`` (empty when none yet)."""
-    if not os.path.isdir(out_dir) or not any(n.startswith("batch_id=") for n in os.listdir(out_dir)):
+    if not any(n.startswith("batch_id=") for n in list_names(spark, out_dir)):
         return spark.createDataFrame([], schema + ", batch_id long")
     return spark.read.schema(schema + ", batch_id long").parquet(out_dir)
 

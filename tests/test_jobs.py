@@ -216,3 +216,13 @@ def test_viewer_row_and_pair_membership(spark):
     marks = spark.createDataFrame([("u1", "dataset", "t2", T0)], "user_id string, target_kind string, target_id string, bookmarked_at timestamp")
     assert [r["target_id"] for r in community.bookmarked_among(marks, "u1", anchors).collect()] == ["t2"]
     assert [r["target_id"] for r in community.rated_among(aggs, anchors).collect()] == ["t1"]
+
+
+def test_crawl_restart_gives_same_outputs(spark, tmp_path):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = str(tmp_path / "crawl")
+    first = sorted(map(tuple, ingest.run_crawl(spark, root, out).collect()))
+    again = sorted(map(tuple, ingest.run_crawl(spark, root, out).collect()))
+    assert first == again
+    assert first == sorted(map(tuple, ingest.catalog_crawl_run(spark, root).collect()))
