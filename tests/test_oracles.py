@@ -27,6 +27,15 @@ def _pairs():
     return out
 
 
+FORBIDDEN_PLAN_NODES = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+
+
+@pytest.mark.parametrize("job,sql", _pairs())
+def test_plan_has_no_cross_products_or_row_udfs(spark, job, sql):
+    plan = job(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert not [n for n in FORBIDDEN_PLAN_NODES if n in plan]
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", _pairs())
 def test_job_matches_sql(spark, job, sql, sf):
