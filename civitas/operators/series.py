@@ -20,14 +20,19 @@ def dense_daily_counts(events: DataFrame, keys: Sequence[str], ts: str, event_id
     """One row per key and UTC day from its first to last active day.
 
     value = distinct event ids that day (0 on quiet days); idx counts days from 0.
+    Each key's day counts are gathered into a map (at most one entry per calendar
+    day, whatever the number of events) and the dense day range is exploded from it,
+    so the result stays partitioned by the key for the windows that follow.
     """
     daily = (events.groupBy(*keys, F.to_date(ts).alias("day"))
              .agg(F.count_distinct(event_id).alias("value")))
-    bounds = daily.groupBy(*keys).agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    days = bounds.select(*keys, "_lo", F.explode(F.sequence("_lo", "_hi")).alias("day"))
-    return (days.join(daily, list(keys) + ["day"], "left")
-            .select(*keys, "day", F.datediff("day", "_lo").alias("idx"),
-                    F.coalesce("value", F.lit(0)).cast("double").alias("value")))
+    per_key = daily.groupBy(*keys).agg(
+        F.min("day").alias("_lo"), F.max("day").alias("_hi"),
+        F.map_from_entries(F.collect_list(F.struct("day", "value"))).alias("_m"))
+    dense = per_key.select(*keys, "_m", F.posexplode(F.sequence("_lo", "_hi")).alias("idx", "day"))
+    return dense.select(*keys, "day", "idx",
+                        F.coalesce(F.element_at("_m", F.col("day")), F.lit(0))
+                        .cast("double").alias("value"))
 
 
 def trailing_mean(series: DataFrame, keys: Sequence[str], w: int) -> DataFrame:
