@@ -226,3 +226,57 @@ def test_crawl_restart_gives_same_outputs(spark, tmp_path):
     again = sorted(map(tuple, ingest.run_crawl(spark, root, out).collect()))
     assert first == again
     assert first == sorted(map(tuple, ingest.catalog_crawl_run(spark, root).collect()))
+
+
+def test_schema_conformance_rules(spark):
+    from civitas.plans import quality
+    docs = {
+        "ok": '{"columns": [{"name": "a", "type": "string"}], "primary_key": ["a"]}',
+        "bad_json": '{"columns": [',
+        "no_columns": '{"other": 1}',
+        "columns_not_array": '{"columns": {"a": 1}}',
+        "element_issues": '{"columns": [1, {"type": "int64"}, {"name": 5, "type": "money"}, {"name": "b"}]}',
+        "pk_type": '{"columns": [{"name": "a", "type": "date"}], "primary_key": "a"}',
+        "pk_unknown": '{"columns": [{"name": "a", "type": "bool"}], "primary_key": ["a", "zz"]}',
+    }
+    df = spark.createDataFrame(list(docs.items()) + [("null_doc", None)], "id string, schema_json string")
+    got = sorted((r["id"], r["pointer"], r["message"]) for r in quality.schema_violations(df).collect())
+    assert got == sorted([
+        ("bad_json", "", "invalid_json"),
+        ("no_columns", "/columns", "required"),
+        ("columns_not_array", "/columns", "type"),
+        ("element_issues", "/columns/0", "type"),
+        ("element_issues", "/columns/1/name", "required"),
+        ("element_issues", "/columns/2/name", "type"),
+        ("element_issues", "/columns/2/type", "enum"),
+        ("element_issues", "/columns/3/type", "required"),
+        ("pk_type", "/primary_key", "type"),
+        ("pk_unknown", "/primary_key", "unknown_column"),
+    ])
+
+
+def test_catalogue_upsert_actions_and_preserved_fields(spark):
+    as_of = "2025-01-01 00:00:00"
+    old = spark.createDataFrame(
+        [("id-1", "data_gov_tw", "s1", "old-slug", 1, {"zh-TW": "舊"}, None, "gold", None,
+          None, "CC0", "p", "daily", "https://x/old", "{}", 10, True, "/cache/1", T0, T0),
+         ("id-2", "twse", "s1", "other", 2, {"zh-TW": "別"}, None, "bronze", None, None, "CC0",
+          None, None, None, None, None, False, None, T0, T0)],
+        SCHEMAS["datasets"])
+    changes = spark.createDataFrame(
+        [("data_gov_tw", "s1", "new-slug", {"zh-TW": "新"}, None, "CC-BY", "q", "weekly", 3, None),
+         ("data_gov_tw", "s9", "brand-new", {"zh-TW": "另"}, None, "CC0", None, None, 4, None)],
+        "source string, source_id string, new_slug string, new_title_i18n map<string,string>, "
+        "new_description_i18n map<string,string>, new_license string, new_publisher string, "
+        "new_update_frequency string, new_domain_id int, new_last_modified_at timestamp")
+    got = {(r["source"], r["source_id"]): r for r in ingest.upsert(old, changes, as_of).collect()}
+    upd = got[("data_gov_tw", "s1")]
+    assert upd["action"] == "updated" and upd["id"] == "id-1" and upd["slug"] == "new-slug"
+    assert (upd["tier"], upd["cached"], upd["cache_path"], upd["domain_id"]) == ("gold", True, "/cache/1", 3)
+    assert upd["last_modified_at"] == T0.replace(tzinfo=None)
+    assert got[("twse", "s1")]["action"] == "kept" and got[("twse", "s1")]["slug"] == "other"
+    new = got[("data_gov_tw", "s9")]
+    assert new["action"] == "inserted" and new["tier"] == "bronze" and not new["cached"]
+    assert float(new["tier_score"]) == 0.0 and str(new["first_seen_at"]).startswith("2025-01-01")
+    again = {(r["source"], r["source_id"]): r["id"] for r in ingest.upsert(old, changes, as_of).collect()}
+    assert again[("data_gov_tw", "s9")] == new["id"]
