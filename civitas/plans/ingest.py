@@ -141,6 +141,48 @@ def catalog_page_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest_pages(pages(spark, root))[0].select(*INGEST_COLUMNS)
 
 
+CATALOG_PAGE_INGEST_SQL = r"""
+WITH p AS (SELECT page_id, body FROM landed_pages
+           WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+             AND json_type(body, '$.success') = 'BOOLEAN' AND json_extract(body, '$.success')::BOOLEAN
+             AND json_type(body, '$.result') = 'OBJECT'),
+r AS (SELECT page_id, coalesce(json_extract(body, '$.result.results[*]'), []) AS recs FROM p
+      WHERE coalesce(json_type(body, '$.result.results'), 'NULL') IN ('ARRAY', 'NULL')),
+ok AS (SELECT * FROM r WHERE NOT list_bool_or(list_transform(recs, lambda x:
+         coalesce(json_type(x, '$.id') <> 'VARCHAR' OR json_extract_string(x, '$.id') = ''
+                  OR json_type(x, '$.name') <> 'VARCHAR' OR json_extract_string(x, '$.name') = ''
+                  OR json_type(x, '$.title') <> 'VARCHAR' OR json_extract_string(x, '$.title') = '', true)))
+         OR len(recs) = 0),
+e AS (SELECT page_id, unnest(recs) AS x, unnest(range(len(recs))) AS position FROM ok),
+f AS (SELECT page_id, position, x,
+        CASE WHEN json_type(x, '$.title_en') = 'VARCHAR' AND json_extract_string(x, '$.title_en') <> '' THEN json_extract_string(x, '$.title_en') END AS title_en,
+        CASE WHEN json_type(x, '$.notes') = 'VARCHAR' AND json_extract_string(x, '$.notes') <> '' THEN json_extract_string(x, '$.notes') END AS notes,
+        CASE WHEN json_type(x, '$.notes_en') = 'VARCHAR' AND json_extract_string(x, '$.notes_en') <> '' THEN json_extract_string(x, '$.notes_en') END AS notes_en,
+        CASE WHEN json_type(x, '$.metadata_modified') = 'VARCHAR' THEN json_extract_string(x, '$.metadata_modified') END AS modified
+      FROM e)
+SELECT page_id, position::INT AS position, json_extract_string(x, '$.id') AS source_id,
+  json_extract_string(x, '$.name') AS slug,
+  map_from_entries(list_filter([{'key': 'zh-TW', 'value': json_extract_string(x, '$.title')}, {'key': 'en', 'value': title_en}],
+                   lambda y: y.value IS NOT NULL)) AS title_i18n,
+  CASE WHEN notes IS NOT NULL OR notes_en IS NOT NULL THEN
+    map_from_entries(list_filter([{'key': 'zh-TW', 'value': notes}, {'key': 'en', 'value': notes_en}], lambda y: y.value IS NOT NULL)) END AS description_i18n,
+  coalesce(CASE WHEN json_type(x, '$.license_title') = 'VARCHAR' THEN nullif(json_extract_string(x, '$.license_title'), '') END,
+           CASE WHEN json_type(x, '$.license_id') = 'VARCHAR' THEN nullif(json_extract_string(x, '$.license_id'), '') END,
+           'unspecified') AS license,
+  coalesce(CASE WHEN json_type(x, '$.organization.title') = 'VARCHAR' THEN nullif(json_extract_string(x, '$.organization.title'), '') END,
+           CASE WHEN json_type(x, '$.organization.name') = 'VARCHAR' THEN nullif(json_extract_string(x, '$.organization.name'), '') END) AS publisher,
+  CASE WHEN json_type(x, '$.frequency') = 'VARCHAR' THEN nullif(json_extract_string(x, '$.frequency'), '') END AS update_frequency,
+  CASE WHEN regexp_full_match(modified, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+       THEN try_cast(modified AS TIMESTAMPTZ) END AS last_modified_at,
+  list_filter(list_transform(coalesce(json_extract(x, '$.groups[*]'), []), lambda g: coalesce(
+      CASE WHEN json_type(g, '$.title') = 'VARCHAR' THEN nullif(json_extract_string(g, '$.title'), '') END,
+      CASE WHEN json_type(g, '$.display_name') = 'VARCHAR' THEN nullif(json_extract_string(g, '$.display_name'), '') END,
+      CASE WHEN json_type(g, '$.name') = 'VARCHAR' THEN nullif(json_extract_string(g, '$.name'), '') END)),
+    lambda c: c IS NOT NULL) AS upstream_categories
+FROM f
+"""
+
+
 # ---------------------------------------------------------------- domain routing
 
 def domain_names(spark: SparkSession, root: str) -> list[tuple[int, list[str]]]:

@@ -137,6 +137,24 @@ def registry_snapshot_load(spark: SparkSession, root: str,
     return load_snapshot(spark, root, month)[0]
 
 
+REGISTRY_SNAPSHOT_LOAD_SQL = r"""
+WITH c AS (SELECT *, regexp_replace(tax_id, '^\s+|\s+$', '', 'g') AS s,
+             regexp_replace(established_roc, '^\s+|\s+$', '', 'g') AS e
+           FROM companies WHERE snapshot_month = DATE '2025-06-01'),
+p AS (SELECT *, CASE WHEN regexp_full_match(s, '[0-9]{8}') THEN
+  list_sum([(s[i]::INT * [1,2,1,2,1,2,4,1][i]) // 10 + (s[i]::INT * [1,2,1,2,1,2,4,1][i]) % 10 for i in range(1, 9)]) END AS total,
+  CASE WHEN regexp_full_match(e, '[0-9]{3}/[0-9]{2}/[0-9]{2}') THEN [e[1:3], e[5:6], e[8:9]]
+       WHEN regexp_full_match(e, '[0-9]{7}') THEN [e[1:3], e[4:5], e[6:7]]
+       WHEN regexp_full_match(e, '[0-9]{1,3}年[0-9]{1,2}月[0-9]{1,2}日')
+         THEN [regexp_extract(e, '^([0-9]+)年', 1), regexp_extract(e, '年([0-9]+)月', 1), regexp_extract(e, '月([0-9]+)日', 1)] END AS ymd
+  FROM c)
+SELECT tax_id, name, lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) AS status,
+  CASE WHEN ymd[1]::INT >= 1 THEN try_cast(printf('%04d-%02d-%02d', ymd[1]::INT + 1911, ymd[2]::INT, ymd[3]::INT) AS DATE) END AS established,
+  capital_ntd, address
+FROM p WHERE total % 10 = 0 OR (s[7] = '7' AND (total + 1) % 10 = 0)
+"""
+
+
 def run_registry_snapshot_load(spark: SparkSession, root: str, out_dir: str,
                                month: str = params.SNAPSHOT_MONTH) -> None:
     clean, rejects = load_snapshot(spark, root, month)
