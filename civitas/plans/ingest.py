@@ -242,6 +242,22 @@ def catalog_domain_routing(spark: SparkSession, root: str) -> DataFrame:
                                                    "domain_id", "routed")
 
 
+CATALOG_DOMAIN_ROUTING_SQL = ("WITH ing AS (" + CATALOG_PAGE_INGEST_SQL + """),
+d AS (SELECT domain_id, sort_order,
+        list_filter(list_transform(map_values(name_i18n), lambda v: trim(v)), lambda v: v <> '') AS names
+      FROM domains),
+c AS (SELECT page_id, position, source_id,
+        list_filter(list_transform(coalesce(upstream_categories, []), lambda x: trim(x)), lambda x: x <> '') AS cats
+      FROM ing),
+m AS (SELECT c.page_id, c.position, arg_min(d.domain_id, (d.sort_order, d.domain_id)) AS domain_id
+      FROM c JOIN d ON coalesce(list_bool_or(list_transform(c.cats, lambda cc: list_bool_or(
+          list_transform(d.names, lambda n: contains(cc, n) OR contains(n, cc))))), false)
+      GROUP BY ALL)
+SELECT c.page_id, c.position::INT AS position, c.source_id, m.domain_id, m.domain_id IS NOT NULL AS routed
+FROM c LEFT JOIN m ON m.page_id = c.page_id AND m.position = c.position
+""")
+
+
 def unrouted_letters(routed: DataFrame) -> DataFrame:
     """Quarantine rows for records without a domain (reason no_mapping)."""
     return (routed.where(~F.col("routed"))
