@@ -101,8 +101,11 @@ def group_running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str
                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_rs_local", F.sum(value).over(local_w))
     totals = ranged.groupBy("_rs_pid", *keys).agg(F.sum(value).alias("_rs_total"))
-    earlier = Window.partitionBy(*keys).orderBy("_rs_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*[F.col(k).alias(f"_rs_{k}") for k in keys], F.col("_rs_pid").alias("_rs_p"),
+    # one row per (partition, key): a key spans at most all partitions
+    earlier = (Window.partitionBy(*keys).orderBy("_rs_pid")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(*[F.col(k).alias(f"_rs_{k}") for k in keys],
+                            F.col("_rs_pid").alias("_rs_p"),
                             F.coalesce(F.sum("_rs_total").over(earlier), F.lit(0)).alias("_rs_off"))
     cond = F.col("_rs_pid") == F.col("_rs_p")
     for k in keys:
