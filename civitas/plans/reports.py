@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.plans import community, quality, registry, text_jobs, trades, usage
+from civitas.operators.joins import bounded_broadcast
+from civitas.plans import community, params, quality, registry, text_jobs, trades, usage
+from civitas.plans.catalog import effective_tier
+from civitas.sources.tables import read_table
 
 
 def address_completeness_report(spark: SparkSession, root: str) -> DataFrame:
@@ -63,6 +66,35 @@ USAGE_REJECT_REASONS_SQL = ("SELECT reason, count(*) AS calls FROM (SELECT unnes
                             + usage.USAGE_VALIDATE_APPEND_SQL + ") WHERE NOT valid) GROUP BY reason")
 
 
+def usage_tier_report(spark: SparkSession, root: str, as_of: str = params.AS_OF,
+                      days: int = 30) -> DataFrame:
+    """Calls and distinct signed-in callers per effective tier and tool in a window.
+
+    Calls are deduplicated by id and filtered to the window before they meet the
+    catalogue (broadcast after a size check); callers are counted with a two-level
+    distinct aggregation, so a dataset or caller with very many calls is reduced
+    map-side.
+    """
+    u = usage.distinct_calls(usage.usage(spark, root).select(
+        "id", "dataset_id", "tool", "principal_id", "requested_at"))
+    u = u.where(usage.in_window(F.col("requested_at"), as_of, days))
+    tiers = bounded_broadcast(read_table(spark, root, "datasets").select(
+        F.col("id").alias("dataset_id"), effective_tier().alias("tier")))
+    caller = F.when(F.col("principal_id") != "", F.col("principal_id"))
+    return (u.join(tiers, "dataset_id", "left")
+            .groupBy("tier", "tool")
+            .agg(F.count(F.lit(1)).alias("calls"), F.count_distinct(caller).alias("callers")))
+
+
+USAGE_TIER_REPORT_SQL = """
+WITH u AS (SELECT DISTINCT ON (id) * FROM usage_records
+           WHERE requested_at BETWEEN TIMESTAMPTZ '2025-12-31 00:00:00+00' - INTERVAL 30 DAY AND TIMESTAMPTZ '2025-12-31 00:00:00+00')
+SELECT coalesce(d.tier_override, d.tier) AS tier, u.tool, count(*) AS calls,
+  count(DISTINCT CASE WHEN u.principal_id <> '' THEN u.principal_id END) AS callers
+FROM u LEFT JOIN datasets d ON d.id = u.dataset_id GROUP BY ALL
+"""
+
+
 def rating_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rating events that are ignored, with the reason."""
     return community.rejected_rating_events(spark, root)
