@@ -91,6 +91,54 @@ def address_standardise(spark: SparkSession, root: str) -> DataFrame:
                       for p in ("road", "section", "lane", "alley", "number", "floor")])
 
 
+ADDRESS_STANDARDISE_SQL = r"""
+WITH cty AS (SELECT DISTINCT county_code, county_name, county_alias FROM districts WHERE county_code IS NOT NULL),
+alts AS (SELECT county_alias AS txt, county_code, 0 AS pri FROM cty WHERE coalesce(county_alias, '') <> ''
+         UNION ALL SELECT county_name, county_code, 1 FROM cty WHERE coalesce(county_name, '') <> ''),
+pat AS (SELECT '^(' || string_agg(regexp_escape(txt), '|' ORDER BY pri, county_code, txt) || ')' AS p FROM alts),
+names AS (SELECT txt, arg_min(county_code, (pri, county_code)) AS code FROM alts GROUP BY txt),
+t AS (SELECT trade_id, regexp_replace(address, '[\s,/，]', '', 'g') AS txt FROM property_trades),
+c AS (SELECT t.trade_id, t.txt, nullif(regexp_extract(t.txt, pat.p, 1), '') AS prefix FROM t, pat),
+r AS (SELECT c.trade_id, n.code AS county_code,
+        CASE WHEN n.code IS NOT NULL THEN substr(c.txt, length(c.prefix) + 1) END AS rest
+      FROM c LEFT JOIN names n ON n.txt = c.prefix),
+s AS (SELECT trade_id, county_code, regexp_extract(rest,
+        '^(..*?[鄉鎮市區])?(.*?[路街道])?([0-9]+段|[一二三四五六七八九]+段)?([0-9]+巷)?([0-9]+弄)?([0-9]+(?:-[0-9]+)?(?:之[0-9]+)?號)?(B?[0-9]+[樓Ff])?',
+        ['district', 'road', 'section', 'lane', 'alley', 'number', 'floor']) AS x FROM r)
+SELECT s.trade_id, s.county_code, nullif(x.district, '') AS district, d.district_code,
+  nullif(x.road, '') AS road, nullif(x.section, '') AS section, nullif(x.lane, '') AS lane,
+  nullif(x.alley, '') AS alley, nullif(x.number, '') AS number, nullif(x.floor, '') AS floor
+FROM s LEFT JOIN districts d ON d.county_code = s.county_code AND d.district_name = nullif(x.district, '')
+"""
+
+
+PROPERTY_TRADES_LOAD_SQL = r"""
+WITH base AS (SELECT DISTINCT * FROM property_trades),
+dt AS (SELECT *, regexp_replace(trade_date_roc, '^\s+|\s+$', '', 'g') AS s FROM base),
+ymd AS (SELECT *, CASE WHEN regexp_full_match(s, '[0-9]{7}') THEN [s[1:3], s[4:5], s[6:7]]
+                       WHEN regexp_full_match(s, '[0-9]{1,3}/[0-9]{1,2}/[0-9]{1,2}') THEN string_split(s, '/') END AS parts
+        FROM dt),
+dated AS (SELECT *, CASE WHEN parts[1]::INT >= 1 THEN
+            try_cast(printf('%04d-%02d-%02d', parts[1]::INT + 1911, parts[2]::INT, parts[3]::INT) AS DATE) END AS trade_date
+          FROM ymd),
+cty AS (SELECT DISTINCT county_code, county_name, county_alias FROM districts WHERE county_code IS NOT NULL),
+alts AS (SELECT county_alias AS txt, county_code, 0 AS pri FROM cty WHERE coalesce(county_alias, '') <> ''
+         UNION ALL SELECT county_name, county_code, 1 FROM cty WHERE coalesce(county_name, '') <> ''),
+pat AS (SELECT '^(' || string_agg(regexp_escape(txt), '|' ORDER BY pri, county_code, txt) || ')' AS p FROM alts),
+names AS (SELECT txt, arg_min(county_code, (pri, county_code)) AS code FROM alts GROUP BY txt),
+a AS (SELECT DISTINCT address, regexp_replace(address, '[\s,/，]', '', 'g') AS txt FROM base),
+c AS (SELECT a.address, a.txt, nullif(regexp_extract(a.txt, pat.p, 1), '') AS prefix FROM a, pat),
+r AS (SELECT c.address, n.code AS county, CASE WHEN n.code IS NOT NULL THEN substr(c.txt, length(c.prefix) + 1) END AS rest
+      FROM c LEFT JOIN names n ON n.txt = c.prefix),
+sd AS (SELECT address, county, nullif(regexp_extract(rest, '^(..*?[鄉鎮市區])?', 1), '') AS district FROM r),
+dc AS (SELECT sd.address, d.district_code FROM sd LEFT JOIN districts d ON d.county_code = sd.county AND d.district_name = sd.district)
+SELECT trade_id, county_code, dc.district_code, trade_date, total_price_ntd, area_ping,
+  CASE WHEN price_per_ping IS NOT NULL THEN price_per_ping WHEN area_ping > 0 THEN total_price_ntd / area_ping / 10000 END AS unit_price,
+  lat, lon
+FROM dated LEFT JOIN dc USING (address) WHERE trade_date IS NOT NULL
+"""
+
+
 def address_completeness(parsed: DataFrame) -> DataFrame:
     """Per parsed county: rows and how many have each part (a completeness report)."""
     parts = ["district", "district_code", "road", "section", "lane", "alley", "number", "floor"]
