@@ -258,6 +258,30 @@ FROM c LEFT JOIN m ON m.page_id = c.page_id AND m.position = c.position
 """)
 
 
+METADATA_FINGERPRINT_SQL = ("WITH ing AS (" + CATALOG_PAGE_INGEST_SQL + """),
+r AS (SELECT *, epoch_us(last_modified_at) % 1000000 AS us,
+        CASE WHEN last_modified_at IS NOT NULL THEN strftime(last_modified_at, '%Y-%m-%dT%H:%M:%S') END AS base
+      FROM ing),
+v AS (SELECT *, CASE WHEN base IS NOT NULL THEN base ||
+        CASE WHEN us = 0 THEN '' WHEN us % 1000 = 0 THEN '.' || lpad((us // 1000)::VARCHAR, 3, '0')
+             ELSE '.' || lpad(us::VARCHAR, 6, '0') END || '+00:00' END AS rendered FROM r),
+t AS (SELECT *, 'sha256:' || sha256(
+        'source_id' || chr(0) || coalesce(source_id, '') || chr(0)
+        || 'slug' || chr(0) || coalesce(slug, '') || chr(0)
+        || 'title_i18n' || chr(0) || coalesce(array_to_string(list_transform(list_sort(map_entries(title_i18n)),
+             lambda e: e.key || chr(0) || coalesce(e.value, '') || chr(0)), ''), '')
+        || 'description_i18n' || chr(0) || coalesce(array_to_string(list_transform(list_sort(map_entries(description_i18n)),
+             lambda e: e.key || chr(0) || coalesce(e.value, '') || chr(0)), ''), '')
+        || 'license' || chr(0) || coalesce(license, '') || chr(0)
+        || 'publisher' || chr(0) || coalesce(publisher, '') || chr(0)
+        || 'update_frequency' || chr(0) || coalesce(update_frequency, '') || chr(0)
+        || 'original_url' || chr(0) || 'https://data.gov.tw/dataset/' || coalesce(slug, '') || chr(0)
+        || 'last_modified_at' || chr(0) || coalesce(rendered, '') || chr(0)) AS checksum FROM v)
+SELECT page_id, position, source_id, checksum,
+  CASE WHEN rendered IS NOT NULL THEN rendered || '#' || checksum ELSE checksum END AS version FROM t
+""")
+
+
 def unrouted_letters(routed: DataFrame) -> DataFrame:
     """Quarantine rows for records without a domain (reason no_mapping)."""
     return (routed.where(~F.col("routed"))

@@ -91,6 +91,17 @@ def search(dictionary: DataFrame, query: str, limit: int = 10) -> DataFrame:
             .where(F.col("_rn") <= limit).drop("_rn"))
 
 
+CODE_DICTIONARY_ENRICH_SQL = """
+SELECT a.award_id, a.agency_code, g.name AS agency_name, a.vendor_tax_id, c.name AS vendor_name,
+  c.name IS NOT NULL AS vendor_registered
+FROM procurement_awards a
+LEFT JOIN (SELECT agency_code, min(agency_name) AS name FROM procurement_awards GROUP BY 1) g
+  ON g.agency_code = a.agency_code
+LEFT JOIN (SELECT tax_id, min(name) AS name FROM companies WHERE snapshot_month = DATE '2025-06-01' GROUP BY 1) c
+  ON c.tax_id = a.vendor_tax_id
+"""
+
+
 def code_dictionary_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Award agency and vendor codes enriched with their dictionary names."""
     d = dictionaries(spark, root)
