@@ -282,6 +282,26 @@ SELECT page_id, position, source_id, checksum,
 """)
 
 
+DEAD_LETTER_OPEN_LIST_SQL = """
+WITH c AS (SELECT *, CASE
+    WHEN http_status <> 200 THEN 'http_status'
+    WHEN body IS NULL OR NOT json_valid(body) THEN 'invalid_json'
+    WHEN NOT coalesce(json_type(body, '$.success') = 'BOOLEAN' AND json_extract(body, '$.success')::BOOLEAN, false)
+      THEN 'not_successful'
+    WHEN coalesce(json_type(body, '$.result'), '') <> 'OBJECT' THEN 'missing_result'
+    WHEN coalesce(json_type(body, '$.result.results'), 'NULL') NOT IN ('ARRAY', 'NULL') THEN 'results_not_array'
+    WHEN coalesce(list_bool_or(list_transform(coalesce(json_extract(body, '$.result.results[*]'), []), lambda x:
+         coalesce(json_type(x, '$.id') <> 'VARCHAR' OR json_extract_string(x, '$.id') = ''
+                  OR json_type(x, '$.name') <> 'VARCHAR' OR json_extract_string(x, '$.name') = ''
+                  OR json_type(x, '$.title') <> 'VARCHAR' OR json_extract_string(x, '$.title') = '', true))), false)
+      THEN 'record_missing_id_name_title' END AS reason
+  FROM landed_pages WHERE http_status <> 304)
+SELECT page_id AS id, source, 'crawl' AS job_kind, 1 AS attempts, 'decode' AS error_kind, reason AS message,
+  left(body, 1000) AS payload, fetched_at AS created_at
+FROM c WHERE reason IS NOT NULL ORDER BY id DESC LIMIT 50
+"""
+
+
 def unrouted_letters(routed: DataFrame) -> DataFrame:
     """Quarantine rows for records without a domain (reason no_mapping)."""
     return (routed.where(~F.col("routed"))
