@@ -64,6 +64,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Delete the shuffle files of each query as soon as it has ended.
+
+    A job of many steps writes each step's result to the checkpoint folder. Without this
+    setting, the shuffle files of all steps stay on the executors' disks until the
+    session happens to collect its garbage.
+    """
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
