@@ -27,6 +27,7 @@ from pyspark.sql.window import Window
 from civitas.llm.components import components
 from civitas.llm.wordhash import constants, hashed_words, mix, shingles
 from civitas.operators.ordering import frozen
+from civitas.session import release_shuffle_files
 from civitas.sources.tables import read_table
 
 BANDS, BAND_ROWS = 32, 4
@@ -178,6 +179,7 @@ def near_duplicates(documents: DataFrame, threshold_pct: int = 75) -> DataFrame:
     null component and ``kept`` false. Repeated rows give repeated results. ``text_hash`` tells rows with one
     doc_id and different texts apart.
     """
+    release_shuffle_files(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
     sketches = frozen(docs.mapInArrow(_sketches, _SKETCH))
