@@ -222,12 +222,16 @@ def _labelled(sketches: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataF
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents that stand for their near-duplicate group, with all columns.
 
-    A row that is repeated stays once. Rows without a doc_id can't be told apart and go.
+    A row that is repeated stays once. Rows without a doc_id are compared too, under a
+    number made from their text that is larger than any usual doc_id: such a row stays if
+    no other document is like it.
     """
     keys = ("_kept_id", "_kept_hash")
-    kept = near_duplicates(documents).where("kept").select(F.col("doc_id").alias(keys[0]), F.col("text_hash").alias(keys[1])).distinct()
-    rows = documents.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias(keys[0]),
-                            F.xxhash64(F.col("text").cast("binary")).alias(keys[1])).join(kept, list(keys), "left_semi")
+    text_hash = F.xxhash64(F.col("text").cast("binary"))
+    known = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(text_hash, 2) + F.lit(1 << 62))
+    kept = near_duplicates(documents.select(known.alias("doc_id"), "text")).where("kept").select(
+        F.col("doc_id").alias(keys[0]), F.col("text_hash").alias(keys[1])).distinct()
+    rows = documents.select(F.struct("*").alias("_row"), known.alias(keys[0]), text_hash.alias(keys[1])).join(kept, list(keys), "left_semi")
     first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(1)))
     return rows.withColumn("_copy", first).where("_copy = 1").select("_row.*")
 

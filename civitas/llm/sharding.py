@@ -3,7 +3,7 @@
 Documents with equal texts form a group that stays in one shard. The groups are sized by
 Spark. Only a bounded list of parcels reaches the packing itself: every group that is
 large against a shard is a parcel, and all others are gathered into a fixed number of
-parcels by their hash. A group larger than a whole shard is dealt out over several
+parcels by their hash. A group larger than a whole shard is dealt out over many
 parcels by document, because no shard could hold it.
 """
 
@@ -24,6 +24,8 @@ SHARDS = 16
 LARGE = 1 / 64
 #: Parcels that take all smaller groups.
 GATHERED = 16_384
+#: Parts into which a group larger than a shard is dealt.
+PARTS = 1024
 #: Each shard is numbered in so many sections at once.
 SECTIONS = 256
 
@@ -68,25 +70,25 @@ def text_bytes() -> Column:
 def with_shards(rows: DataFrame, n: int = SHARDS) -> DataFrame:
     """Add ``shard`` (0 to n-1) to rows of ``doc_id, text_hash, size``; other columns stay."""
     groups = frozen(rows.groupBy("text_hash").agg(F.sum("size").alias("bytes")))
-    total = groups.agg(F.sum("bytes")).first()[0] or 0
-    shard_bytes = max(1, -(-total // n))
-    large = groups.where(F.col("bytes") >= max(1, int(shard_bytes * LARGE))).collect()  # at most n / LARGE groups
-    small = (groups.where(F.col("bytes") < max(1, int(shard_bytes * LARGE)))
-             .groupBy(F.pmod("text_hash", F.lit(GATHERED)).alias("parcel")).agg(F.sum("bytes").alias("bytes")).collect())
-    parcels = [(r.parcel, None, 0, 1, r.bytes) for r in small]
-    for r in large:
-        parts = -(-r.bytes // shard_bytes)
-        parcels += [(None, r.text_hash, k, parts, -(-r.bytes // parts)) for k in range(parts)]
-    packed = [(*p[:4], b) for p, b in zip(parcels, even_bins([p[4] for p in parcels], n))]
-    table = rows.sparkSession.createDataFrame(packed, "parcel long, text_hash long, part int, parts int, shard int")
+    shard_bytes = max(1, -(-(groups.agg(F.sum("bytes")).first()[0] or 0) // n))
+    least = max(1, int(shard_bytes * LARGE))
+    large = groups.where(F.col("bytes") >= least).collect()  # at most n / LARGE groups
+    small = (groups.where(F.col("bytes") < least).groupBy(F.pmod("text_hash", F.lit(GATHERED)).alias("parcel"))
+             .agg(F.sum("bytes").alias("bytes")).collect())
+    over = [r.text_hash for r in large if r.bytes > shard_bytes]  # fewer than n groups
+    part = F.when(F.col("text_hash").isin(over), F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).otherwise(-1)
+    dealt = (rows.where(F.col("text_hash").isin(over)).groupBy("text_hash", part.alias("part"))
+             .agg(F.sum("size").alias("bytes")).collect()) if over else []
+    parcels = [(r.parcel, None, -1, r.bytes) for r in small] + [(None, r.text_hash, r.part, r.bytes) for r in dealt]
+    parcels += [(None, r.text_hash, -1, r.bytes) for r in large if r.bytes <= shard_bytes]
+    packed = [(*p[:3], b) for p, b in zip(parcels, even_bins([p[3] for p in parcels], n))]
+    table = rows.sparkSession.createDataFrame(packed, "parcel long, text_hash long, part long, shard int")
     # both tables are bounded by the constants above, whatever the number of documents
-    alone = F.broadcast(table.where("text_hash IS NOT NULL").groupBy("text_hash").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("part", "shard"))), lambda x: x["shard"]).alias("alone")))
+    alone = F.broadcast(table.where("text_hash IS NOT NULL").select("text_hash", "part", F.col("shard").alias("alone")))
     gathered = F.broadcast(table.where("parcel IS NOT NULL").select("parcel", F.col("shard").alias("gathered")))
-    dealt = F.get("alone", F.pmod(F.xxhash64("doc_id"), F.size("alone")).cast("int"))
-    return (rows.join(alone, "text_hash", "left")
+    return (rows.withColumn("part", part).join(alone, ["text_hash", "part"], "left")
             .withColumn("parcel", F.pmod("text_hash", F.lit(GATHERED))).join(gathered, "parcel", "left")
-            .withColumn("shard", F.coalesce(dealt, "gathered")).drop("parcel", "alone", "gathered"))
+            .withColumn("shard", F.coalesce("alone", "gathered")).drop("parcel", "part", "alone", "gathered"))
 
 
 def sharded(documents: DataFrame, n: int = SHARDS) -> DataFrame:
