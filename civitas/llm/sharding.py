@@ -94,7 +94,7 @@ def with_shards(rows: DataFrame, n: int = SHARDS) -> DataFrame:
 def sharded(documents: DataFrame, n: int = SHARDS) -> DataFrame:
     """The documents with all their columns and ``shard``, which replaces one of that name."""
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "shard"]).alias("row"),
-                            "doc_id", F.xxhash64("text").alias("text_hash"), text_bytes().alias("size"))
+                            "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), text_bytes().alias("size"))
     return with_shards(rows, n).select("row.*", "shard")
 
 
@@ -107,7 +107,7 @@ def shard_slots(documents: DataFrame, n: int = SHARDS) -> DataFrame:
     A null text counts as empty. Repeated rows each get their own slot.
     """
     rows = frozen(documents.select(
-        "doc_id", text_bytes().alias("size"), F.xxhash64("text").alias("text_hash"),
+        "doc_id", text_bytes().alias("size"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")))
     placed = with_shards(rows, n).withColumn("section", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(SECTIONS)))
     earlier = Window.partitionBy("shard").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
