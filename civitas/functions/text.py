@@ -9,7 +9,9 @@ skips the per-character work when a whole value is fine.
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column
@@ -125,31 +127,22 @@ def percent_decode(raw: Column) -> tuple[Column, Column]:
 
 # ---------------------------------------------------------------- regex matches
 
-def regex_matches(text: Column, pattern: str) -> Column:
+MATCHES = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("length", T.IntegerType()),
+                                    T.StructField("text", T.StringType())]))
+
+
+def regex_matches(text: Column, pattern: str, cap: int | None = None) -> Column:
     """Array of (start, length, text) for all non-overlapping matches, left to right.
 
-    Offsets count Unicode code points. Matches come from ``regexp_extract_all`` and
-    the pieces between them from ``split`` with the same pattern; a running sum over
-    both gives each start.
+    Offsets count Unicode code points. One pass over each text finds all matches; with
+    ``cap`` it stops after that many.
     """
-    m = F.regexp_extract_all(text, F.lit(pattern), 0)
-    pieces = F.split(text, pattern, -1)
-    init = F.struct(F.lit(0).alias("off"),
-                    F.array().cast("array<struct<start:int,length:int,text:string>>")
-                    .alias("out"))
-
-    def step(acc: Column, i: Column) -> Column:
-        start = acc["off"] + F.char_length(F.element_at(pieces, i + 1))
-        match = F.element_at(m, i + 1)
-        item = F.struct(start.cast("int").alias("start"),
-                        F.char_length(match).cast("int").alias("length"),
-                        match.alias("text"))
-        return F.struct((start + F.char_length(match)).alias("off"),
-                        F.array_append(acc["out"], item).alias("out"))
-
-    folded = F.aggregate(F.sequence(F.lit(0), F.size(m) - 1), init, step)
-    return F.when(F.size(m) > 0, folded["out"]).otherwise(
-        F.array().cast("array<struct<start:int,length:int,text:string>>"))
+    @F.pandas_udf(MATCHES)
+    def find(values: pd.Series) -> pd.Series:
+        matcher = re.compile(pattern)
+        return values.map(lambda v: [(m.start(), m.end() - m.start(), m[0]) for m in islice(matcher.finditer(v), cap)],
+                          na_action="ignore")
+    return find(text)
 
 
 # ---------------------------------------------------------------- HTML
@@ -160,7 +153,8 @@ ALLOWED_TAGS = {"a", "abbr", "b", "blockquote", "br", "caption", "code", "dd", "
                 "td", "tfoot", "th", "thead", "tr", "u", "ul"}
 ALLOWED_ATTRS = {"a": {"href", "title"}, "img": {"src", "alt", "title"},
                  "td": {"colspan", "rowspan"}, "th": {"colspan", "rowspan"}}
-DROP_WITH_CONTENT = {"script", "style", "iframe", "object", "embed", "noscript", "template"}
+DROP_WITH_CONTENT = {"script", "style", "iframe", "object", "noscript", "template"}
+DROP_EMPTY = {"embed"}  # dropped alike, but has no content and no end tag
 SAFE_SCHEMES = ("http:", "https:", "mailto:")
 VOID_TAGS = {"br", "hr", "img"}
 
@@ -187,6 +181,9 @@ def sanitise_html(html: str | None) -> tuple[str | None, int, int, int, int]:
                 counts["blocks"] += 1
                 skipping.append(tag)
                 return
+            if tag in DROP_EMPTY:
+                counts["blocks"] += 1
+                return
             if tag not in ALLOWED_TAGS:
                 counts["tags"] += 1
                 return

@@ -153,12 +153,5 @@ def offset_page(df: DataFrame, order: Sequence[Column], offset: int, limit: int,
     return rows.where(F.col(name) <= offset + limit), (offset + limit if more else None)
 
 
-def capped(df: DataFrame, cap: int, order: Sequence[Column]) -> tuple[DataFrame, bool]:
-    """An optional scan cap: the first ``cap`` rows in ``order`` and whether rows were
-    left out (``sampled``). Counting stops at cap + 1 rows."""
-    sampled = df.limit(cap + 1).count() > cap
-    return (df.orderBy(*order).limit(cap) if sampled else df), sampled
-
-
 def total_pages(total_rows: int, page_size: int) -> int:
     return max(1, math.ceil(total_rows / page_size))

@@ -40,6 +40,11 @@ REJECTED_EXPRESSIONS = {"ScalarSubquery", "Exists", "ListQuery", "LateralSubquer
                         "UnresolvedTableValuedFunction", "UnresolvedGenerator"}
 
 
+# names that Spark reads as a function call without parentheses
+BARE_FUNCTIONS = {"current_user", "session_user", "user", "current_date", "current_time", "current_timestamp",
+                  "localtimestamp", "current_catalog", "current_database", "current_schema", "grouping__id"}
+
+
 class QueryRejected(ValueError):
     """The statement breaks the query policy; the message names the rule."""
 
@@ -60,6 +65,8 @@ def _walk_expression(expr, found: dict) -> None:
     name = _simple(expr)
     if name in REJECTED_EXPRESSIONS:
         raise QueryRejected(f"subqueries and table functions are not allowed ({name})")
+    if name.startswith("Current") or (name == "UnresolvedAttribute" and [p.lower() for p in _seq(expr.nameParts())][-1] in BARE_FUNCTIONS):
+        raise QueryRejected("session values are not allowed")
     if name == "UnresolvedFunction":
         parts = [p.lower() for p in _seq(expr.nameParts())]
         fn = parts[-1]
@@ -76,6 +83,8 @@ def _walk_plan(node, found: dict) -> None:
     name = _simple(node)
     if name not in ALLOWED_NODES:
         raise QueryRejected(f"statement or clause not allowed ({name})")
+    if name == "SubqueryAlias" and _simple(node.child()) != "UnresolvedRelation":
+        raise QueryRejected("derived tables are not allowed")
     if name == "UnresolvedRelation":
         parts = [p.lower() for p in _seq(node.multipartIdentifier())]
         if parts != [TABLE]:
@@ -102,8 +111,8 @@ def check(spark: SparkSession, sql: str) -> int | None:
     limit = None
     if _simple(plan) == "GlobalLimit":
         expr = plan.limitExpr()
-        if _simple(expr) != "Literal":
-            raise QueryRejected("LIMIT must be a literal")
+        if _simple(expr) != "Literal" or expr.dataType().simpleString() not in ("int", "bigint") or expr.value() < 0:
+            raise QueryRejected("LIMIT must be a whole number from 0")
         limit = int(expr.value())
     return limit
 

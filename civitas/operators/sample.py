@@ -4,8 +4,8 @@ Storage order means nothing in Spark, so every sampler takes an order key. Rando
 draws order rows by a seeded 64-bit hash of the whole row, which is reproducible for
 a seed regardless of how the input is split into partitions; ``orderBy().limit(n)``
 then plans as a per-task top-n, so only n rows per task reach the final merge.
-Identical stored copies tie on the hash; they are interchangeable, so the output
-is the same whichever copy is taken.
+Identical stored copies are numbered and each gets its own hash, so they are drawn
+independently; they are interchangeable, so it doesn't matter which copy has which number.
 """
 
 from __future__ import annotations
@@ -33,12 +33,17 @@ def row_hash(df: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
 
 
+def with_draw(df: DataFrame, seed: int) -> DataFrame:
+    """Add ``_h``, a hash of the row, the seed and the number of the copy."""
+    copies = Window.partitionBy("_h").orderBy("_h")
+    return df.withColumn("_h", row_hash(df, seed)).withColumn("_h", F.xxhash64("_h", F.row_number().over(copies)))
+
+
 def random_sample(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, reproducible per seed."""
     if n < 0:
         raise ValueError("n must be >= 0")
-    keyed = df.withColumn("_h", row_hash(df, seed))
-    return keyed.orderBy("_h").limit(n).drop("_h")
+    return with_draw(df, seed).orderBy("_h").limit(n).drop("_h")
 
 
 def stratified_sample(df: DataFrame, stratum: str, order: Sequence[Column], n: int,
@@ -68,7 +73,7 @@ def stratified_sample(df: DataFrame, stratum: str, order: Sequence[Column], n: i
                                                 F.least(F.col("_take"),
                                                         F.lit(n) - F.col("_before"))))
              .select(stratum, "stratum_rank", "_allowed"))
-    keyed = df.withColumn("_h", row_hash(df, seed))
+    keyed = with_draw(df, seed)
     w = Window.partitionBy(stratum).orderBy("_h")
     limited = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
     # at most n used strata by construction

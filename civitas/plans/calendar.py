@@ -1,13 +1,16 @@
 """Calendar dimension for 2024-2027: solar terms, national holidays, lunar dates.
 
 The dimension is generated in Spark (one row per day from ``sequence``), and lunar
-dates come from each lunar year's first day and month lengths. Dates outside
+months are computed from the new moons and the solar terms. Dates outside
 2024-2027 are flagged ``supported = false`` and get no calendar facts, never a guess.
 The dimension has exactly 1,461 rows, so joining it to a fact table is a broadcast.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+from math import floor, radians, sin
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,42 +52,58 @@ HOLIDAYS = {
            ("04-04", "兒童節"), ("04-05", "清明節"), ("05-01", "勞動節"), ("06-09", "端午節"),
            ("09-15", "中秋節"), ("10-10", "國慶日")],
 }
-# lunar years: first day (lunar new year) and month lengths; "L" marks a leap month
-LUNAR_YEARS = {
-    2024: ("2024-02-10", [29, 30, 29, 29, 30, 29, 30, 30, 29, 30, 30, 29]),
-    2025: ("2025-01-29", [30, 29, 30, 29, 30, 29, "L29", 30, 30, 29, 30, 29, 30]),
-    2026: ("2026-02-17", [30, 29, 30, 29, 30, 29, 30, 29, 30, 29, 30, 30]),
-    2027: ("2027-02-06", [30, 29, 29, 30, 29, 30, 29, 30, 29, 30, 30, 29]),
-}
 
 
-def _lunar_months(spark: SparkSession) -> DataFrame:
-    """One row per day of each lunar year: (date, year, month, day, leap).
+def new_moon(k: int) -> date:
+    """Day, at UTC+8, of the k-th new moon after that of 6 January 2000.
+
+    Mean new moon plus the larger periodic terms of the Sun's and the Moon's orbits
+    (Meeus, Astronomical Algorithms), good to about two minutes.
+    """
+    t = k / 1236.85
+    sun = radians(2.5534 + 29.10535670 * k)
+    moon = radians(201.5643 + 385.81693528 * k + 0.0107582 * t * t)
+    node = radians(160.7108 + 390.67050284 * k - 0.0016118 * t * t)
+    e = 1 - 0.002516 * t
+    julian = 2451550.09766 + 29.530588861 * k + 0.00015437 * t * t + (
+        -0.40720 * sin(moon) + 0.17241 * e * sin(sun) + 0.01608 * sin(2 * moon) + 0.01039 * sin(2 * node)
+        + 0.00739 * e * sin(moon - sun) - 0.00514 * e * sin(moon + sun) + 0.00208 * e * e * sin(2 * sun)
+        - 0.00111 * sin(moon - 2 * node) - 0.00057 * sin(moon + 2 * node) + 0.00056 * e * sin(2 * moon + sun)
+        - 0.00042 * sin(3 * moon) + 0.00042 * e * sin(sun + 2 * node) + 0.00038 * e * sin(sun - 2 * node)
+        - 0.00024 * e * sin(2 * moon - sun))
+    earth_rotation = 70 / 86400  # seconds by which uniform time is ahead of clocks
+    return date(1970, 1, 1) + timedelta(days=floor(julian - earth_rotation + 8 / 24 - 2440587.5))
+
+
+def lunar_months() -> list[tuple[date, date, int, int, bool]]:
+    """``first day, last day, lunar year, month, leap`` of every month of the supported years.
 
-    A lunar year ends the day before the next listed new year, so a month table that
-    runs a day long never assigns one date to two lunar years.
+    A month begins on the day of a new moon and is numbered by the major solar term (every
+    second one) that it holds: 雨水 makes month 1. A month without one repeats the number
+    before it as a leap month.
     """
-    rows = []
-    years = sorted(LUNAR_YEARS)
-    ends = {y: LUNAR_YEARS[n][0] for y, n in zip(years, years[1:])}
-    for year, (start, lengths) in LUNAR_YEARS.items():
-        month, offset = 0, 0
-        for entry in lengths:
-            leap = isinstance(entry, str)
-            days = int(entry[1:]) if leap else entry
-            if not leap:
-                month += 1
-            rows.append((year, month, leap, start, offset, days, ends.get(year)))
-            offset += days
-    df = spark.createDataFrame(rows, "lunar_year int, lunar_month int, lunar_leap boolean, "
-                                     "new_year string, offset int, days int, next_year string")
-    first = F.date_add(F.to_date("new_year"), F.col("offset"))
-    spread = df.select("lunar_year", "lunar_month", "lunar_leap", "next_year",
-                       F.explode(F.sequence(first, F.date_add(first, F.col("days") - 1)))
-                       .alias("date"), first.alias("_first"))
-    spread = spread.where(F.col("next_year").isNull() | (F.col("date") < F.to_date("next_year")))
-    return spread.select("date", "lunar_year", "lunar_month",
-                         (F.datediff("date", "_first") + 1).alias("lunar_day"), "lunar_leap")
+    terms = {date.fromisoformat(f"{year}-{day}"): (i + 11) % 12 + 1
+             for year, days in SOLAR_TERM_DAYS.items() for i, day in enumerate(days[1::2])}
+    first, last = date(FIRST_YEAR, 1, 1), date(LAST_YEAR, 12, 31)
+    k = int((FIRST_YEAR - 2000) * 12.3685) - 2
+    moons = [new_moon(i) for i in range(k, k + 13 * (LAST_YEAR - FIRST_YEAR + 1) + 5)]
+    months = [(a, b) for a, b in zip(moons, moons[1:]) if b > first and a <= last]
+    numbers = [next((n for day, n in terms.items() if a <= day < b), None) for a, b in months]
+    # the outer months may hold a term of a year that isn't listed
+    numbers[0] = numbers[0] or (numbers[1] - 2) % 12 + 1
+    numbers[-1] = numbers[-1] or numbers[-2] % 12 + 1
+    out, year, month = [], FIRST_YEAR - 1, 0
+    for (a, b), number in zip(months, numbers):
+        month, leap = number or month, number is None
+        year += month == 1 and not leap
+        out.append((a, b - timedelta(days=1), year, month, leap))
+    return out
+
+
+def _lunar_days(spark: SparkSession) -> DataFrame:
+    months = spark.createDataFrame(lunar_months(), "first date, last date, lunar_year int, lunar_month int, lunar_leap boolean")
+    days = months.withColumn("date", F.explode(F.sequence("first", "last")))
+    return days.select("date", "lunar_year", "lunar_month", (F.datediff("date", "first") + 1).alias("lunar_day"), "lunar_leap")
 
 
 def calendar_dimension(spark: SparkSession) -> DataFrame:
@@ -100,7 +119,7 @@ def calendar_dimension(spark: SparkSession) -> DataFrame:
         [(f"{y}-{d}", name) for y, hs in HOLIDAYS.items() for d, name in hs],
         "d string, holiday string").select(F.to_date("d").alias("date"), "holiday")
     return (days.join(terms, "date", "left").join(holidays, "date", "left")
-            .join(_lunar_months(spark), "date", "left"))
+            .join(_lunar_days(spark), "date", "left"))
 
 
 def enrich_dates(df: DataFrame, date_col: str, calendar: DataFrame) -> DataFrame:

@@ -173,10 +173,9 @@ def yearly_series_grouping(spark: SparkSession, root: str, year_from: int | None
     """
     a = awards(spark, root).withColumn("year", F.year("award_date"))
     if year_from is not None and year_to is not None:
-        lo, hi = F.lit(min(year_from, year_to)), F.lit(max(year_from, year_to))
-    else:
-        lo = a.select(F.min("year")).scalar()
-        hi = a.select(F.max("year")).scalar()
+        year_from, year_to = sorted((year_from, year_to))
+    lo = a.select(F.min("year")).scalar() if year_from is None else F.lit(year_from)
+    hi = a.select(F.max("year")).scalar() if year_to is None else F.lit(year_to)
     series = F.array(
         F.struct(F.lit("total").alias("grouping"), F.lit(None).cast("string").alias("member")),
         F.struct(F.lit("tender_method").alias("grouping"), F.col("tender_method").alias("member")),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.functions import text
+from civitas.functions import formats, ids, text
 from civitas.sources.tables import read_table
 
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
@@ -53,7 +53,7 @@ def regex_match_extract(spark: SparkSession, root: str, pattern: str = EMAIL_PAT
     """All non-overlapping matches of ``pattern`` in each document, first ``cap`` kept."""
     docs = read_table(spark, root, "documents").select("doc_id", "text") \
         .where(F.col("text").isNotNull())
-    m = docs.select("doc_id", text.regex_matches(F.col("text"), pattern).alias("m"))
+    m = docs.select("doc_id", text.regex_matches(F.col("text"), pattern, cap + 1).alias("m"))
     m = m.select("doc_id", (F.size("m") > cap).alias("truncated"),
                  F.posexplode(F.slice("m", 1, cap)).alias("pos", "x"))
     return m.select("doc_id", (F.col("pos") + 1).cast("int").alias("match_no"),
@@ -81,3 +81,23 @@ def html_clean(spark: SparkSession, root: str) -> DataFrame:
     return c.select("page_id", "url", F.col("c.html").alias("clean_html"),
                     "c.removed_tags", "c.removed_blocks", "c.removed_attributes",
                     "c.removed_links")
+
+
+def format_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each number sent for checking has the published format of its kind.
+
+    Airport codes are looked up in the published code entries of the same table.
+    """
+    inputs = read_table(spark, root, "tool_inputs")
+    airports = (inputs.where("tool = 'code_entry' AND argument = 'airport' AND length(value) = 3")
+                .select(F.col("value").alias("airport")).distinct())
+    checks = {"invoice": formats.invoice_valid, "taipower": formats.taipower_valid, "water_meter": formats.water_meter_valid,
+              "phone": ids.phone_valid, "license_plate": formats.plate_valid, "credit_card": formats.luhn_valid,
+              "iban": formats.iban_valid}
+    rows = (inputs.where((F.col("tool") == "validate_format") & F.col("value").isNotNull()
+                         & F.col("argument").isin(*checks, "iata_airport"))
+            .select("input_id", F.col("argument").alias("kind"), ids.trim_ws(F.col("value")).alias("value")))
+    code = F.when(F.col("kind") == "iata_airport", F.upper("value"))
+    valid = F.coalesce(*[F.when(F.col("kind") == kind, check(F.col("value"))) for kind, check in checks.items()],
+                       F.col("airport").isNotNull())
+    return rows.join(airports, code == F.col("airport"), "left").select("input_id", "kind", valid.alias("valid"))

@@ -73,7 +73,7 @@ def score_tiers(datasets: DataFrame, versions: DataFrame, files: DataFrame,
     d = (datasets.join(access, datasets["id"] == access["dataset_id"], "left").drop("dataset_id")
          .join(best_format, datasets["id"] == best_format["dataset_id"], "left").drop("dataset_id"))
     c = F.coalesce(F.col("access_count"), F.lit(0)).cast("long")
-    access_term = F.least(_d("1"), c.cast(DEC) / F.lit(ACCESS_CAP)).cast(DEC)
+    access_term = (F.least(c, F.lit(ACCESS_CAP)).cast(DEC) / F.lit(ACCESS_CAP)).cast(DEC)
     score = (_d(WEIGHTS["frequency"]) * _lookup(F.col("update_frequency"), FREQUENCY_SCORES)
              + _d(WEIGHTS["authority"]) * authority_score(F.col("publisher"))
              + _d(WEIGHTS["format"]) * F.coalesce(F.col("m"), _d("0"))

@@ -5,10 +5,9 @@ The usage log arrives as files in arrival (received_at) order.
 * Minute counters use event-time windows on requested_at with a watermark of
   ``lateness``: state for a minute is dropped once the watermark passes it, and rows
   arriving later than that are not counted (the documented trade-off of a limiter).
-* Sliding hits must not lose late rows, so the stream keeps no aggregation state:
-  each micro-batch writes its (dataset, day) counts, and the seven-day windows are
-  summed from those daily counts. Repeated deliveries are removed within a watermark
-  on the arrival time, which is monotone in a stream read in arrival order.
+* Sliding hits must not lose late rows, so the stream keeps no state and no watermark:
+  each micro-batch writes the ids of its calls by dataset and day, and the seven-day
+  windows count distinct ids. Late files and repeated deliveries change nothing.
 """
 
 from __future__ import annotations
@@ -45,21 +44,14 @@ def rate_limit_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(b, ["caller_key", "window_start"], "calls")
 
 
-def daily_query_hits(stream: DataFrame, dedupe_window: str = "1 hour") -> DataFrame:
-    return (stream.where(F.col("tool") == "query_rows")
-            .withWatermark("received_at", dedupe_window)
-            .dropDuplicatesWithinWatermark(["id"]))
-
-
 def run_rolling_usage_stream(spark: SparkSession, source_dir: str, checkpoint: str,
                              out_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Land daily query counts per micro-batch; return the 7-day sliding counts."""
-    calls = daily_query_hits(file_stream(spark, source_dir, USAGE_SCHEMA, files_per_batch))
+    """Land the query calls of each micro-batch; return the 7-day sliding counts."""
+    calls = file_stream(spark, source_dir, USAGE_SCHEMA, files_per_batch).where(F.col("tool") == "query_rows")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        daily = (df.groupBy("dataset_id", F.to_date("requested_at").alias("day"))
-                 .agg(F.count(F.lit(1)).alias("hits")))
-        write_batch(daily, out_dir, batch_id)
+        write_batch(df.select("dataset_id", F.to_date("requested_at").alias("day"), "id").distinct(),
+                    out_dir, batch_id)
 
     run_available(calls, checkpoint, on_batch, "append")
     return rolling_result(spark, out_dir)
@@ -67,8 +59,9 @@ def run_rolling_usage_stream(spark: SparkSession, source_dir: str, checkpoint: s
 
 def rolling_result(spark: SparkSession, out_dir: str, days: int = 7) -> DataFrame:
     """Seven-day windows [s, s + 7 days) for every UTC midnight s holding a call."""
-    daily = (read_batches(spark, out_dir, "dataset_id string, day date, hits long")
-             .groupBy("dataset_id", "day").agg(F.sum("hits").alias("hits")))
+    calls = read_batches(spark, out_dir, "dataset_id string, day date, id string")
+    daily = (calls.select("dataset_id", "day", "id").distinct()
+             .groupBy("dataset_id", "day").agg(F.count(F.lit(1)).alias("hits")))
     spread = daily.select("dataset_id", "hits", F.explode(F.sequence(
         F.date_sub("day", days - 1), F.col("day"))).alias("start"))
     return (spread.groupBy("dataset_id", "start").agg(F.sum("hits").alias("hits"))

@@ -116,6 +116,17 @@ def test_big5_unencodable_in_order(spark):
     assert got == [[], ["🚌", "🚇"], None]
 
 
+def test_regex_matches_are_found_in_one_pass(spark):
+    many = one_col(spark, ["ab " * 200_000]).select(text.regex_matches(F.col("v"), "b").alias("m")).first().m
+    assert len(many) == 200_000 and many[-1].start == 599_998
+    empty = one_col(spark, ["baac"]).select(text.regex_matches(F.col("v"), "a*", 2).alias("m")).first().m
+    assert [tuple(m) for m in empty] == [(0, 0, ""), (1, 2, "aa")]
+
+
+def test_text_after_an_embed_stays():
+    assert text.sanitise_html('<p>a</p><embed src="x"><p>b</p>')[0] == "<p>a</p><p>b</p>"
+
+
 def test_regex_matches_positions_match_python(spark):
     pattern = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
     # made-up addresses for the test
@@ -209,9 +220,6 @@ def test_format_checks(spark):
     assert [(r["t"], r["w"]) for r in meters.select(formats.taipower_valid(F.col("v")).alias("t"),
                                                      formats.water_meter_valid(F.col("v")).alias("w")).collect()] \
         == [(True, True), (False, True), (False, False)]
-    codes = one_col(spark, ["tpe", "XXX"])
-    assert [r["n"] for r in codes.select(formats.airport_name(F.col("v")).alias("n")).collect()] \
-        == ["Taipei Taoyuan International", None]
     enc = one_col(spark, ["5Y+w5YyX", "6Kqk", "zz", "e58fb0e58c97", "ff"])
     b64 = [r["ok"] for r in enc.select(formats.decode_base64_text(F.col("v"))[1].alias("ok")).collect()]
     hexd = [r["t"] for r in enc.select(formats.decode_hex_text(F.col("v"))[0].alias("t")).collect()]

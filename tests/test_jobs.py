@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitas.plans import calendar, catalog, community, ingest, sessions, tiering
-from civitas.sources.tables import SCHEMAS
+from civitas.sources.tables import SCHEMAS, read_table
 
 T0 = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
 
@@ -206,6 +206,23 @@ def test_calendar_known_days(spark):
     assert calendar.calendar_dimension(spark).count() == 1461
 
 
+def test_lunar_dates_agree_with_the_festivals(spark):
+    days = calendar.calendar_dimension(spark).collect()
+    assert all(r.lunar_day for r in days)
+    on = lambda month, day: {r.date for r in days if (r.lunar_month, r.lunar_day, r.lunar_leap) == (month, day, False)}
+    feast = lambda name: {r.date for r in days if r.holiday == name}
+    assert on(1, 1) == feast("春節") and on(5, 5) == feast("端午節") and on(8, 15) == feast("中秋節")
+
+
+def test_a_dataset_with_very_many_calls_is_scored(spark, root):
+    read = lambda name: read_table(spark, root, name)
+    busiest = read("datasets").first().id
+    calls = spark.range(1_200_000).select(F.col("id").cast("string"), F.lit(busiest).alias("dataset_id"),
+                                          F.lit("2025-12-30 10:00:00").cast("timestamp").alias("requested_at"))
+    scored = tiering.score_tiers(read("datasets"), read("dataset_versions"), read("dataset_files"), calls, "2025-12-31 00:00:00")
+    assert scored.where(F.col("id") == busiest).first().access_count == 1_200_000
+
+
 def test_viewer_row_and_pair_membership(spark):
     anchors = spark.createDataFrame([("dataset", "t1"), ("dataset", "t2")], "target_kind string, target_id string")
     aggs = spark.createDataFrame([("dataset", "t1", 4.0, 2)], "target_kind string, target_id string, avg_score double, rating_count long")

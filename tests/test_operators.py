@@ -126,9 +126,8 @@ def test_seasonal_parts_sum_to_zero(spark):
 
 @pytest.fixture
 def users_orders(spark):
-    users = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "uid bigint, name string")
-    orders = spark.createDataFrame([(1, 10.0), (2, 20.0), (2, 30.0), (3, 40.0), (99, 50.0)],
-                                   "uid bigint, amount double")
+    users = spark.createDataFrame([(i, f"user {i}") for i in (11, 12, 13, 15)], "uid bigint, name string")
+    orders = spark.createDataFrame([(11, 3.5), (13, 8.0), (13, 1.25), (15, 6.0), (70, 9.5)], "uid bigint, amount double")
     return users, orders
 
 
@@ -218,6 +217,9 @@ def test_query_rows_limits(spark, people, sql, n, truncated):
 
 @pytest.mark.parametrize("sql", [
     "SELECT 1", "SELECT * FROM other", "DROP TABLE current_dataset",
+    "SELECT * FROM (SELECT id FROM current_dataset)", "SELECT * FROM (SELECT id FROM current_dataset) AS x",
+    "SELECT current_user FROM current_dataset", "SELECT current_user() FROM current_dataset",
+    "SELECT * FROM current_dataset LIMIT '5'", "SELECT * FROM current_dataset LIMIT -1",
     "WITH x AS (SELECT 1) SELECT * FROM x",
     "SELECT id FROM current_dataset UNION SELECT id FROM current_dataset",
     "SELECT * FROM current_dataset WHERE id IN (SELECT id FROM current_dataset)",
@@ -278,3 +280,9 @@ def test_read_dataset_formats_and_projection(spark, tmp_path):
         assert got.columns == ["name", "id"] and got.count() == 2
     with pytest.raises(Exception):
         read_dataset(spark, str(tmp_path / "parquet"), "parquet", columns=["nope"])
+
+
+def test_copies_of_a_row_are_drawn_one_by_one(spark):
+    table = spark.createDataFrame([("copy",)] * 50 + [(f"row {i}",) for i in range(50)], "v string")
+    copies = [sample.random_sample(table, 20, seed).where("v = 'copy'").count() for seed in range(12)]
+    assert 2 < min(copies) and max(copies) < 18 and 8 < sum(copies) / 12 < 12

@@ -1,9 +1,8 @@
-"""Markdown excerpts for the catalogue export and the optional scan cap."""
+"""Markdown excerpts for the catalogue export."""
 
 from pyspark.sql import functions as F
 
 from civitas.functions.text import markdown_excerpt
-from civitas.operators.ordering import capped
 
 
 def test_markdown_excerpt_cuts_and_rewrites(spark):
@@ -13,11 +12,3 @@ def test_markdown_excerpt_cuts_and_rewrites(spark):
     assert got[0] == "a/b (c)⟨d⟩ 'e' /"
     assert got[1] == "字" * 280 + "…"
     assert got[2] is None
-
-
-def test_capped_scan_flags_sampling(spark):
-    df = spark.range(0, 10)
-    rows, sampled = capped(df, 5, [F.col("id").desc()])
-    assert sampled and [r["id"] for r in rows.collect()] == [9, 8, 7, 6, 5]
-    rows, sampled = capped(df, 10, [F.col("id")])
-    assert not sampled and rows.count() == 10
