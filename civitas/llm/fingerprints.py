@@ -11,14 +11,18 @@ each of its paragraphs ``;`` and its digest, and for each piece ``,`` and its ch
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from civitas.operators.ordering import global_position
 from civitas.sources.tables import read_table
 
 SECTION_PARAGRAPHS = 8
 PIECE_CHARS = 32
+#: Ranges of doc_id that a task of the sort gets on average.
+RANGES_PER_TASK = 4
 _ROOT = 64
 _SHORT = 16
 
@@ -76,6 +80,41 @@ def changed_paragraphs(a: str, b: str) -> Column:
         F.flatten(F.transform(pairs, opened)))
 
 
+def _range_of(doc_id: Column, bounds: list[int]) -> Column:
+    """How many of the falling ``bounds`` lie above ``doc_id``; a null comes last.
+
+    Every so many bounds a mark tells which few of them need a look.
+    """
+    if not bounds:
+        return F.when(doc_id.isNull(), 1).otherwise(0)
+    step = math.isqrt(len(bounds))
+    above = lambda values: F.size(F.filter(values, lambda b: b > doc_id))
+    passed = above(F.lit(bounds[::step]))
+    near = F.slice(F.lit(bounds), (passed - 1) * step + 1, step)
+    return F.when(doc_id.isNull(), len(bounds) + 1).when(passed == 0, 0).otherwise((passed - 1) * step + above(near))
+
+
+def with_next_text(documents: DataFrame) -> DataFrame:
+    """``doc_id, text, next_text``: each document with the one that follows by falling doc_id.
+
+    Ranges of doc_id are sorted side by side, so every text is shuffled once. The last
+    document of a range is followed by the first of the next range; these few are looked up.
+    """
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    n = RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = rows.select(F.percentile_approx("doc_id", [k / n for k in range(1, n)], max(10_000, 10 * n))).first()[0]
+    rows = rows.withColumn("range", _range_of(F.col("doc_id"), sorted({*(bounds or ())}, reverse=True)))
+    rows = rows.withColumn("place", F.struct(F.col("doc_id").isNull().alias("last"), F.bitwise_not("doc_id").alias("down"),
+                                             F.xxhash64("text").alias("text_hash")))
+    ranges = Window.orderBy("range")  # one row for each range
+    follows = rows.groupBy("range").agg(F.min("place").alias("first")).select(
+        F.col("range").alias("before"), F.coalesce(F.lead("first").over(ranges), F.first("first").over(ranges)).alias("place"))
+    heads = rows.join(F.broadcast(follows), "place").groupBy("before").agg(F.first("text").alias("head"))
+    rows = rows.withColumn("next_text", F.lead("text").over(Window.partitionBy("range").orderBy("place")))
+    return rows.join(heads, (F.col("range") == F.col("before")) & F.col("next_text").isNull(), "left").select(
+        "doc_id", "text", F.coalesce("next_text", "head").alias("next_text"))
+
+
 def compared_with_next(documents: DataFrame) -> DataFrame:
     """Fingerprint every document and an edited copy that ends in the next document's start.
 
@@ -83,27 +122,15 @@ def compared_with_next(documents: DataFrame) -> DataFrame:
     edited copy replaces the last half of the characters by as many from the start of the
     next document, or by all it has. Returns ``doc_id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited, near_next``. A null text counts as empty.
-    Rows with equal doc_id are ordered by a hash of the text, and repeated rows count as
-    one document with a row each. Only ``doc_id`` and ``text`` are used.
+    Rows with equal doc_id follow each other by a hash of the text, so a repeated row is
+    followed by its copy; a null doc_id comes last. Only ``doc_id`` and ``text`` are used.
     """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    keys = rows.select("doc_id", "text_hash", F.length("text").alias("n_chars")).distinct()
-    placed = global_position(keys, [F.desc_nulls_last("doc_id"), F.asc("text_hash"), F.asc("n_chars")])
-    total = placed.select(F.count("*")).scalar()
-    follows = placed.select(F.col("doc_id").alias("to_id"), F.col("text_hash").alias("to_hash"), "n_chars",
-                            (F.col("position") % total + 1).alias("position")).join(
-        placed.select("position", F.col("doc_id").alias("next_id"), F.col("text_hash").alias("next_hash")), "position")
-    starts = (with_fingerprint(rows, "text", "next_fingerprint")
-              .join(follows, F.col("doc_id").eqNullSafe(F.col("next_id")) & (F.col("text_hash") == F.col("next_hash")))
-              .select("to_id", "to_hash", "next_fingerprint",
-                      F.expr("substring(text, 1, n_chars div 2)").alias("start"))
-              .groupBy("to_id", "to_hash").agg(F.first("next_fingerprint").alias("next_fingerprint"), F.first("start").alias("start")))
-    joined = rows.join(starts, F.col("doc_id").eqNullSafe(F.col("to_id")) & (F.col("text_hash") == F.col("to_hash")))
-    edited = joined.withColumn("n_chars", F.length("text").cast("long")).withColumn(
-        "edited", F.concat(F.expr("substring(text, 1, cast(n_chars - n_chars div 2 as int))"), "start"))
-    full = with_fingerprint(with_fingerprint(edited, "text", "fingerprint"), "edited", "edited_fingerprint")
-    return full.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+    rows = with_next_text(documents).withColumn("n_chars", F.length("text").cast("long"))
+    rows = rows.withColumn("edited", F.concat(F.expr("substring(text, 1, cast(n_chars - n_chars div 2 as int))"),
+                                              F.expr("substring(next_text, 1, cast(n_chars div 2 as int))")))
+    for text, name in (("text", "fingerprint"), ("edited", "edited_fingerprint"), ("next_text", "next_fingerprint")):
+        rows = with_fingerprint(rows, text, name)
+    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
                        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
                        likeness("fingerprint", "next_fingerprint").alias("near_next"))
 
