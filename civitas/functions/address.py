@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CLEAN_PATTERN = r"[\s,/，]"
+CLEAN_PATTERN = r"[\s\p{Z},/，]"
 # part name -> pattern of that part at the front of the remaining text
 PART_PATTERNS = [
     ("district", r"..*?[鄉鎮市區]"),

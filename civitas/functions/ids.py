@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WS_TRIM = r"^\s+|\s+$"
+WS_TRIM = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 
 def trim_ws(c: Column) -> Column:
-    """Trim all white space at both ends (not only blanks)."""
+    """Trim all white space at both ends (tabs and full-width blanks too)."""
     return F.regexp_replace(c, WS_TRIM, "")
 
 

@@ -35,6 +35,20 @@ def ascii_fold(s: pd.Series) -> pd.Series:
     return s.map(_ascii_fold, na_action="ignore")
 
 
+def parse_json(text: Column | str) -> Column:
+    """``text`` as a variant; null unless it is one JSON value and nothing else.
+
+    ``try_parse_json`` ignores what follows the first value. Here the text becomes the
+    first element of an array whose second is the hash of the text, so that anything
+    after the value breaks the array or takes the place of the hash.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.get(F.transform(F.array(pair), lambda p: F.when(
+        F.try_variant_get(p, "$[1]", "long") == mark, F.try_variant_get(p, "$[0]", "variant"))), 0)
+
+
 def slug_key(text: Column) -> Column:
     """Lower-case ASCII key with runs of other characters turned into one hyphen."""
     folded = F.lower(ascii_fold(text))

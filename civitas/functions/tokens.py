@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civitas.functions.text import parse_json
+
 TOKEN_SHAPE = r"^[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*$"
 FIELDS = ["header", "claims", "alg", "typ", "sub", "issued_at", "expires_at", "reason"]
 
@@ -20,7 +22,7 @@ def _b64url_json(segment: Column) -> Column:
     std = F.translate(segment, "-_", "+/")
     padded = F.rpad(std, (F.ceil(F.length(std) / 4) * 4).cast("int"), "=")
     text = F.try_validate_utf8(F.try_to_binary(padded, F.lit("base64")).cast("string"))
-    return F.try_parse_json(text)
+    return parse_json(text)
 
 
 def decode_tokens(df: DataFrame, column: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Equi-joins on same-named keys, join-size estimation, and checked broadcasts.
+"""Equi-joins on same-named keys, and the size of a join before it runs.
 
 ``join_tables`` keeps SQL semantics: null keys never match but keep their row on a
 preserved side; the key appears once (left value, right value for right-only rows);
@@ -16,17 +16,6 @@ from pyspark.sql import functions as F
 
 JOIN_KINDS = {"inner": "inner", "left": "left", "right": "right", "full": "full",
               "outer": "full"}
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    Used for dimensions (domains, districts, rule tables) whose size is checked here
-    rather than assumed; beyond the bound the planner's shuffle join is used.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def _check_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[str]:

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from civitas.operators.joins import bounded_broadcast
 from civitas.operators.ordering import global_position
-from civitas.sources.tables import read_table
+from civitas.sources.tables import append_missing, read_table
 
 TIER_ORDER = ["platinum", "gold", "silver", "bronze"]
 FORMAT_ORDER = ["csv", "json", "jsonl", "parquet", "xml", "pdf", "zip"]
@@ -186,7 +185,8 @@ def run_materialize(spark: SparkSession, root: str, out_dir: str, as_of: str,
 
     The file contents themselves live behind the uris in object storage; this job
     writes the chosen (dataset, file) list to ``out_dir/materialised`` in the
-    requested format (parquet when none) and appends usage rows to ``out_dir/usage``.
+    requested format (parquet when none) and appends usage rows to ``out_dir/usage``,
+    once for each file and ``as_of``.
     """
     chosen = materialize_format_choice(spark, root, requested)
     fmt = requested if requested in ("csv", "json", "parquet") else "parquet"
@@ -202,7 +202,7 @@ def run_materialize(spark: SparkSession, root: str, out_dir: str, as_of: str,
         F.to_timestamp(F.lit(as_of)).alias("requested_at"),
         F.to_timestamp(F.lit(as_of)).alias("received_at"),
         F.lit(None).cast("string").alias("request_params"))
-    usage_rows.write.mode("append").parquet(f"{out_dir}/usage")
+    append_missing(usage_rows, f"{out_dir}/usage")
     return written
 
 
@@ -276,7 +276,8 @@ def catalogue_search(spark: SparkSession, root: str, q: str | None = "land",
     """Free-text search with optional filters, ranked by field-weighted token hits.
 
     Title tokens weigh 1.0, description 0.4, publisher 0.2 per distinct query token.
-    A dataset also matches when the whole trimmed query is a substring of its text.
+    A dataset also matches when the whole trimmed query is a substring of its text; that is
+    the only way to match a query without letters and digits, such as ``%``.
     """
     ds = _table(spark, root, "datasets")
     if domain_id is not None:
@@ -306,7 +307,7 @@ def catalogue_search(spark: SparkSession, root: str, q: str | None = "land",
         weight = F.aggregate(qtok, F.lit(0.0), lambda acc, t: acc + F.when(
             F.array_contains("_t", t), 1.0).when(F.array_contains("_d", t), 0.4)
             .when(F.array_contains("_p", t), 0.2).otherwise(0.0))
-        hits = cols.where(every | substring).withColumn("score", weight)
+        hits = cols.where(((F.size(qtok) > 0) & every) | substring).withColumn("score", weight)
     ranked = global_position(hits, [F.col("score").desc(), F.col("last_modified_at").desc(),
                                     F.col("id").asc()], "position")
     return ranked.select("id", "slug", "score", "position")
@@ -334,7 +335,7 @@ def export_lines(datasets: DataFrame, domains: DataFrame) -> DataFrame:
     """One markdown line per dataset with a known domain."""
     title = F.coalesce(F.try_element_at("title_i18n", F.lit("zh-TW")),
                        F.try_element_at("title_i18n", F.lit("en")), F.col("slug"))
-    dom = bounded_broadcast(domains.select("domain_id", F.col("slug").alias("domain_slug")))
+    dom = domains.select("domain_id", F.col("slug").alias("domain_slug"))
     line = F.concat(F.lit("- "), title, F.lit(" ("), F.col("slug"), F.lit(") | "),
                     F.col("domain_slug"), F.lit(" | "), F.col("tier"), F.lit(" | "),
                     F.col("license"), F.lit(" | "), F.coalesce(F.col("publisher"), F.lit("-")))

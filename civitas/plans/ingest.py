@@ -1,7 +1,7 @@
 """Catalogue crawl: landed result pages -> metadata rows -> domains -> catalogue and
 version log, with dead letters for rejected pages and unrouted records.
 
-Pages are parsed once as Variant (``try_parse_json``); page validity is decided per
+Pages are parsed once as Variant; page validity is decided per
 row with higher-order functions over the parsed ``results`` array, so rejecting a
 page for one bad record needs no shuffle. Every id the crawl creates is derived
 from its natural key by SHA-256, so a stopped run restarted over the same input
@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civitas.functions.ids import trim_ws
+from civitas.functions.text import parse_json
 from civitas.plans import params
 from civitas.session import path_exists
 from civitas.sources.tables import read_table
 
 SOURCE = params.DATA_GOV_SOURCE
 NUL = "\u0000"
-MAX_DOMAINS = 10_000
 PAYLOAD_CHARS = 1000
 
 
@@ -59,7 +60,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
 
     304 pages get reason ``not_modified``: they yield nothing and are not quarantined.
     """
-    v = F.try_parse_json("body")
+    pages, v = pages.withColumn("_json", parse_json("body")), F.col("_json")
     result_obj = F.try_variant_get(v, "$.result", "map<string,variant>")
     results_t = _type(v, "$.result.results")
     records = F.try_variant_get(v, "$.result.results", "array<variant>")
@@ -76,7 +77,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
                     F.lit("results_not_array"))
               .when(F.coalesce(bad_record, F.lit(False)), F.lit("record_missing_id_name_title")))
     return (pages.withColumn("_records", F.coalesce(records, F.array().cast("array<variant>")))
-            .withColumn("reason", reason))
+            .withColumn("reason", reason).drop("_json"))
 
 
 def _timestamp(text: Column) -> Column:
@@ -185,54 +186,26 @@ FROM f
 
 # ---------------------------------------------------------------- domain routing
 
-def domain_names(spark: SparkSession, root: str) -> list[tuple[int, list[str]]]:
-    """Domains in (sort_order, domain_id) order with their trimmed, non-empty names.
-
-    zh-TW comes first, then the other locales by name. The dimension's size is checked
-    before it is read to the driver to be compiled into one expression.
-    """
-    d = read_table(spark, root, "domains").select("domain_id", "sort_order", "name_i18n")
-    rows = d.limit(MAX_DOMAINS + 1).collect()
-    if len(rows) > MAX_DOMAINS:
-        raise ValueError("domain dimension is unexpectedly large")
-    out = []
-    for row in sorted(rows, key=lambda x: (x["sort_order"], x["domain_id"])):
-        names = row["name_i18n"] or {}
-        ordered = [names.get("zh-TW")] + [names[k] for k in sorted(names) if k != "zh-TW"]
-        cleaned = [n.strip() for n in ordered if n is not None and n.strip() != ""]
-        out.append((row["domain_id"], cleaned))
-    return out
-
-
-def route(categories: Column, domains: list[tuple[int, list[str]]]) -> Column:
-    """First domain having a name that contains, or is contained in, a category."""
-    cats = F.filter(F.transform(categories, lambda c: F.trim(c)), lambda c: c != "")
-    expr = F.lit(None).cast("int")
-    for domain_id, names in reversed(domains):
-        if not names:
-            continue
-        hit = F.exists(cats, _overlaps_any_of(names))
-        expr = F.when(hit, F.lit(domain_id)).otherwise(expr)
-    return expr
-
-
-def _overlaps_any_of(names: list[str]):
-    return lambda c: _any_overlap(c, names)
-
-
-def _any_overlap(c: Column, names: list[str]) -> Column:
-    cond = None
-    for n in names:
-        x = F.contains(c, F.lit(n)) | F.contains(F.lit(n), c)
-        cond = x if cond is None else cond | x
-    return cond
+def _trimmed(values: Column) -> Column:
+    return F.filter(F.transform(values, trim_ws), lambda x: x != "")
 
 
 def route_records(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
-    domain_id = route(F.coalesce(F.col("upstream_categories"), F.array().cast("array<string>")),
-                      domain_names(spark, root))
-    return (rows.withColumn("domain_id", domain_id)
-            .withColumn("routed", F.col("domain_id").isNotNull()))
+    """Add ``domain_id``, the first domain with a name that contains, or is contained in,
+    a category of the record, and ``routed``, whether there is one.
+
+    The table of domains reaches the rows as one array in order of (sort_order,
+    domain_id); names and categories are trimmed, and empty ones match nothing.
+    """
+    ordered = read_table(spark, root, "domains").agg(F.array_sort(F.collect_list(F.struct(
+        "sort_order", "domain_id", _trimmed(F.map_values("name_i18n")).alias("names")))))
+    matching = F.filter("_domains", lambda d: F.exists(d["names"], lambda n: F.exists(
+        "_categories", lambda c: F.contains(c, n) | F.contains(n, c))))
+    return (rows.withColumn("_domains", ordered.scalar())
+            .withColumn("_categories", _trimmed(F.col("upstream_categories")))
+            .withColumn("domain_id", F.get(matching, 0)["domain_id"])
+            .withColumn("routed", F.col("domain_id").isNotNull())
+            .drop("_domains", "_categories"))
 
 
 def catalog_domain_routing(spark: SparkSession, root: str) -> DataFrame:
@@ -488,15 +461,24 @@ def _done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def run_crawl(spark: SparkSession, root: str, out_dir: str, as_of: str = params.AS_OF) -> DataFrame:
+def landed_state(p: DataFrame, as_of: str) -> str:
+    """A name for the landed pages as they are now: other pages give another name."""
+    digest = F.sum(F.xxhash64(*p.columns).cast("decimal(38,0)"))
+    return p.select(F.sha2(F.concat_ws("|", F.lit(as_of), F.count("*"), digest), 256)).first()[0][:16]
+
+
+def run_crawl(spark: SparkSession, root: str, out_dir: str, as_of: str = params.AS_OF,
+              run_id: str | None = None) -> DataFrame:
     """Run the crawl and write every output; a restart resumes after the last stage.
 
-    Each stage writes a table under ``out_dir/stages`` and later stages read it back,
-    which also cuts the lineage. A stage whose table is complete (``_SUCCESS``) is not
+    Each stage writes a table under ``out_dir/<run_id>`` and later stages read it back,
+    which also cuts the lineage. Without a ``run_id`` the landed pages and ``as_of`` name
+    the run, so a stopped run is resumed and newly landed pages start another. A stage whose table is complete (``_SUCCESS``) is not
     recomputed; ids are derived from natural keys, so recomputing a stage gives the
     same rows. The per-source state is written last, only after every other output.
     """
-    stages = f"{out_dir}/stages"
+    p = pages(spark, root)
+    stages = f"{out_dir}/{run_id or landed_state(p, as_of)}"
 
     def stage(name: str, build) -> DataFrame:
         path = f"{stages}/{name}"
@@ -504,7 +486,6 @@ def run_crawl(spark: SparkSession, root: str, out_dir: str, as_of: str = params.
             build().write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    p = pages(spark, root)
     rows = stage("records", lambda: ingest_pages(p)[0])
     rejected = stage("rejected_pages", lambda: ingest_pages(p)[1])
     routed = stage("routed", lambda: route_records(spark, root, rows))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from civitas.operators.joins import bounded_broadcast
 from civitas.operators.ordering import group_rank
 from civitas.plans import params
 from civitas.sources.tables import read_table
@@ -67,7 +66,6 @@ def enrich(df: DataFrame, column: str, dictionary: DataFrame, name: str,
     """Add ``out`` = the dictionary name of ``column`` (exact code), null when unknown."""
     entries = dictionary.where(F.col("dictionary") == name).select(
         F.col("code").alias(f"_{out}_code"), F.col("name").alias(out))
-    entries = bounded_broadcast(entries)
     return df.join(entries, df[column] == F.col(f"_{out}_code"), "left").drop(f"_{out}_code")
 
 

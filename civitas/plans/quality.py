@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitas.functions.text import parse_json
 from civitas.plans.usage import usage_rule_failures
 from civitas.sources.tables import read_table
 
@@ -137,7 +138,7 @@ def _vstr(v: Column, path: str) -> Column:
 
 def parsed_schemas(datasets: DataFrame) -> DataFrame:
     return (datasets.where(F.col("schema_json").isNotNull())
-            .select("id", "schema_json", F.try_parse_json("schema_json").alias("v")))
+            .select("id", "schema_json", parse_json("schema_json").alias("v")))
 
 
 def schema_json_paths(spark: SparkSession, root: str) -> DataFrame:

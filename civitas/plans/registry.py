@@ -159,7 +159,7 @@ def run_registry_snapshot_load(spark: SparkSession, root: str, out_dir: str,
                                month: str = params.SNAPSHOT_MONTH) -> None:
     clean, rejects = load_snapshot(spark, root, month)
     clean.write.mode("overwrite").parquet(f"{out_dir}/companies_{month}")
-    rejects.write.mode("append").parquet(f"{out_dir}/companies_rejects")
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/companies_rejects_{month}")
 
 
 # ---------------------------------------------------------------- compare

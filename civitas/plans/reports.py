@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.operators.joins import bounded_broadcast
 from civitas.plans import community, params, quality, registry, text_jobs, trades, usage
 from civitas.plans.catalog import effective_tier
 from civitas.sources.tables import read_table
@@ -71,14 +70,13 @@ def usage_tier_report(spark: SparkSession, root: str, as_of: str = params.AS_OF,
     """Calls and distinct signed-in callers per effective tier and tool in a window.
 
     Calls are filtered to the window and deduplicated by id before they meet the
-    catalogue (broadcast after a size check); callers are counted with a two-level
-    distinct aggregation, so a dataset or caller with very many calls is reduced
-    map-side.
+    catalogue; callers are counted with a two-level distinct aggregation, so a dataset
+    or caller with very many calls is reduced map-side.
     """
     u = usage.usage(spark, root).where(usage.in_window(F.col("requested_at"), as_of, days))
     u = usage.distinct_calls(u.select("id", "dataset_id", "tool", "principal_id", "requested_at"))
-    tiers = bounded_broadcast(read_table(spark, root, "datasets").select(
-        F.col("id").alias("dataset_id"), effective_tier().alias("tier")))
+    tiers = read_table(spark, root, "datasets").select(
+        F.col("id").alias("dataset_id"), effective_tier().alias("tier"))
     caller = F.when(F.col("principal_id") != "", F.col("principal_id"))
     return (u.join(tiers, "dataset_id", "left")
             .groupBy("tier", "tool")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from civitas.functions import address, dates, geo
-from civitas.operators.joins import bounded_broadcast
 from civitas.operators.ordering import global_position
 from civitas.sources.tables import read_table
 
@@ -75,7 +74,6 @@ def standardise_addresses(spark: SparkSession, root: str, df: DataFrame,
     dims = read_table(spark, root, "districts").select(
         F.col("county_code").alias("_d_county"), F.col("district_name").alias("_d_name"),
         "district_code")
-    dims = bounded_broadcast(dims)
     j = parsed.join(dims, (F.col("addr.county_code") == F.col("_d_county"))
                     & (F.col("addr.district") == F.col("_d_name")), "left")
     return j.drop("_d_county", "_d_name")
@@ -97,7 +95,7 @@ alts AS (SELECT county_alias AS txt, county_code, 0 AS pri FROM cty WHERE coales
          UNION ALL SELECT county_name, county_code, 1 FROM cty WHERE coalesce(county_name, '') <> ''),
 pat AS (SELECT '^(' || string_agg(regexp_escape(txt), '|' ORDER BY pri, county_code, txt) || ')' AS p FROM alts),
 names AS (SELECT txt, arg_min(county_code, (pri, county_code)) AS code FROM alts GROUP BY txt),
-t AS (SELECT trade_id, regexp_replace(address, '[\s,/，]', '', 'g') AS txt FROM property_trades),
+t AS (SELECT trade_id, regexp_replace(address, '[\s\p{Z},/，]', '', 'g') AS txt FROM property_trades),
 c AS (SELECT t.trade_id, t.txt, nullif(regexp_extract(t.txt, pat.p, 1), '') AS prefix FROM t, pat),
 r AS (SELECT c.trade_id, n.code AS county_code,
         CASE WHEN n.code IS NOT NULL THEN substr(c.txt, length(c.prefix) + 1) END AS rest
@@ -126,7 +124,7 @@ alts AS (SELECT county_alias AS txt, county_code, 0 AS pri FROM cty WHERE coales
          UNION ALL SELECT county_name, county_code, 1 FROM cty WHERE coalesce(county_name, '') <> ''),
 pat AS (SELECT '^(' || string_agg(regexp_escape(txt), '|' ORDER BY pri, county_code, txt) || ')' AS p FROM alts),
 names AS (SELECT txt, arg_min(county_code, (pri, county_code)) AS code FROM alts GROUP BY txt),
-a AS (SELECT DISTINCT address, regexp_replace(address, '[\s,/，]', '', 'g') AS txt FROM base),
+a AS (SELECT DISTINCT address, regexp_replace(address, '[\s\p{Z},/，]', '', 'g') AS txt FROM base),
 c AS (SELECT a.address, a.txt, nullif(regexp_extract(a.txt, pat.p, 1), '') AS prefix FROM a, pat),
 r AS (SELECT c.address, n.code AS county, CASE WHEN n.code IS NOT NULL THEN substr(c.txt, length(c.prefix) + 1) END AS rest
       FROM c LEFT JOIN names n ON n.txt = c.prefix),

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.operators.aggregate import aggregate
-from civitas.operators.joins import bounded_broadcast
 from civitas.operators import stats
 from civitas.plans import params
-from civitas.sources.tables import read_table
+from civitas.sources.tables import append_missing, read_table
 
 KNOWN_TOOLS = ["get_dataset", "query_rows", "materialize_dataset"]
 KNOWN_FORMATS = ["csv", "json", "jsonl", "parquet", "xml", "pdf", "zip"]
@@ -81,7 +80,7 @@ def usage_daily_by_domain(spark: SparkSession, root: str) -> DataFrame:
     """Daily calls, bytes and datasets per (domain, tool).
 
     The usage log is aggregated per (day, dataset, tool) first; only that much smaller
-    result meets the catalogue, and the 20-row domain table is broadcast.
+    result meets the catalogue and the small table of domains.
     """
     u = distinct_calls(usage(spark, root).select("id", "dataset_id", "tool", "byte_size",
                                                  "requested_at"))
@@ -92,7 +91,7 @@ def usage_daily_by_domain(spark: SparkSession, root: str) -> DataFrame:
     # datasets ids are unique, so the join keeps one row per (day, dataset, tool)
     dom = read_table(spark, root, "domains").select(F.col("domain_id").alias("known_domain"))
     joined = (per_ds.join(ds, "dataset_id", "left")
-              .join(bounded_broadcast(dom), F.col("domain_id") == F.col("known_domain"), "left"))
+              .join(dom, F.col("domain_id") == F.col("known_domain"), "left"))
     return (joined.groupBy("day", F.col("known_domain").alias("domain_id"), "tool")
             .agg(F.sum("calls").alias("calls"),
                  F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"),
@@ -216,15 +215,15 @@ def usage_validate_append(spark: SparkSession, root: str) -> DataFrame:
 def run_usage_validate_append(spark: SparkSession, root: str, out_dir: str) -> dict:
     """Append valid calls to ``out_dir/usage``, rejects to ``out_dir/usage_rejects``.
 
-    Returns the per-reason summary (a bounded report: one row per rule).
+    Calls that either table already holds are not appended again, so a repeated run adds
+    nothing. Returns the rejects of this run's calls per reason, one row per rule.
     """
     v = validate_usage(usage(spark, root))
     valid = F.size("reasons") == 0
-    v.where(valid).drop("reasons").write.mode("append").parquet(f"{out_dir}/usage")
+    append_missing(v.where(valid).drop("reasons"), f"{out_dir}/usage")
     rejects = v.where(~valid).select("id", "reasons")
-    rejects.write.mode("append").parquet(f"{out_dir}/usage_rejects")
-    summary = (spark.read.parquet(f"{out_dir}/usage_rejects")
-               .select(F.explode("reasons").alias("reason")).groupBy("reason").count())
+    append_missing(rejects, f"{out_dir}/usage_rejects")
+    summary = rejects.select(F.explode("reasons").alias("reason")).groupBy("reason").count()
     return {r["reason"]: r["count"] for r in summary.collect()}
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civitas.session import path_exists
+
 S, I, L, D, B = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.BooleanType()
 TS, DT = T.TimestampType(), T.DateType()
 I18N = T.MapType(S, S)
@@ -82,6 +84,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def append_missing(df: DataFrame, path: str, key: str = "id") -> None:
+    """Append the rows of ``df`` whose ``key`` the Parquet table at ``path`` lacks.
+
+    A repeated run therefore adds nothing. The table is created on first use.
+    """
+    if path_exists(df.sparkSession, path):
+        known = df.sparkSession.read.schema(df.schema).parquet(path).select(key)
+        df = df.join(known, key, "left_anti").select(df.columns)
+    df.write.mode("append").parquet(path)
+
+
 class DatasetNotFound(LookupError):
     """No catalogue row matches, or the dataset has no cached copy to read yet."""
 

@@ -23,7 +23,6 @@ def run_metadata_stream(spark: SparkSession, root: str, source_dir: str, checkpo
                         out_dir: str, as_of: str = params.AS_OF,
                         files_per_batch: int = 1) -> DataFrame:
     """Process landed page files; return the newly recorded versions so far."""
-    domains = ingest.domain_names(spark, root)
     pages = file_stream(spark, source_dir, SCHEMAS["landed_pages"], files_per_batch)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
@@ -31,10 +30,7 @@ def run_metadata_stream(spark: SparkSession, root: str, source_dir: str, checkpo
         write_batch(ingest.dead_letters(rejected).withColumn(
             "error_kind", F.when(F.col("message") == "http_status", "fetch")
             .otherwise(F.lit("decode"))), f"{out_dir}/dead_letters", batch_id)
-        routed = rows.withColumn("domain_id", ingest.route(
-            F.coalesce("upstream_categories", F.array().cast("array<string>")), domains)) \
-            .withColumn("routed", F.col("domain_id").isNotNull())
-        write_batch(routed, f"{out_dir}/routed", batch_id)
+        write_batch(ingest.route_records(spark, root, rows), f"{out_dir}/routed", batch_id)
         write_batch(ingest.fingerprint(rows), f"{out_dir}/fingerprints", batch_id)
 
     run_available(pages, checkpoint, on_batch, "append")

@@ -224,3 +224,12 @@ def test_format_checks(spark):
     b64 = [r["ok"] for r in enc.select(formats.decode_base64_text(F.col("v"))[1].alias("ok")).collect()]
     hexd = [r["t"] for r in enc.select(formats.decode_hex_text(F.col("v"))[0].alias("t")).collect()]
     assert b64[:2] == [True, True] and hexd[3] == "台北" and hexd[4] is None and hexd[2] is None
+
+
+def test_json_is_one_value_and_nothing_else(spark):
+    from civitas.functions.text import parse_json
+    texts = {'{"a":1}': '{"a":1}', ' [1, 2] ': "[1,2]", '"x"': '"x"', '{"a":1} xyz': None, '{"a":1}] x': None,
+             '{"a":1},2': None, '{"a":1}{}': None, '{"a":': None, "": None, '{"a":1,"a":2}': '{"a":2}'}
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
+    got = dict(map(tuple, df.select("t", F.to_json(parse_json("t"))).collect()))
+    assert got == texts | {None: None}
