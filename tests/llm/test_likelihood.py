@@ -1,7 +1,9 @@
 """Pseudo-likelihood: text in its usual order scores above the same words shuffled."""
 
 import numpy as np
+import pyarrow as pa
 
+from civitas.llm import likelihood
 from civitas.llm.likelihood import pseudo_likelihoods
 
 
@@ -24,3 +26,28 @@ def test_no_rows_and_no_words(spark):
     table = spark.createDataFrame([(1, None)], "doc_id long, text string")
     assert pseudo_likelihoods(table.limit(0)).count() == 0
     assert tuple(pseudo_likelihoods(table).first()) == (1, 0, 0.0, None)
+
+
+def test_rare_words_score_by_their_own_count(spark, monkeypatch):
+    r = np.random.default_rng(4)
+    usual = [f"w{k}" for k in range(300)]
+    texts = [" ".join(r.choice(usual, 60)) for _ in range(300)]
+    texts += [" ".join(["seldom"] * 20), " ".join(f"zq{k}x" for k in range(20))]  # the last text is made up for the test
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    got = {row.doc_id: row.per_token for row in pseudo_likelihoods(table).collect()}
+    assert got[301] < min(got[i] for i in range(301)) - 1
+    monkeypatch.setattr(likelihood, "COMMON", 100)  # most counts are joined
+    joined = {row.doc_id: row.per_token for row in pseudo_likelihoods(table).collect()}
+    assert all(abs(got[i] - joined[i]) < 1e-3 for i in got)
+
+
+def test_every_word_is_learned_once(monkeypatch):
+    learned = []
+    monkeypatch.setattr(likelihood, "learn", lambda w, past, padded, place: learned.extend(padded[place].tolist()))
+    weights = likelihood.first_weights(np.ones(likelihood.WORDS))
+    texts = [b"a b c d e", b"f g", b"h i j k l m n o p", None, b"q"]
+    words = np.concatenate([w for _, _, w, _ in likelihood.hashed_words(texts)])
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    for turn in range(likelihood.ROUNDS):
+        list(likelihood._trained(weights, likelihood.Reader(words), turn)(iter([batch])))
+    assert sorted(learned) == list(range(1, len(words) + 1))
