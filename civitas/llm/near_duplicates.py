@@ -10,8 +10,9 @@
 
 Each node is first compared with the smallest node of each of its bands, which already
 brings large groups together. Then only nodes that still are in different groups are
-compared, so a group of n copies costs about n comparisons. Bands shared by very many
-unrelated nodes are split by a second band that they share too.
+compared, so a group of n copies costs about n comparisons. Nodes of a band that very many
+share, such as pages made from one template, find each other by their rarest shingles: two
+sets that are alike enough always have one of these in common.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ LANES, LANE_BITS = 512, 4
 #: How far below the threshold an estimate may fall before a pair is given up: three and
 #: a half standard deviations of the estimate.
 SLACK = 0.07
-#: Nodes of one band that are compared with each other; a larger band is split first.
+#: Nodes of one band that are compared with each other; those of a larger band meet by their rarest shingles.
 BAND_NODES = 20_000
 
 _HASHES = constants(2 * (BANDS * BAND_ROWS + LANES), 21).reshape(2, -1)
@@ -138,33 +139,57 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where("group_a != group_b").drop("group_a", "group_b")
 
 
-def _pairs_in_bands(nodes: DataFrame, texts: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each node, from the text that has its set."""
+    for batch in batches:
+        nodes, keys, texts = (c.to_pylist() for c in batch.columns)
+        for first, last, words, offsets in hashed_words(texts):
+            own = [(node, s.view(np.int64)) for node, key, s in zip(nodes[first:last], keys[first:last], shingles(words, offsets))
+                   if _set_key(s, 1) == key]
+            yield pa.RecordBatch.from_arrays([pa.array([node for node, _ in own], pa.int64()),
+                                              pa.array([s for _, s in own], pa.list_(pa.int64()))], names=["node", "shingles"])
+
+
+def _pairs_by_rarest(crowded: DataFrame, texts: DataFrame, least: float, threshold_pct: int) -> DataFrame:
+    """Likely pairs among the nodes of ``crowded`` (``node, component``) that are in different groups.
+
+    Two sets with the wanted similarity share so many shingles that, in any common order,
+    their first ones overlap: n - ceil(threshold * n) + 1 of n shingles are enough.
+    """
+    sets = frozen(texts.join(crowded, "node").select("node", "set_a", "text")
+                  .mapInArrow(_shingled, "node long, shingles array<long>").dropDuplicates(["node"]))
+    rows = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("times"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("times", "shingle"))
+    first = (rows.join(counts, "shingle").withColumn("place", place)
+             .where(f"place <= n - (n * {threshold_pct} + 99) div 100 + 1 AND times > 1").join(crowded, "node"))
+    left, right = (first.select("shingle", F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab")
+    pairs = left.join(right, "shingle").where("group_a < group_b").select("a", "b").distinct()
+    for x in "ab":
+        pairs = pairs.join(texts.select(F.col("node").alias(x), F.col("signature").alias(f"sign_{x}")), x)
+    return pairs.where(estimated_similarity("sign_a", "sign_b") >= least).select("a", "b")
+
+
+def _pairs_in_bands(nodes: DataFrame, texts: DataFrame, groups: DataFrame, least: float, threshold_pct: int) -> DataFrame:
     """Likely pairs that share a band but not a group."""
     signed = texts.select("node", "signature").join(nodes.select("node", "bands"), "node")
     rows = (nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
             .select("node", "component", F.posexplode("bands").alias("band", "key")))
-    found, first_time = None, True
-    while True:
-        sizes = rows.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"),
-                                        F.max("component").alias("high")).where("low < high").select("key", "size")
-        rows = frozen(rows.join(sizes, "key"))
-        small = rows.where((F.col("size") <= BAND_NODES) | (F.col("band") == BANDS - 1))
-        full = small.select("key", "node", "component", "band").join(signed, "node")
-        left, right = (full.toDF("node", "key", "component", "band", "signature", "bands").toDF(
-            f"node_{x}", f"key_{x}", f"group_{x}", f"band_{x}", f"sign_{x}", f"bands_{x}") for x in "ab")
-        alike = estimated_similarity("sign_a", "sign_b") >= least
-        if first_time:  # a pair with several bands in common comes from the first of them
-            alike &= ~F.expr("arrays_overlap(slice(bands_a, 1, band_a), slice(bands_b, 1, band_a))")
-        pairs = (left.join(right, (F.col("key_a") == F.col("key_b")) & (F.col("group_a") < F.col("group_b")) & alike)
-                 .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
-        found = pairs if found is None else found.union(pairs)
-        large = rows.where((F.col("size") > BAND_NODES) & (F.col("band") < BANDS - 1))
-        if large.isEmpty():
-            return found.distinct()
-        # nodes as alike as asked for share about ten bands, so they also meet in two at once
-        more = large.join(nodes.select("node", F.posexplode("bands").alias("next", "with")), "node").where("next > band")
-        rows = more.select("node", "component", F.col("next").alias("band"), F.xxhash64("key", "with").alias("key"))
-        first_time = False
+    sizes = rows.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"),
+                                    F.max("component").alias("high")).where("low < high").select("key", "size")
+    rows = frozen(rows.join(sizes, "key"))
+    full = rows.where(F.col("size") <= BAND_NODES).select("key", "node", "component", "band").join(signed, "node")
+    left, right = (full.toDF("node", "key", "component", "band", "signature", "bands").toDF(
+        f"node_{x}", f"key_{x}", f"group_{x}", f"band_{x}", f"sign_{x}", f"bands_{x}") for x in "ab")
+    # a pair with several bands in common comes from the first of them; if that one is large, by its rarest shingles
+    alike = ((estimated_similarity("sign_a", "sign_b") >= least)
+             & ~F.expr("arrays_overlap(slice(bands_a, 1, band_a), slice(bands_b, 1, band_a))"))
+    pairs = (left.join(right, (F.col("key_a") == F.col("key_b")) & (F.col("group_a") < F.col("group_b")) & alike)
+             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+    crowded = rows.where(F.col("size") > BAND_NODES).select("node", "component").distinct()
+    if not crowded.isEmpty():
+        pairs = pairs.union(_pairs_by_rarest(frozen(crowded), texts, least, threshold_pct))
+    return pairs.distinct()
 
 
 def near_duplicates(documents: DataFrame, threshold_pct: int = 75) -> DataFrame:
@@ -204,7 +229,7 @@ def near_duplicates(documents: DataFrame, threshold_pct: int = 75) -> DataFrame:
     groups = components(links)
     links = frozen(links.union(_confirmed(_apart(near, groups), texts, threshold_pct)))
     groups = components(links)
-    links = links.union(_confirmed(_pairs_in_bands(nodes, texts, groups, least), texts, threshold_pct))
+    links = links.union(_confirmed(_pairs_in_bands(nodes, texts, groups, least, threshold_pct), texts, threshold_pct))
     return _labelled(sketches, nodes, components(links))
 
 

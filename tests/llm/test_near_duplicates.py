@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 
+from civitas.llm import near_duplicates as module
 from civitas.llm.near_duplicates import near_duplicates, one_of_each_group
 
 
@@ -60,3 +61,11 @@ def test_one_row_of_each_group_stays_whole(spark):
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).count() == 0 and one_of_each_group(empty).count() == 0
+
+
+def test_pages_of_one_template_find_their_like(spark, monkeypatch):
+    monkeypatch.setattr(module, "BAND_NODES", 1)  # every shared band is too large
+    words = lambda name, n: [f"{name}x{k}" for k in range(n)]
+    rows = [(2 * i + j, " ".join(words("all", 844) + words(f"both{i}", 35) + words(f"own{i}and{j}", 121))) for i in range(40) for j in (0, 1)]
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == plain_groups(rows)
