@@ -14,19 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitas.llm.columns import lower_ascii
 from civitas.sources.tables import read_table
 
 #: Shorter keys, such as headings, brackets and empty lines, never count as repeated.
 LEAST_CHARS = 10
 LEAST_DOCUMENTS = 2
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-
-def _lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z only; ``lower`` does the same, and faster, where nothing else occurs."""
-    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
-
 
 def _lines(text: Column | str) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
@@ -39,7 +33,7 @@ def line_keys(documents: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
     """
     rows = documents.where("doc_id IS NOT NULL").select(
         "doc_id", F.xxhash64("text").alias("version"), F.posexplode(_lines(F.col("text"))).alias("position", "line"))
-    keys = rows.withColumn("line", _lower_ascii(F.btrim("line", F.lit(" \t\n\x0b\f\r"))))
+    keys = rows.withColumn("line", lower_ascii(F.btrim("line", F.lit(" \t\n\x0b\f\r"))))
     return keys.where(F.char_length("line") >= least_chars).select(
         "doc_id", "version", "position", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2"))
 
