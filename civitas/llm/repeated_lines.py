@@ -53,7 +53,7 @@ def without_repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS,
     """All rows and columns of ``documents`` with the cleaned ``text``, ``n_lines`` and ``n_dropped``."""
     lines = line_keys(documents, least_chars)
     # an exchange of its own lets the engine split the lines of a very common key
-    shared = repeated_keys(lines, least_documents).repartition("key", "key2")
+    shared = repeated_keys(lines, least_documents).repartition("key2", "key")
     dropped = (lines.join(shared, ["key", "key2"]).where("doc_id > keeper")
                .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
                .agg(F.collect_set("position").alias("_dropped")))
