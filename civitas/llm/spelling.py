@@ -213,7 +213,9 @@ def near_words(counted: DataFrame) -> DataFrame:
     """
     counted = frozen(counted)
     total = counted.count()
-    sample = [r.word for r in counted.select("word").orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS).collect()]
+    # an even share of the words, chosen by their hash, so that the tasks return no more than the sample
+    drawn = F.pmod(F.xxhash64("word"), F.lit(1 << 40)) * max(total, SAMPLE_WORDS) < F.lit(SAMPLE_WORDS << 40).cast("decimal(38,0)")
+    sample = [r.word for r in counted.where(drawn).select("word").collect()]
     words = _words(sample)
     top = tree(letter_counts(words), words.length, max(8, len(sample) * CELL_WORDS // max(total, 1)), tight=False)
     dealt = counted.mapInArrow(_dealer(top), "cell long, home boolean, word string, n long")
