@@ -37,7 +37,7 @@ LANES, LANE_BITS = 512, 4
 #: a half standard deviations of the estimate.
 SLACK = 0.07
 #: Nodes of one band that are compared with each other; those of a larger band meet by their rarest shingles.
-BAND_NODES = 20_000
+BAND_NODES = 2_000
 
 _HASHES = constants(2 * (BANDS * BAND_ROWS + LANES), 21).reshape(2, -1)
 _BAND_HASHES, _LANE_HASHES = _HASHES[:, :BANDS * BAND_ROWS], _HASHES[:, BANDS * BAND_ROWS:]
@@ -150,21 +150,31 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array([s for _, s in own], pa.list_(pa.int64()))], names=["node", "shingles"])
 
 
-def _pairs_by_rarest(crowded: DataFrame, texts: DataFrame, least: float, threshold_pct: int) -> DataFrame:
-    """Likely pairs among the nodes of ``crowded`` (``node, component``) that are in different groups.
+def _meetings(sets: DataFrame, crowded: DataFrame, threshold_pct: int) -> DataFrame:
+    """Pairs of ``sets`` (``node, shingles``) in different groups that share one of their rarest shingles.
 
-    Two sets with the wanted similarity share so many shingles that, in any common order,
-    their first ones overlap: n - ceil(threshold * n) + 1 of n shingles are enough.
+    Two sets with the wanted similarity t share so many shingles that, in any common order,
+    their first ones overlap. Of the larger set the first n - ceil(t n) + 1 of n are enough, of
+    the smaller one n - ceil(2 t n / (1 + t)) + 1. What all pages of a template share comes
+    last in the order and so doesn't bring them together.
     """
-    sets = frozen(texts.join(crowded, "node").select("node", "set_a", "text")
-                  .mapInArrow(_shingled, "node long, shingles array<long>").dropDuplicates(["node"]))
     rows = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("times"))
     place = F.row_number().over(Window.partitionBy("node").orderBy("times", "shingle"))
     first = (rows.join(counts, "shingle").withColumn("place", place)
              .where(f"place <= n - (n * {threshold_pct} + 99) div 100 + 1 AND times > 1").join(crowded, "node"))
-    left, right = (first.select("shingle", F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab")
-    pairs = left.join(right, "shingle").where("group_a < group_b").select("a", "b").distinct()
+    both = 100 + threshold_pct
+    small = first.where(f"place <= n - (n * {2 * threshold_pct} + {both - 1}) div {both} + 1")
+    left, right = (side.select("shingle", F.struct("n", "node").alias(x), F.col("component").alias(f"group_{x}")) for x, side in (("a", small), ("b", first)))
+    near = (F.col("a") < F.col("b")) & (100 * F.col("a.n") >= threshold_pct * F.col("b.n")) & (F.col("group_a") != F.col("group_b"))
+    return left.join(right, (left["shingle"] == right["shingle"]) & near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
+def _pairs_by_rarest(crowded: DataFrame, texts: DataFrame, least: float, threshold_pct: int) -> DataFrame:
+    """Likely pairs among the nodes of ``crowded`` (``node, component``) that are in different groups."""
+    sets = frozen(texts.join(crowded, "node").select("node", "set_a", "text")
+                  .mapInArrow(_shingled, "node long, shingles array<long>").dropDuplicates(["node"]))
+    pairs = _meetings(sets, crowded, threshold_pct)
     for x in "ab":
         pairs = pairs.join(texts.select(F.col("node").alias(x), F.col("signature").alias(f"sign_{x}")), x)
     return pairs.where(estimated_similarity("sign_a", "sign_b") >= least).select("a", "b")

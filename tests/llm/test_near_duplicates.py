@@ -69,3 +69,18 @@ def test_pages_of_one_template_find_their_like(spark, monkeypatch):
     rows = [(2 * i + j, " ".join(words("all", 844) + words(f"both{i}", 35) + words(f"own{i}and{j}", 121))) for i in range(40) for j in (0, 1)]
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == plain_groups(rows)
+
+
+def test_pages_of_one_template_do_not_all_meet(spark):
+    for pages in (30, 120):
+        rows = [(i, [*range(844), *range(1000 * (i + 1), 1000 * (i + 1) + 156)]) for i in range(pages)]
+        sets = spark.createDataFrame(rows, "node long, shingles array<long>")
+        assert module._meetings(sets, sets.selectExpr("node", "node AS component"), 75).count() == 0
+
+
+def test_sets_of_different_size_meet(spark):
+    rows = [(1, [*range(100)]), (2, [*range(75)]), (3, [*range(74)]), (4, [*range(12, 112)]), (5, [*range(500, 504)]), (6, [*range(500, 503)])]
+    sets = spark.createDataFrame(rows, "node long, shingles array<long>")
+    met = {tuple(sorted(r)) for r in module._meetings(sets, sets.selectExpr("node", "node AS component"), 75).collect()}
+    alike = {(a, b) for a, x in rows for b, y in rows if a < b and 100 * len({*x} & {*y}) >= 75 * len({*x} | {*y})}
+    assert alike <= met and (1, 3) not in met

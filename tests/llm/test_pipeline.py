@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from civitas.llm.mixing import KEEP
 from corpus_pipeline import STAGES, run
 
 
@@ -19,7 +20,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     got = run(spark, str(tmp_path))
     assert got.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"]
     ids = [row.doc_id for row in got.collect()]
-    assert len(ids) == len(set(ids)) and len(ids) > 200 and max(ids) < 500
+    assert len(ids) == len(set(ids)) and max(ids) < 500  # all of the planted rows are gone
+    assert 0.7 * KEEP * len(texts) < len(ids) < 1.3 * KEEP * len(texts)
 
     docs = spark.createDataFrame([], schema)
     for _, stage in STAGES:
