@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from civitas.operators.ordering import global_position
-from civitas.sources.tables import append_missing, read_table
+from civitas.sources.tables import read_table
 
 TIER_ORDER = ["platinum", "gold", "silver", "bronze"]
 FORMAT_ORDER = ["csv", "json", "jsonl", "parquet", "xml", "pdf", "zip"]
@@ -179,33 +179,6 @@ def materialize_format_choice(spark: SparkSession, root: str,
                                   _table(spark, root, "dataset_files"), requested)
 
 
-def run_materialize(spark: SparkSession, root: str, out_dir: str, as_of: str,
-                    requested: str | None = None) -> DataFrame:
-    """Write the materialisation choices and record one usage row per materialisation.
-
-    The file contents themselves live behind the uris in object storage; this job
-    writes the chosen (dataset, file) list to ``out_dir/materialised`` in the
-    requested format (parquet when none) and appends usage rows to ``out_dir/usage``,
-    once for each file and ``as_of``.
-    """
-    chosen = materialize_format_choice(spark, root, requested)
-    fmt = requested if requested in ("csv", "json", "parquet") else "parquet"
-    chosen.write.mode("overwrite").format(fmt).save(f"{out_dir}/materialised")
-    written = spark.read.format(fmt).schema(chosen.schema).load(f"{out_dir}/materialised")
-    usage_rows = written.select(
-        F.sha2(F.concat_ws("|", F.lit("materialize"), "dataset_id", "file_id", F.lit(as_of)), 256)
-        .alias("id"),
-        "dataset_id", F.lit(None).cast("string").alias("dataset_version_id"),
-        F.lit("materialize_dataset").alias("tool"), F.col("format"),
-        F.lit("api_key").alias("principal_kind"), F.lit("etl-worker").alias("principal_id"),
-        F.lit(None).cast("long").alias("byte_size"),
-        F.to_timestamp(F.lit(as_of)).alias("requested_at"),
-        F.to_timestamp(F.lit(as_of)).alias("received_at"),
-        F.lit(None).cast("string").alias("request_params"))
-    append_missing(usage_rows, f"{out_dir}/usage")
-    return written
-
-
 MATERIALIZE_FORMAT_CHOICE_SQL = """
 WITH n AS (SELECT dataset_id, arg_max(id, (fetched_at, id)) AS version_id FROM dataset_versions GROUP BY dataset_id),
 c AS (SELECT n.dataset_id, f.id AS file_id, f.format, f.uri,
@@ -440,3 +413,48 @@ def anchor_report(collections: DataFrame, datasets: DataFrame) -> DataFrame:
     listed = collections.groupBy("collection_id").agg(F.count(F.lit(1)).alias("anchors"))
     return listed.join(broken, "collection_id", "left").select(
         "collection_id", "anchors", F.coalesce("broken", F.lit(0)).cast("long").alias("broken"))
+
+
+def collection_anchor_check(spark: SparkSession, root: str) -> DataFrame:
+    """Datasets that the editors' collections name but the catalogue no longer has."""
+    curated = _table(spark, root, "collections").where("user_id IS NULL").select("collection_id", F.posexplode("anchor_slugs").alias("at", "slug"))
+    return broken_anchors(curated.withColumn("position", F.col("at") + 1), _table(spark, root, "datasets"))
+
+
+COLLECTION_ANCHOR_CHECK_SQL = """
+WITH c AS (SELECT collection_id, unnest(anchor_slugs) AS slug, unnest(range(1, len(anchor_slugs) + 1))::INT AS position FROM collections WHERE user_id IS NULL)
+SELECT collection_id, position, slug FROM c WHERE NOT EXISTS (SELECT 1 FROM datasets d WHERE d.slug = c.slug)
+"""
+
+
+# ---------------------------------------------------------------- browsing
+
+def catalogue_browse(spark: SparkSession, root: str, domain: str | None = None, tier: str | None = None, license: str | None = None,
+                     format: str | None = None, offset: int = 0, limit: int = 50) -> DataFrame:
+    """One page of the datasets that meet all given filters, by domain, slug and id, with their total.
+
+    ``format`` asks for a file of that format in the newest version. ``limit`` is brought into 1 to 200.
+    """
+    limit = min(max(limit, 1), 200)
+    domains = _table(spark, root, "domains").select("domain_id", F.col("slug").alias("domain"))
+    formats = latest_version_files(spark, root).groupBy(F.col("dataset_id").alias("id")).agg(F.sort_array(F.collect_set("format")).alias("formats"))
+    datasets = _table(spark, root, "datasets").join(domains, "domain_id", "left").join(formats, "id", "left")
+    datasets = datasets.withColumn("formats", F.coalesce("formats", F.array().cast("array<string>")))
+    for column, wanted in ((F.col("domain"), domain), (effective_tier(), tier), (F.col("license"), license)):
+        if wanted is not None:
+            datasets = datasets.where(column == wanted)
+    if format is not None:
+        datasets = datasets.where(F.array_contains("formats", format))
+    placed = global_position(datasets.select("id", "slug", "domain", "formats"), [F.col("domain").asc_nulls_last(), F.col("slug"), F.col("id")])
+    total = placed.select(F.count("*")).scalar()
+    return placed.where((F.col("position") > offset) & (F.col("position") <= offset + limit)).select(
+        "id", "slug", "domain", "formats", F.col("position").cast("long"), total.alias("total"))
+
+
+CATALOGUE_BROWSE_SQL = "WITH f AS (" + LATEST_VERSION_FILES_SQL + """),
+g AS (SELECT dataset_id, list_sort(list(DISTINCT format)) AS formats FROM f GROUP BY ALL),
+m AS (SELECT d.id, d.slug, dm.slug AS domain, coalesce(g.formats, []) AS formats,
+        row_number() OVER (ORDER BY dm.slug NULLS LAST, d.slug, d.id) AS position, count(*) OVER () AS total
+      FROM datasets d LEFT JOIN domains dm USING (domain_id) LEFT JOIN g ON g.dataset_id = d.id)
+SELECT * FROM m WHERE position <= 50
+"""

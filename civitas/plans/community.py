@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.operators.ordering import group_running_sum
+from civitas.operators.ordering import global_position, group_rank, group_running_sum
 from civitas.sources.tables import read_table
 
 TARGET_KINDS = ["dataset", "tool", "connector", "playground"]
@@ -217,21 +217,20 @@ SELECT reporter_id, target_kind, target_id, reason_category, body, created_at, r
 
 
 def auto_hide(reports: DataFrame, threshold: int = AUTO_HIDE_THRESHOLD) -> DataFrame:
-    """Per target, the first report at whose creation time >= threshold reports are open.
+    """Per target, the first report that brings its open reports to ``threshold``.
 
-    A sweep over +1 (creation) and -1 (resolution) events per target; the running sum
-    over all events up to and including an instant is the open count at that instant.
+    A running sum over +1 (creation) and -1 (resolution) per target. At one instant
+    resolutions come first, then creations one by one in order of the reporter, so that of
+    three reports created together the third triggers. A report resolved at the instant of
+    its creation was never open.
     """
-    opens = reports.select(*TARGET, F.col("created_at").alias("t"), F.lit(1).alias("delta"),
-                           F.col("reporter_id"), F.lit(True).alias("is_creation"))
-    closes = (reports.where(F.col("resolved_at").isNotNull())
-              .select(*TARGET, F.col("resolved_at").alias("t"), F.lit(-1).alias("delta"),
-                      F.col("reporter_id"), F.lit(False).alias("is_creation")))
-    swept = group_running_sum(opens.unionByName(closes), TARGET, "t", "delta", "open")
-    first = (swept.where(F.col("is_creation") & (F.col("open") >= threshold))
-             .groupBy(*TARGET).agg(F.min(F.struct("t", "reporter_id")).alias("_f")))
-    return first.select(*TARGET, F.col("_f.t").alias("hidden_at"),
-                        F.col("_f.reporter_id").alias("trigger_reporter"))
+    open_once = reports.where(~F.col("resolved_at").eqNullSafe(F.col("created_at")))
+    event = lambda t, delta: open_once.select(*TARGET, F.struct(F.col(t).alias("t"), F.lit(delta > 0).alias("is_creation"), "reporter_id").alias("at"),
+                                              F.lit(delta).alias("delta"))
+    events = event("created_at", 1).unionByName(event("resolved_at", -1).where("at.t IS NOT NULL"))
+    swept = group_running_sum(events, TARGET, "at", "delta", "open")
+    first = swept.where(F.col("at.is_creation") & (F.col("open") >= threshold)).groupBy(*TARGET).agg(F.min("at").alias("_f"))
+    return first.select(*TARGET, F.col("_f.t").alias("hidden_at"), F.col("_f.reporter_id").alias("trigger_reporter"))
 
 
 def report_auto_hide(spark: SparkSession, root: str) -> DataFrame:
@@ -241,8 +240,9 @@ def report_auto_hide(spark: SparkSession, root: str) -> DataFrame:
 
 _AUTO_HIDE_SQL = """
 , ev AS (SELECT target_kind, target_id, created_at AS t, 1 AS delta, reporter_id, true AS is_creation FROM rep
-         UNION ALL SELECT target_kind, target_id, resolved_at, -1, reporter_id, false FROM rep WHERE resolved_at IS NOT NULL),
-sw AS (SELECT *, sum(delta) OVER (PARTITION BY target_kind, target_id ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open FROM ev),
+           WHERE resolved_at IS DISTINCT FROM created_at
+         UNION ALL SELECT target_kind, target_id, resolved_at, -1, reporter_id, false FROM rep WHERE resolved_at <> created_at),
+sw AS (SELECT *, sum(delta) OVER (PARTITION BY target_kind, target_id ORDER BY t, is_creation, reporter_id) AS open FROM ev),
 ah AS (SELECT target_kind, target_id, min(t) AS hidden_at, arg_min(reporter_id, (t, reporter_id)) AS trigger_reporter
        FROM sw WHERE is_creation AND open >= 3 GROUP BY ALL)
 """
@@ -302,29 +302,150 @@ LEFT JOIN lst USING (target_kind, target_id)
 def nest_threads(comments: DataFrame) -> DataFrame:
     """Root comments with their direct replies in (created_at, id) order.
 
-    Input columns: id, parent_id (null for a root), created_at, author, body. A reply
-    whose parent is missing or is itself a reply is an orphan and is dropped. Replies
-    are gathered per root with ``collect_list``, which is bounded by one thread.
+    Input columns: id, parent_id (null for a root), target_kind, target_id, created_at,
+    author, body. A reply whose parent is missing, is itself a reply or belongs to another
+    target is an orphan and is dropped. Replies are gathered per root, which is bounded by
+    one thread.
     """
-    roots = comments.where(F.col("parent_id").isNull())
-    root_ids = roots.select(F.col("id").alias("parent_id"))
-    replies = comments.where(F.col("parent_id").isNotNull()).join(root_ids, "parent_id")
-    grouped = (replies.groupBy("parent_id")
-               .agg(F.sort_array(F.collect_list(F.struct("created_at", "id", "author", "body")))
-                    .alias("_r"))
-               .select(F.col("parent_id").alias("id"),
-                       F.transform("_r", lambda r: F.struct(
-                           r["id"].alias("id"), r["author"].alias("author"),
-                           r["body"].alias("body"), r["created_at"].alias("created_at")))
-                       .alias("replies")))
-    out = roots.join(grouped, "id", "left")
-    rt = grouped.schema["replies"].dataType
-    return out.select("id", "created_at", "author", "body",
-                      F.coalesce("replies", F.array().cast(rt)).alias("replies"),
-                      F.coalesce(F.size("replies"), F.lit(0)).alias("reply_count"))
+    roots = comments.where(F.col("parent_id").isNull()).drop("parent_id")
+    parents = roots.select(*TARGET, F.col("id").alias("parent_id"))
+    replies = comments.join(parents, [*TARGET, "parent_id"])
+    grouped = (replies.groupBy(F.col("parent_id").alias("id"))
+               .agg(F.sort_array(F.collect_list(F.struct("created_at", "id", "author", "body"))).alias("_r"))
+               .select("id", F.transform("_r", lambda r: F.struct(*[r[c].alias(c) for c in ("id", "author", "body", "created_at")])).alias("replies")))
+    out = roots.join(grouped, "id", "left").withColumn("replies", F.coalesce("replies", F.array().cast(grouped.schema["replies"].dataType)))
+    return out.select("id", *TARGET, "created_at", "author", "body", "replies", F.size("replies").alias("reply_count"))
+
+
+def comment_thread_nest(spark: SparkSession, root: str) -> DataFrame:
+    """Every root comment of the community with its replies."""
+    return nest_threads(read_table(spark, root, "comments").select(
+        F.col("comment_id").alias("id"), "parent_id", *TARGET, "created_at", F.col("user_id").alias("author"), F.col("body_md").alias("body")))
+
+
+COMMENT_THREAD_NEST_SQL = """
+WITH r AS (SELECT p.comment_id AS id, list({'id': c.comment_id, 'author': c.user_id, 'body': c.body_md, 'created_at': c.created_at}
+                                           ORDER BY c.created_at, c.comment_id) AS replies
+           FROM comments c JOIN comments p ON p.parent_id IS NULL AND p.comment_id = c.parent_id AND p.target_kind = c.target_kind AND p.target_id = c.target_id
+           GROUP BY ALL)
+SELECT c.comment_id AS id, target_kind, target_id, created_at, user_id AS author, body_md AS body, coalesce(r.replies, []) AS replies,
+  coalesce(len(r.replies), 0)::INT AS reply_count
+FROM comments c LEFT JOIN r ON r.id = c.comment_id WHERE c.parent_id IS NULL
+"""
 
 
 def orphan_replies(comments: DataFrame) -> DataFrame:
     """Replies dropped from the nest because their parent is not a root comment."""
     root_ids = comments.where(F.col("parent_id").isNull()).select(F.col("id").alias("parent_id"))
     return comments.where(F.col("parent_id").isNotNull()).join(root_ids, "parent_id", "left_anti")
+
+
+def comment_page_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Comment pages as readers see them: roots with their replies, numbered per target.
+
+    Deleted and hidden comments keep their place with a notice instead of their text.
+    """
+    comments = read_table(spark, root, "comments")
+    target = ["target_kind", "target_id"]
+    roots = comments.where("depth = 0").withColumn("root_id", F.col("comment_id")).withColumn("root_at", F.col("created_at"))
+    above = roots.select(*target, F.col("comment_id").alias("parent_id"), "root_at")
+    replies = comments.where("depth = 1").join(above, [*target, "parent_id"]).withColumn("root_id", F.col("parent_id"))
+    shown = roots.unionByName(replies)
+    state = report_resolution_state(spark, root).where("target_kind = 'comment'").select(F.col("target_id").alias("comment_id"), "state")
+    shown = shown.join(state, "comment_id", "left")
+    shown = (shown.withColumn("is_deleted", F.col("deleted_at").isNotNull() | F.coalesce(F.col("state") == "deleted", F.lit(False)))
+             .withColumn("is_hidden", F.coalesce(F.col("state") == "hidden", F.lit(False))))
+    text = (F.when(F.col("is_deleted"), "[deleted]").when(F.col("is_hidden"), "[hidden by community reports]")
+            .otherwise(F.coalesce("body_md", F.lit(""))))
+    order = [F.col(c) for c in ("root_at", "root_id", "depth", "created_at", "comment_id")]
+    placed = group_rank(shown.select("comment_id", *target, "root_id", "root_at", "depth", "created_at", text.alias("text"), "is_deleted", "is_hidden"), target, order)
+    return placed.select("comment_id", *target, "root_id", (F.col("rank") + 1).cast("long").alias("position"), "text", "is_deleted", "is_hidden")
+
+
+COMMENT_PAGE_PUBLISH_SQL = "WITH st AS (" + REPORT_RESOLUTION_STATE_SQL + """),
+t AS (SELECT c.*, c.comment_id AS root_id, c.created_at AS root_at FROM comments c WHERE depth = 0
+      UNION ALL SELECT c.*, r.comment_id, r.created_at FROM comments c JOIN comments r
+        ON r.depth = 0 AND r.comment_id = c.parent_id AND r.target_kind = c.target_kind AND r.target_id = c.target_id WHERE c.depth = 1),
+s AS (SELECT t.*, t.deleted_at IS NOT NULL OR coalesce(st.state = 'deleted', false) AS is_deleted, coalesce(st.state = 'hidden', false) AS is_hidden
+      FROM t LEFT JOIN st ON st.target_kind = 'comment' AND st.target_id = t.comment_id)
+SELECT comment_id, target_kind, target_id, root_id,
+  row_number() OVER (PARTITION BY target_kind, target_id ORDER BY root_at, root_id, depth, created_at, comment_id) AS position,
+  CASE WHEN is_deleted THEN '[deleted]' WHEN is_hidden THEN '[hidden by community reports]' ELSE coalesce(body_md, '') END AS text, is_deleted, is_hidden
+FROM s
+"""
+
+
+# ---------------------------------------------------------------- moderation
+
+def moderation_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Targets with open reports, longest wait first, with the reasons and the reported text."""
+    reports = fold_reports(reports_events(spark, root))
+    waiting = reports.where("resolved_at IS NULL").groupBy(*TARGET, "reason_category").agg(
+        F.count("*").alias("n"), F.min("created_at").alias("since")).groupBy(*TARGET).agg(
+        F.sum("n").alias("open_reports"), F.min("since").alias("waiting_since"),
+        F.map_from_entries(F.collect_list(F.struct("reason_category", "n"))).alias("reasons"))
+    texts = read_table(spark, root, "comments").select(F.lit("comment").alias("target_kind"), F.col("comment_id").alias("target_id"), F.col("body_md").alias("text"))
+    listed = waiting.join(resolution_state(reports).select(*TARGET, "state"), TARGET).join(texts, TARGET, "left")
+    return global_position(listed, [F.col("waiting_since"), F.col("target_kind"), F.col("target_id")]).select(
+        *TARGET, F.col("position").cast("long"), "open_reports", "reasons", "waiting_since", "state", "text")
+
+
+MODERATION_WORKLIST_SQL = "WITH st AS (" + REPORT_RESOLUTION_STATE_SQL + "), rp AS (" + REPORT_UPSERT_SQL + """),
+g AS (SELECT target_kind, target_id, reason_category, count(*) AS n, min(created_at) AS since FROM rp WHERE resolved_at IS NULL GROUP BY ALL),
+w AS (SELECT target_kind, target_id, sum(n)::BIGINT AS open_reports, map(list(reason_category), list(n)) AS reasons, min(since) AS waiting_since FROM g GROUP BY ALL)
+SELECT w.target_kind, w.target_id, row_number() OVER (ORDER BY waiting_since, w.target_kind, w.target_id) AS position,
+  w.open_reports, reasons, waiting_since, st.state, c.body_md AS text
+FROM w JOIN st USING (target_kind, target_id) LEFT JOIN comments c ON w.target_kind = 'comment' AND c.comment_id = w.target_id
+"""
+
+
+# ---------------------------------------------------------------- shelves and collections
+
+def bookmark_shelf(spark: SparkSession, root: str) -> DataFrame:
+    """Every member's bookmarks, newest first, with the dataset's slug and its ratings."""
+    marks = bookmark_state(spark, root)
+    slugs = read_table(spark, root, "datasets").select(F.lit("dataset").alias("target_kind"), F.col("id").alias("target_id"), "slug")
+    ratings = rating_aggregate_refresh(spark, root).where("rating_count > 0").select(*TARGET, "avg_score", "rating_count")
+    own = rating_fold(spark, root).select("user_id", *TARGET, F.col("score").alias("own_score"))
+    shelf = marks.join(slugs, TARGET, "left").join(ratings, TARGET, "left").join(own, ["user_id", *TARGET], "left")
+    placed = group_rank(shelf, ["user_id"], [F.col("bookmarked_at").desc(), F.col("target_kind"), F.col("target_id")])
+    return placed.select("user_id", *TARGET, (F.col("rank") + 1).cast("long").alias("position"), "bookmarked_at", "slug", "avg_score", "rating_count", "own_score")
+
+
+BOOKMARK_SHELF_SQL = "WITH b AS (" + BOOKMARK_STATE_SQL + "), a AS (" + RATING_AGGREGATE_REFRESH_SQL + "), f AS (" + RATING_FOLD_SQL + """)
+SELECT b.user_id, b.target_kind, b.target_id,
+  row_number() OVER (PARTITION BY b.user_id ORDER BY b.bookmarked_at DESC, b.target_kind, b.target_id) AS position,
+  b.bookmarked_at, d.slug, a.avg_score, a.rating_count, f.score AS own_score
+FROM b LEFT JOIN datasets d ON b.target_kind = 'dataset' AND d.id = b.target_id
+LEFT JOIN a ON a.target_kind = b.target_kind AND a.target_id = b.target_id AND a.rating_count > 0
+LEFT JOIN f ON f.user_id = b.user_id AND f.target_kind = b.target_kind AND f.target_id = b.target_id
+"""
+
+
+def collection_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Members' own collections with each item once, newest first; items whose dataset is gone are marked.
+
+    Items are joined to the catalogue one by one, so a very long list is spread over tasks
+    until it is put together again.
+    """
+    collections = read_table(spark, root, "collections").where("user_id IS NOT NULL").select("collection_id", "user_id", "name", "items")
+    items = (collections.select("collection_id", F.inline("items")).groupBy("collection_id", *TARGET).agg(F.min("added_at").alias("added_at")))
+    known = read_table(spark, root, "datasets").select(F.lit("dataset").alias("target_kind"), F.col("id").alias("target_id"), "slug", F.lit(True).alias("found"))
+    entry = F.struct((-F.unix_micros("added_at")).alias("newest"), *TARGET, "added_at", "slug",
+                     ((F.col("target_kind") == "dataset") & F.col("found").isNull()).alias("missing"))
+    lists = items.join(known, TARGET, "left").groupBy("collection_id").agg(F.sort_array(F.collect_list(entry)).alias("sorted"))
+    shown = F.transform("sorted", lambda x: F.struct(*[x[c].alias(c) for c in (*TARGET, "added_at", "slug", "missing")]))
+    joined = collections.drop("items").join(lists, "collection_id", "left").withColumn("items", shown)
+    return joined.select("collection_id", "user_id", "name", F.coalesce("items", F.array().cast(joined.schema["items"].dataType)).alias("items"))
+
+
+COLLECTION_CONTENTS_SQL = """
+WITH i AS (SELECT DISTINCT collection_id, unnest(items) AS x FROM collections WHERE user_id IS NOT NULL),
+g AS (SELECT collection_id, x.target_kind AS target_kind, x.target_id AS target_id, min(x.added_at) AS added_at FROM i GROUP BY ALL),
+e AS (SELECT g.*, d.slug, g.target_kind = 'dataset' AND d.id IS NULL AS missing
+      FROM g LEFT JOIN datasets d ON g.target_kind = 'dataset' AND d.id = g.target_id),
+l AS (SELECT collection_id, list({'target_kind': target_kind, 'target_id': target_id, 'added_at': added_at, 'slug': slug, 'missing': missing}
+                                 ORDER BY added_at DESC, target_kind, target_id) AS items FROM e GROUP BY ALL)
+SELECT c.collection_id, c.user_id, c.name, coalesce(l.items, []) AS items
+FROM collections c LEFT JOIN l USING (collection_id) WHERE c.user_id IS NOT NULL
+"""

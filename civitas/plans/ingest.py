@@ -35,15 +35,19 @@ def _type(v: Column, path: str) -> Column:
     return F.schema_of_variant(_at(v, path))
 
 
-def _str(v: Column, path: str) -> Column:
-    """String at ``path`` when it is a JSON string; empty strings count as missing."""
+def _text(v: Column, path: str) -> Column:
+    """String at ``path`` when it is a JSON string, else null."""
     x = _at(v, path)
-    s = F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string"))
-    return F.when(s != "", s)
+    return F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string"))
+
+
+def _str(v: Column, path: str) -> Column:
+    """Like :func:`_text`, but empty strings count as missing."""
+    return F.nullif(_text(v, path), F.lit(""))
 
 
 def _has_str(v: Column, path: str) -> Column:
-    return F.coalesce(_str(v, path).isNotNull(), F.lit(False))
+    return F.coalesce(_type(v, path) == "STRING", F.lit(False))
 
 
 def key_uuid(*parts: Column) -> Column:
@@ -69,7 +73,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     bad_record = F.exists(records, lambda r: ~(_has_str(r, "$.id") & _has_str(r, "$.name")
                                                & _has_str(r, "$.title")))
     reason = (F.when(F.col("http_status") == 304, F.lit("not_modified"))
-              .when(F.col("http_status") != 200, F.lit("http_status"))
+              .when(~F.col("http_status").eqNullSafe(200), F.lit("http_status"))
               .when(v.isNull(), F.lit("invalid_json"))
               .when(~success, F.lit("not_successful"))
               .when(result_obj.isNull(), F.lit("missing_result"))
@@ -104,11 +108,11 @@ def extract_records(valid_pages: DataFrame) -> DataFrame:
     categories = F.filter(F.transform(groups, lambda g: F.coalesce(
         _str(g, "$.title"), _str(g, "$.display_name"), _str(g, "$.name"))),
         lambda c: c.isNotNull())
-    title = _i18n(_str(r, "$.title"), _str(r, "$.title_en"))
+    title = _i18n(_text(r, "$.title"), _str(r, "$.title_en"))
     description = _i18n(_str(r, "$.notes"), _str(r, "$.notes_en"))
     return rec.select(
         "page_id", F.col("position").cast("int"), "source", "fetched_at",
-        _str(r, "$.id").alias("source_id"), _str(r, "$.name").alias("slug"),
+        _text(r, "$.id").alias("source_id"), _text(r, "$.name").alias("slug"),
         title.alias("title_i18n"), description.alias("description_i18n"),
         F.coalesce(_str(r, "$.license_title"), _str(r, "$.license_id"),
                    F.lit("unspecified")).alias("license"),
@@ -150,9 +154,9 @@ WITH p AS (SELECT page_id, body FROM landed_pages
 r AS (SELECT page_id, coalesce(json_extract(body, '$.result.results[*]'), []) AS recs FROM p
       WHERE coalesce(json_type(body, '$.result.results'), 'NULL') IN ('ARRAY', 'NULL')),
 ok AS (SELECT * FROM r WHERE NOT list_bool_or(list_transform(recs, lambda x:
-         coalesce(json_type(x, '$.id') <> 'VARCHAR' OR json_extract_string(x, '$.id') = ''
-                  OR json_type(x, '$.name') <> 'VARCHAR' OR json_extract_string(x, '$.name') = ''
-                  OR json_type(x, '$.title') <> 'VARCHAR' OR json_extract_string(x, '$.title') = '', true)))
+         coalesce(json_type(x, '$.id') <> 'VARCHAR'
+                  OR json_type(x, '$.name') <> 'VARCHAR'
+                  OR json_type(x, '$.title') <> 'VARCHAR', true)))
          OR len(recs) = 0),
 e AS (SELECT page_id, unnest(recs) AS x, unnest(range(len(recs))) AS position FROM ok),
 f AS (SELECT page_id, position, x,
@@ -264,9 +268,9 @@ WITH c AS (SELECT *, CASE
     WHEN coalesce(json_type(body, '$.result'), '') <> 'OBJECT' THEN 'missing_result'
     WHEN coalesce(json_type(body, '$.result.results'), 'NULL') NOT IN ('ARRAY', 'NULL') THEN 'results_not_array'
     WHEN coalesce(list_bool_or(list_transform(coalesce(json_extract(body, '$.result.results[*]'), []), lambda x:
-         coalesce(json_type(x, '$.id') <> 'VARCHAR' OR json_extract_string(x, '$.id') = ''
-                  OR json_type(x, '$.name') <> 'VARCHAR' OR json_extract_string(x, '$.name') = ''
-                  OR json_type(x, '$.title') <> 'VARCHAR' OR json_extract_string(x, '$.title') = '', true))), false)
+         coalesce(json_type(x, '$.id') <> 'VARCHAR'
+                  OR json_type(x, '$.name') <> 'VARCHAR'
+                  OR json_type(x, '$.title') <> 'VARCHAR', true))), false)
       THEN 'record_missing_id_name_title' END AS reason
   FROM landed_pages WHERE http_status <> 304)
 SELECT page_id AS id, source, 'crawl' AS job_kind, 1 AS attempts, 'decode' AS error_kind, reason AS message,
@@ -314,6 +318,8 @@ def upsert(datasets: DataFrame, changes: DataFrame, as_of: str,
     ts = F.to_timestamp(F.lit(as_of))
 
     def pick(c: str) -> Column:
+        if c == "original_url":
+            return F.when(inserted | matched, F.concat(F.lit(base_url), F.col("new_slug"))).otherwise(F.col(c))
         if c in CHANGED:
             return F.when(F.col("_old").isNull() | matched, F.col(f"new_{c}")).otherwise(F.col(c))
         if c == "last_modified_at":
@@ -326,7 +332,6 @@ def upsert(datasets: DataFrame, changes: DataFrame, as_of: str,
             "tier_score": F.lit(0).cast("decimal(4,3)"),
             "cached": F.lit(False),
             "first_seen_at": ts,
-            "original_url": F.concat(F.lit(base_url), F.col("new_slug")),
         }
         if c in defaults:
             return F.when(inserted, defaults[c]).otherwise(F.col(c))
@@ -576,3 +581,47 @@ def dead_letter_open_list(spark: SparkSession, root: str, before: int | None = N
     return (d.orderBy(F.col("id").desc()).limit(limit)
             .select("id", "source", "job_kind", "attempts", "error_kind", "message", "payload",
                     "created_at"))
+
+
+# ---------------------------------------------------------------- retry of dead letters
+
+def open_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Failed pages of the crawl that nobody has resolved, as landed."""
+    return read_table(spark, root, "landed_files").where("resolved_at IS NULL AND job_kind = 'crawl_pass'")
+
+
+def retried_letters(letters: DataFrame, as_of: str) -> DataFrame:
+    """Judge each letter as a page again: its columns with ``passed``, ``records`` and the new
+    ``attempts`` and ``resolved_at``. A letter without a body, or one unchanged page, doesn't pass."""
+    judged = classify_pages(letters)
+    passed = F.col("reason").isNull()
+    return (judged.withColumn("passed", passed).withColumn("records", F.when(passed, F.size("_records")).otherwise(0).cast("long"))
+            .withColumn("attempts", F.col("attempts") + 1).withColumn("resolved_at", F.when(passed, F.to_timestamp(F.lit(as_of)))))
+
+
+def crawl_dead_letter_retry(spark: SparkSession, root: str, as_of: str = params.AS_OF) -> DataFrame:
+    """The verdict on each open dead letter of the crawl after another try."""
+    return retried_letters(open_letters(spark, root), as_of).select("file_id", "passed", "attempts", "records", "resolved_at")
+
+
+def run_dead_letter_retry(spark: SparkSession, root: str, out_dir: str, as_of: str = params.AS_OF,
+                          letters: DataFrame | None = None) -> DataFrame:
+    """Bring recovered pages into the catalogue and the version log, then write the letters back.
+
+    ``letters`` are the open ones of ``root``, or those that an earlier run wrote back. The
+    letters come last: a run that stops before leaves them open, and a repeated run gives the
+    same tables, as ids come from natural keys and known versions aren't added again.
+    """
+    letters = letters if letters is not None else open_letters(spark, root)
+    retried = retried_letters(letters.where("resolved_at IS NULL"), as_of)
+    rows = extract_records(retried.where("passed").withColumnsRenamed({"file_id": "page_id", "landed_at": "fetched_at"}))
+    rows.write.mode("overwrite").parquet(f"{out_dir}/recovered_records")
+    rows = spark.read.parquet(f"{out_dir}/recovered_records")
+    routed = route_records(spark, root, rows)
+    unrouted_letters(routed).write.mode("overwrite").parquet(f"{out_dir}/unrouted_records")
+    upsert(read_table(spark, root, "datasets"), latest_changes(routed), as_of).drop("action").write.mode("overwrite").parquet(f"{out_dir}/datasets.parquet")
+    log = read_table(spark, root, "dataset_versions")
+    fresh = new_versions(log, fingerprint(rows), spark.read.parquet(f"{out_dir}/datasets.parquet")).drop("page_id")
+    log.unionByName(fresh, allowMissingColumns=True).write.mode("overwrite").parquet(f"{out_dir}/dataset_versions.parquet")
+    retried.select(letters.columns).write.mode("overwrite").parquet(f"{out_dir}/letters")
+    return retried.select("file_id", "passed", "attempts", "records", "resolved_at")

@@ -1,64 +1,31 @@
-"""Code dictionaries: exact lookup of code columns, search, and unmatched-code reports.
+"""Published code dictionaries: names for code columns, and batches of searches.
 
-A dictionary is a DataFrame (dictionary, ord, code, name, aliases). Enriching a fact
-column is a left equi-join on the code, case-sensitive; dictionaries are broadcast
-only after their size is checked. Search matches a code prefix, or a name or alias
-substring, ASCII case-folded, in the dictionary's own order, up to a limit per
-dictionary (the limit is the search feature).
+A dictionary is a set of entries with a code, a name and aliases. A column is enriched by a
+left equi-join on the code. Searches meet the entries through an index of code prefixes and
+pairs of neighbouring characters, so that a batch is one equi-join as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from civitas.operators.ordering import group_rank
-from civitas.plans import params
+from civitas.functions.ids import trim_ws
+from civitas.plans.trades import address_standardise
 from civitas.sources.tables import read_table
 
-DICT_SCHEMA = "dictionary string, ord long, code string, name string, aliases array<string>"
+SEARCH_LIMIT = 20
 
 
-def _ascii_lower(c):
+def _ascii_lower(c: Column | str) -> Column:
     return F.translate(c, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def dictionaries(spark: SparkSession, root: str) -> DataFrame:
-    """The code dictionaries published by the hub's own feeds and dimensions.
-
-    agency (award notices), company (latest register snapshot), county and district
-    (the district dimension, former county names as aliases) and domain (catalogue
-    domains, locale names as aliases).
-    """
-    a = read_table(spark, root, "procurement_awards")
-    agency = (a.groupBy(F.col("agency_code").alias("code"))
-              .agg(F.min("agency_name").alias("name"))
-              .select(F.lit("agency").alias("dictionary"), "code", "name",
-                      F.array().cast("array<string>").alias("aliases")))
-    company = (read_table(spark, root, "companies")
-               .where(F.col("snapshot_month") == F.to_date(F.lit(params.SNAPSHOT_MONTH)))
-               .groupBy(F.col("tax_id").alias("code")).agg(F.min("name").alias("name"))
-               .select(F.lit("company").alias("dictionary"), "code", "name",
-                       F.array().cast("array<string>").alias("aliases")))
-    d = read_table(spark, root, "districts")
-    county = (d.groupBy(F.col("county_code").alias("code"))
-              .agg(F.min("county_name").alias("name"),
-                   F.array_compact(F.collect_set("county_alias")).alias("aliases"))
-              .select(F.lit("county").alias("dictionary"), "code", "name", "aliases"))
-    district = d.select(F.lit("district").alias("dictionary"), F.col("district_code").alias("code"),
-                        F.concat("county_name", "district_name").alias("name"),
-                        F.array("district_name").alias("aliases"))
-    dom = read_table(spark, root, "domains").select(
-        F.lit("domain").alias("dictionary"), F.col("domain_id").cast("string").alias("code"),
-        F.try_element_at("name_i18n", F.lit("zh-TW")).alias("name"),
-        F.array_compact(F.array(F.try_element_at("name_i18n", F.lit("en")), F.col("slug")))
-        .alias("aliases"))
-    allv = agency.unionByName(company).unionByName(county).unionByName(district).unionByName(dom)
-    # entry order by code within each dictionary, numbered without a per-dictionary window
-    numbered = group_rank(allv, ["dictionary"], [F.col("code").asc_nulls_last()], "ord")
-    return numbered.select("dictionary", (F.col("ord") + 1).cast("long").alias("ord"), "code",
-                           "name", "aliases")
+    """``dictionary, entry_id, code, name, aliases`` of all published entries."""
+    return read_table(spark, root, "tool_inputs").where("tool = 'code_entry' AND value IS NOT NULL").select(
+        F.col("argument").alias("dictionary"), F.col("input_id").alias("entry_id"), F.col("value").alias("code"), "name", "aliases")
 
 
 def enrich(df: DataFrame, column: str, dictionary: DataFrame, name: str,
@@ -75,37 +42,71 @@ def unmatched_codes(df: DataFrame, column: str, label: str) -> DataFrame:
             .groupBy(F.col(column).alias("code")).agg(F.count(F.lit(1)).alias("rows")))
 
 
-def search(dictionary: DataFrame, query: str, limit: int = 10) -> DataFrame:
-    """Entries whose code starts with, or whose name or an alias contains, ``query``."""
-    q = query.strip().lower()
-    if not q:
-        return dictionary.where(F.lit(False))
-    lq = F.lit(q)
-    hit = (F.startswith(_ascii_lower(F.col("code")), lq)
-           | F.contains(_ascii_lower(F.col("name")), lq)
-           | F.exists("aliases", lambda a: F.contains(_ascii_lower(a), lq)))
-    w = Window.partitionBy("dictionary").orderBy("ord")
-    return (dictionary.where(hit).withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") <= limit).drop("_rn"))
-
-
-CODE_DICTIONARY_ENRICH_SQL = """
-SELECT a.award_id, a.agency_code, g.name AS agency_name, a.vendor_tax_id, c.name AS vendor_name,
-  c.name IS NOT NULL AS vendor_registered
-FROM procurement_awards a
-LEFT JOIN (SELECT agency_code, min(agency_name) AS name FROM procurement_awards GROUP BY 1) g
-  ON g.agency_code = a.agency_code
-LEFT JOIN (SELECT tax_id, min(name) AS name FROM companies WHERE snapshot_month = DATE '2025-06-01' GROUP BY 1) c
-  ON c.tax_id = a.vendor_tax_id
-"""
+def code_dictionary_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """County and district of each property trade with their names in the published dictionaries."""
+    trades = address_standardise(spark, root).select("trade_id", "county_code", "district_code")
+    entries = dictionaries(spark, root)
+    return enrich(enrich(trades, "county_code", entries, "county", "county_name"), "district_code", entries, "district", "district_name")
 
 
-def code_dictionary_enrich(spark: SparkSession, root: str) -> DataFrame:
-    """Award agency and vendor codes enriched with their dictionary names."""
-    d = dictionaries(spark, root)
-    a = read_table(spark, root, "procurement_awards").select("award_id", "agency_code",
-                                                             "vendor_tax_id")
-    a = enrich(a, "agency_code", d, "agency", "agency_name")
-    a = enrich(a, "vendor_tax_id", d, "company", "vendor_name")
-    return a.select("award_id", "agency_code", "agency_name", "vendor_tax_id", "vendor_name",
-                    F.col("vendor_name").isNotNull().alias("vendor_registered"))
+# ---------------------------------------------------------------- search
+
+def _pieces(text: Column, length: int) -> Column:
+    """Each character of ``text`` with those after it, up to ``length`` in all."""
+    places = F.sequence(F.lit(1), F.greatest(F.char_length(text), F.lit(1)))
+    return F.transform(places, lambda i: F.concat(F.lit("name:"), F.substring(text, i, F.lit(length))))
+
+
+def _search_index(entries: DataFrame) -> DataFrame:
+    """``entries`` once per key: every prefix of the code, every single character and pair in names and aliases."""
+    folded = entries.withColumn("_code", _ascii_lower("code")).withColumn(
+        "_names", F.transform(F.array_compact(F.concat(F.array("name"), F.coalesce("aliases", F.array().cast("array<string>")))), _ascii_lower))
+    prefixes = F.transform(F.sequence(F.lit(1), F.greatest(F.char_length("_code"), F.lit(1))),
+                           lambda i: F.concat(F.lit("code:"), F.substring("_code", F.lit(1), i)))
+    names = F.flatten(F.transform("_names", lambda x: F.concat(_pieces(x, 1), _pieces(x, 2))))
+    return folded.withColumn("key", F.explode(F.array_distinct(F.concat(prefixes, names))))
+
+
+def search_codes(searches: DataFrame, entries: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:
+    """``input_id, hit, code, name``: what each of ``searches`` (``input_id, dictionary, value``) finds.
+
+    An entry is found by the start of its code or by any part of its name or aliases, whatever
+    the case of A to Z. Entries come in their published order, up to ``limit``. An empty search
+    finds nothing.
+    """
+    asked = searches.withColumn("_asked", _ascii_lower(trim_ws(F.col("value")))).where("_asked != ''")
+    keys = F.array(F.concat(F.lit("code:"), "_asked"), F.concat(F.lit("name:"), F.substring("_asked", 1, 2)))
+    met = asked.select("input_id", "dictionary", "_asked", F.explode(keys).alias("key")).join(_search_index(entries), ["dictionary", "key"])
+    hits = met.where(F.startswith("_code", "_asked") | F.exists("_names", lambda x: F.contains(x, F.col("_asked"))))
+    # a window over what one search finds: at most one dictionary
+    place = F.row_number().over(Window.partitionBy("input_id").orderBy("entry_id"))
+    return (hits.dropDuplicates(["input_id", "entry_id"]).withColumn("hit", place).where(F.col("hit") <= limit)
+            .select("input_id", "hit", "code", "name"))
+
+
+def _searches(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "tool_inputs").where("tool = 'search_codes' AND value IS NOT NULL").select(
+        "input_id", F.col("argument").alias("dictionary"), "value")
+
+
+def code_dictionary_search(spark: SparkSession, root: str, limit: int = SEARCH_LIMIT) -> DataFrame:
+    """Answer all searches sent to the published code dictionaries."""
+    return search_codes(_searches(spark, root), dictionaries(spark, root), limit)
+
+
+def searches_without_hits(spark: SparkSession, root: str) -> DataFrame:
+    """The searches that find nothing, or name no dictionary."""
+    return _searches(spark, root).join(code_dictionary_search(spark, root, 1), "input_id", "left_anti")
+
+
+CODE_DICTIONARY_SEARCH_SQL = r"""
+WITH e AS (SELECT argument, input_id, value AS code, name,
+        translate(value, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lc,
+        list_transform(list_append(coalesce(aliases, []), name), lambda x: translate(x, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) AS ln
+      FROM tool_inputs WHERE tool = 'code_entry' AND value IS NOT NULL),
+q AS (SELECT input_id, argument, translate(regexp_replace(value, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS v
+      FROM tool_inputs WHERE tool = 'search_codes' AND value IS NOT NULL),
+h AS (SELECT q.input_id, e.code, e.name, row_number() OVER (PARTITION BY q.input_id ORDER BY e.input_id)::INT AS hit
+      FROM q JOIN e ON q.argument = e.argument AND q.v <> '' AND (starts_with(e.lc, q.v) OR len(list_filter(e.ln, lambda x: contains(x, q.v))) > 0))
+SELECT input_id, hit, code, name FROM h WHERE hit <= 20
+"""

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.functions import formats, ids, text
+from civitas.functions.formats import decode_base64_text, decode_hex_text
+from civitas.functions.json_path import select, steps
+from civitas.functions.json_text import Number, cell_text, decoded
+from civitas.functions.tokens import decode_tokens
+from civitas.operators.ordering import frozen
 from civitas.sources.tables import read_table
 
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
@@ -101,3 +109,81 @@ def format_check(spark: SparkSession, root: str) -> DataFrame:
     valid = F.coalesce(*[F.when(F.col("kind") == kind, check(F.col("value"))) for kind, check in checks.items()],
                        F.col("airport").isNotNull())
     return rows.join(airports, code == F.col("airport"), "left").select("input_id", "kind", valid.alias("valid"))
+
+
+# ---------------------------------------------------------------- encoded values
+
+def encoded_value_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Text of each base64 and hexadecimal value sent for decoding; null, and not ok, if it isn't valid."""
+    sent = read_table(spark, root, "tool_inputs").where("tool IN ('decode_base64', 'decode_hex') AND value IS NOT NULL")
+    value = F.col("value")
+    decoded = F.when(F.col("tool") == "decode_hex", decode_hex_text(value)).otherwise(decode_base64_text(value, F.col("argument") == "url_safe"))
+    return sent.select("input_id", decoded.alias("decoded")).withColumn("ok", F.col("decoded").isNotNull())
+
+
+def run_encoded_value_decode(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the decoded texts and, apart from them, the values that don't decode."""
+    result = encoded_value_decode(spark, root)
+    result.where("ok").write.mode("overwrite").parquet(f"{out_dir}/decoded_values")
+    values = read_table(spark, root, "tool_inputs").select("input_id", "tool", "argument", "value")
+    values.join(result.where("NOT ok").select("input_id"), "input_id", "left_semi").write.mode("overwrite").parquet(f"{out_dir}/decoding_rejects")
+    return spark.read.parquet(f"{out_dir}/decoded_values")
+
+
+# ---------------------------------------------------------------- JSON paths
+
+def _matches_of_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean", type(None): "null"}
+    for batch in batches:
+        rows = []
+        for input_id, path, text in zip(*(c.to_pylist() for c in batch.columns)):
+            try:
+                steps(path)
+            except ValueError:
+                rows.append((input_id, None, None, None, "path"))
+                continue
+            try:
+                found = select(decoded(text), path)
+                rows += [(input_id, k, names[type(v)], cell_text(v) if v is not None else "null", None) for k, v in enumerate(found)]
+            except (ValueError, RecursionError):
+                rows.append((input_id, None, None, None, "document"))
+        if rows:
+            columns = zip(zip(*rows), (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names=["input_id", "match_no", "type", "value", "reason"])
+
+
+def path_matches(documents: DataFrame) -> DataFrame:
+    """``input_id, match_no, type, value, reason`` for ``documents`` (``input_id, path, document``).
+
+    One row per value that a document's own path selects, from 0 in the order of the document.
+    A document that isn't JSON, or a path of another form, gives one row with a ``reason``.
+    """
+    return documents.select("input_id", "path", "document").mapInArrow(
+        _matches_of_paths, "input_id long, match_no long, type string, value string, reason string")
+
+
+def _sent_documents(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "tool_inputs").where("tool = 'json_path' AND value IS NOT NULL AND argument IS NOT NULL").select(
+        "input_id", F.col("argument").alias("path"), F.col("value").alias("document"))
+
+
+def json_path_extract(spark: SparkSession, root: str) -> DataFrame:
+    """What the paths sent with JSON documents select in them."""
+    return path_matches(_sent_documents(spark, root)).where("reason IS NULL").drop("reason")
+
+
+def run_json_path_extract(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the selected values and, apart from them, documents and paths that aren't valid."""
+    sent = _sent_documents(spark, root)
+    found = frozen(path_matches(sent))
+    found.where("reason IS NULL").drop("reason").write.mode("overwrite").parquet(f"{out_dir}/path_matches")
+    sent.join(found.where("reason IS NOT NULL").select("input_id", "reason"), "input_id").write.mode("overwrite").parquet(f"{out_dir}/path_rejects")
+    return spark.read.parquet(f"{out_dir}/path_matches")
+
+
+# ---------------------------------------------------------------- tokens
+
+def token_claims_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Header and claims of the signed tokens sent for decoding; signatures are not checked."""
+    sent = read_table(spark, root, "tool_inputs").where("tool = 'decode_jwt_unverified'").select("input_id", "value")
+    return decode_tokens(sent, "value").drop("value")

@@ -258,3 +258,28 @@ def run_principal_pseudonymise(spark: SparkSession, root: str, out_path: str) ->
 PRINCIPAL_PSEUDONYMISE_SQL = """
 SELECT id, dataset_id, tool, principal_kind, sha256(principal_id) AS principal_hash, requested_at FROM usage_records
 """
+
+
+# ---------------------------------------------------------------- expired counters
+
+def latest_counters(spark: SparkSession, root: str) -> DataFrame:
+    """The store of rate-limit counters: the latest window of each caller."""
+    counters = rate_limit_minute_counter(spark, root)
+    return counters.groupBy("caller_key").agg(F.max(F.struct("window_start", "calls")).alias("_c")).select("caller_key", "_c.*")
+
+
+def rate_counter_sweep(spark: SparkSession, root: str, cutoff: str = params.AS_OF) -> DataFrame:
+    """The counters that are left once those with a window before ``cutoff`` are removed."""
+    return latest_counters(spark, root).where(F.col("window_start") >= F.to_timestamp(F.lit(cutoff)))
+
+
+def run_rate_counter_sweep(spark: SparkSession, root: str, out_dir: str, cutoff: str = params.AS_OF) -> int:
+    """Write the remaining store; return the number of removed counters."""
+    rate_counter_sweep(spark, root, cutoff).write.mode("overwrite").parquet(f"{out_dir}/rate_counters")
+    return latest_counters(spark, root).count() - spark.read.parquet(f"{out_dir}/rate_counters").count()
+
+
+RATE_COUNTER_SWEEP_SQL = "WITH m AS (" + RATE_LIMIT_MINUTE_COUNTER_SQL + """)
+SELECT caller_key, max(window_start) AS window_start, arg_max(calls, window_start) AS calls FROM m
+GROUP BY caller_key HAVING max(window_start) >= TIMESTAMPTZ '2025-12-31 00:00:00+00'
+"""

@@ -25,6 +25,7 @@ def _schema(*fields: tuple) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
+ITEM = T.StructType([T.StructField("target_kind", S, True), T.StructField("target_id", S, True), T.StructField("added_at", TS, True)])
 POINT = T.StructType([T.StructField("lat", D, True), T.StructField("lon", D, True)])
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -69,6 +70,15 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("trade_date_roc", S), ("total_price_ntd", L), ("area_ping", D),
                                ("price_per_ping", D), ("building_type", S), ("floor_text", S),
                                ("lat", D), ("lon", D)),
+    "landed_files": _schema(("file_id", S), ("source", S), ("job_kind", S), ("attempts", I),
+                            ("landed_at", TS), ("http_status", I), ("body", S), ("error_kind", S),
+                            ("error_message", S), ("resolved_at", TS), ("resolution_note", S)),
+    "comments": _schema(("comment_id", S), ("target_kind", S), ("target_id", S), ("parent_id", S),
+                        ("user_id", S), ("body_md", S), ("depth", I), ("created_at", TS), ("deleted_at", TS)),
+    "collections": _schema(("collection_id", S), ("user_id", S), ("name", S), ("description", S),
+                           ("anchor_slugs", T.ArrayType(S)), ("created_at", TS), ("items", T.ArrayType(ITEM))),
+    "tool_inputs": _schema(("input_id", L), ("tool", S), ("argument", S), ("value", S), ("name", S),
+                           ("aliases", T.ArrayType(S))),
 }
 
 

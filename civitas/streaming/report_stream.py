@@ -51,13 +51,13 @@ def _alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     out = []
     if not alerted:
         for t, reporter in sorted(created_now):
-            open_now = sum(1 for c, res, _ in reports.values()
-                           if c <= t and (res is None or res > t))
+            open_now = sum(1 for other, (c, res, _) in reports.items()
+                           if (c, other) <= (t, reporter) and (res is None or res > t))
             if open_now >= AUTO_HIDE_THRESHOLD:
                 out.append((key[0], key[1], pd.Timestamp(t * 1000, unit="ns", tz="UTC"), reporter))
                 alerted = True
                 break
-    state.update((json.dumps(reports), alerted))
+    state.update((json.dumps({} if alerted else reports), alerted))  # after its alert a target needs no more than the flag
     yield pd.DataFrame(out, columns=["target_kind", "target_id", "hidden_at", "trigger_reporter"])
 
 

@@ -71,3 +71,13 @@ def assert_same(df, con, sql, check_columns=True):
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
         assert a == b, (a, b)
+
+
+def write_tables(spark, folder, **tables):
+    """Write small tables with their fixed schemas; columns that a row leaves out are null."""
+    from civitas.sources.tables import SCHEMAS
+    for name, rows in tables.items():
+        schema = SCHEMAS[name]
+        full = [tuple(row.get(field.name) for field in schema) for row in rows]
+        spark.createDataFrame(full, schema).write.mode("overwrite").parquet(os.path.join(str(folder), f"{name}.parquet"))
+    return str(folder)

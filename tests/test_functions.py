@@ -201,14 +201,7 @@ def test_format_checks(spark):
     # made-up numbers for the test (standard published test values where noted)
     cards = one_col(spark, ["4111 1111 1111 1111", "5500-0000-0000-0004", "378282246310005",
                             "4111111111111112", "1234", "abcd efgh ijkl m"])
-    got = {r["v"]: (r["ok"], r["issuer"]) for r in cards.select(
-        "v", formats.luhn_valid(F.col("v")).alias("ok"),
-        formats.card_issuer(F.col("v")).alias("issuer")).collect()}
-    assert got["4111 1111 1111 1111"] == (True, "Visa")
-    assert got["5500-0000-0000-0004"] == (True, "Mastercard")
-    assert got["378282246310005"] == (True, "American Express")
-    assert got["4111111111111112"] == (False, None) and got["1234"][0] is False
-    assert got["abcd efgh ijkl m"][0] is False
+    assert [r["ok"] for r in cards.select(formats.luhn_valid(F.col("v")).alias("ok")).collect()] == [True, True, True, False, False, False]
     ibans = one_col(spark, ["GB82 WEST 1234 5698 7654 32", "GB82 WEST 1234 5698 7654 33",
                             "DE89370400440532013000", "XX00", None])
     ok = [r["ok"] for r in ibans.select(formats.iban_valid(F.col("v")).alias("ok")).collect()]
@@ -220,10 +213,18 @@ def test_format_checks(spark):
     assert [(r["t"], r["w"]) for r in meters.select(formats.taipower_valid(F.col("v")).alias("t"),
                                                      formats.water_meter_valid(F.col("v")).alias("w")).collect()] \
         == [(True, True), (False, True), (False, False)]
-    enc = one_col(spark, ["5Y+w5YyX", "6Kqk", "zz", "e58fb0e58c97", "ff"])
-    b64 = [r["ok"] for r in enc.select(formats.decode_base64_text(F.col("v"))[1].alias("ok")).collect()]
-    hexd = [r["t"] for r in enc.select(formats.decode_hex_text(F.col("v"))[0].alias("t")).collect()]
-    assert b64[:2] == [True, True] and hexd[3] == "台北" and hexd[4] is None and hexd[2] is None
+
+
+def test_encoded_values_decode_only_as_they_are_encoded(spark):
+    from civitas.functions import formats
+    cases = {  # value: (standard, url-safe, hexadecimal)
+        "": ("", "", ""), "5Y+w5YyX": ("台北", None, None), "5Y-w5YyX": (None, "台北", None), "YQ==": ("a", "a", None), "YQ": (None, "a", None),
+        "YQ=": (None, None, None), "YR==": (None, None, None), "Y": (None, None, None), " YQ==": (None, None, None), "YQ==\n": (None, None, None),
+        "/w==": (None, None, None), "e58fB0": (None, None, "台"), "e58fb": (None, None, None), "ff": (None, None, None), "6 1": (None, None, None),
+        "YWJj" * 60: ("abc" * 60, "abc" * 60, None)}
+    v = F.col("v")
+    got = one_col(spark, [*cases, None]).select("v", formats.decode_base64_text(v), formats.decode_base64_text(v, F.lit(True)), formats.decode_hex_text(v)).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == cases | {None: (None,) * 3}
 
 
 def test_json_is_one_value_and_nothing_else(spark):

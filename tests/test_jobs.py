@@ -158,6 +158,16 @@ def test_report_fold_auto_hide_and_state(spark):
     assert state["state"] == "deleted" and state["open_reports"] == 2
 
 
+def test_of_reports_made_together_the_third_hides(spark):
+    together = [ev(i, "filed", r, 5) for i, r in enumerate(("r4", "r2", "r9", "r3"), 10)]
+    hide = lambda events: [r["trigger_reporter"] for r in community.auto_hide(community.fold_reports(spark.createDataFrame(events, SCHEMAS["report_events"]))).collect()]
+    assert hide(together) == ["r4"]
+    assert hide([ev(1, "filed", "r8", 0), *together]) == ["r3"]
+    # a report resolved at that instant is open no longer
+    assert hide([ev(1, "filed", "r8", 0), ev(2, "resolved", "r8", 5, action="keep"), *together]) == ["r4"]
+    assert hide([*together[:3], ev(20, "resolved", "r2", 5, action="keep")]) == []
+
+
 def act(i, user, action, minute, score=None, kind="dataset", age_days=30):
     at = T0 + dt.timedelta(minutes=minute)
     return (i, user, action, kind, "t1", score, at, at - dt.timedelta(days=age_days))

@@ -125,18 +125,18 @@ def test_seasonal_parts_sum_to_zero(spark):
 # ---------------------------------------------------------------- joins and pages
 
 @pytest.fixture
-def users_orders(spark):
-    users = spark.createDataFrame([(i, f"user {i}") for i in (11, 12, 13, 15)], "uid bigint, name string")
-    orders = spark.createDataFrame([(11, 3.5), (13, 8.0), (13, 1.25), (15, 6.0), (70, 9.5)], "uid bigint, amount double")
-    return users, orders
+def stations_readings(spark):
+    """Keys that repeat on both sides, keys of one side only, and null keys."""
+    stations = spark.createDataFrame([("N", "mast"), ("N", "buoy"), ("S", "mast"), ("E", "tower"), (None, "unplaced")], "site string, kind string")
+    readings = spark.createDataFrame([("N", 1), ("N", 2), ("N", 3), ("E", 4), ("W", 5), ("W", 6), (None, 7), (None, 8)], "site string, level int")
+    return stations, readings
 
 
-@pytest.mark.parametrize("how,n", [("inner", 4), ("left", 5), ("right", 5), ("full", 6)])
-def test_join_counts_and_size(spark, users_orders, how, n):
-    users, orders = users_orders
-    out = joins.join_tables(users, orders, ["uid"], how)
+@pytest.mark.parametrize("how,n", [("inner", 7), ("left", 9), ("right", 11), ("full", 13)])
+def test_join_counts_and_size(spark, stations_readings, how, n):
+    out = joins.join_tables(*stations_readings, ["site"], how)
     assert out.count() == n
-    assert joins.join_size(users, orders, ["uid"], how).first()["rows"] == n
+    assert joins.join_size(*stations_readings, ["site"], how).first()["rows"] == n
 
 
 def test_join_null_keys_never_match_and_suffix(spark):
@@ -147,12 +147,13 @@ def test_join_null_keys_never_match_and_suffix(spark):
     assert joins.join_size(left, right, ["k"], "full").first()["rows"] == 3
 
 
-def test_guarded_join_refuses_or_clips(spark, users_orders):
-    users, orders = users_orders
+def test_guarded_join_refuses_or_clips(spark, stations_readings):
     with pytest.raises(joins.JoinTooLarge):
-        joins.guarded_join(users, orders, ["uid"], "inner", cap=2)
-    out, exceeded = joins.guarded_join(users, orders, ["uid"], "inner", cap=2, force=True)
-    assert exceeded and out.count() == 2
+        joins.guarded_join(*stations_readings, ["site"], "inner", cap=6)
+    out, exceeded = joins.guarded_join(*stations_readings, ["site"], "inner", cap=6, force=True)
+    assert exceeded and out.count() == 6
+    out, exceeded = joins.guarded_join(*stations_readings, ["site"], "inner", cap=7)
+    assert not exceeded and out.count() == 7
 
 
 def test_global_position_and_pages(spark):

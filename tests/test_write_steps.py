@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from civitas.plans import catalog, ingest, params, procurement, registry, tiering, trades, usage
+from civitas.plans import catalog, contents, ingest, params, procurement, registry, text_jobs, tiering, trades, usage
 from tests.helpers import rows_of_spark
 
 CASES = {
@@ -14,8 +14,12 @@ CASES = {
                  [f"companies_{params.SNAPSHOT_MONTH}", f"companies_rejects_{params.SNAPSHOT_MONTH}"]),
     "trades": (trades.run_property_trades_load, ["property_trades_clean", "property_trades_rejects"]),
     "awards": (procurement.run_procurement_awards_load, ["procurement_awards_clean", "procurement_awards_rejects"]),
-    "materialise": (lambda s, r, o: catalog.run_materialize(s, r, o, params.AS_OF), ["materialised", "usage"]),
+    "materialise": (lambda s, r, o: contents.run_materialize(s, r, o, params.AS_OF), ["materialised", "usage"]),
     "usage": (usage.run_usage_validate_append, ["usage", "usage_rejects"]),
+    "contents": (contents.run_content_load, ["records", "record_rejects"]),
+    "paths": (text_jobs.run_json_path_extract, ["path_matches", "path_rejects"]),
+    "decoded": (text_jobs.run_encoded_value_decode, ["decoded_values", "decoding_rejects"]),
+    "counters": (usage.run_rate_counter_sweep, ["rate_counters"]),
     "pseudonyms": (lambda s, r, o: usage.run_principal_pseudonymise(s, r, f"{o}/usage"), ["usage"]),
 }
 
