@@ -2,8 +2,8 @@
 
 A text is cut into paragraphs at line ends, eight paragraphs make a section, and the
 sections make the document. Each digest covers the digests below it, so equal roots mean
-equal texts, and where two roots differ only the differing branches need a look. Inside a
-paragraph, checksums of short pieces tell how much of it two texts share.
+equal texts, and where two roots differ only the differing branches need a look. Checksums of the
+words, long ones in pieces, tell how much two texts share, wherever it stands.
 
 The fingerprint is one string: the root, then for each section ``|`` and its digest, for
 each of its paragraphs ``;`` and its digest, and for each piece ``,`` and its checksum.
@@ -11,25 +11,19 @@ each of its paragraphs ``;`` and its digest, and for each piece ``,`` and its ch
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
-
-from civitas.sources.tables import read_table
 
 SECTION_PARAGRAPHS = 8
-PIECE_CHARS = 32
-#: Ranges of doc_id that a task of the sort gets on average.
-RANGES_PER_TASK = 4
+PIECE_CHARS = 8
 _ROOT = 64
 _SHORT = 16
+_CHECK = 5
 
 
 def _paragraph(text: Column) -> Column:
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0)),
-                         lambda piece: F.concat(F.lit(","), F.lpad(F.lower(F.hex(F.crc32(piece.cast("binary")))), 8, "0")))
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(f"\\S{{1,{PIECE_CHARS}}}"), F.lit(0)),
+                         lambda piece: F.concat(F.lit(","), F.right(F.lpad(F.lower(F.hex(F.crc32(piece.cast("binary")))), 8, "0"), F.lit(_CHECK))))
     return F.struct(F.sha2(text, 256).alias("digest"), F.array_join(pieces, "").alias("pieces"))
 
 
@@ -53,7 +47,7 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 def likeness(a: str, b: str) -> Column:
     """Share of pieces that two fingerprints have in common: 1 for equal texts, 0 for none."""
-    pieces = [F.array_distinct(F.regexp_extract_all(x, F.lit(",([0-9a-f]{8})"), F.lit(1))) for x in (a, b)]
+    pieces = [F.array_distinct(F.regexp_extract_all(x, F.lit(f",([0-9a-f]{{{_CHECK}}})"), F.lit(1))) for x in (a, b)]
     total = F.size(pieces[0]) + F.size(pieces[1])
     return (F.when(F.substring(a, 1, _ROOT) == F.substring(b, 1, _ROOT), 1.0).when(total == 0, 0.0)
             .otherwise(2.0 * F.size(F.array_intersect(*pieces)) / total))
@@ -78,63 +72,3 @@ def changed_paragraphs(a: str, b: str) -> Column:
         F.get(sections[0], k).alias("a"), F.get(sections[1], k).alias("b")))
     return F.when(F.substring(a, 1, _ROOT) == F.substring(b, 1, _ROOT), F.array().cast("array<int>")).otherwise(
         F.flatten(F.transform(pairs, opened)))
-
-
-def _range_of(doc_id: Column, bounds: list[int]) -> Column:
-    """How many of the falling ``bounds`` lie above ``doc_id``; a null comes last.
-
-    Every so many bounds a mark tells which few of them need a look.
-    """
-    if not bounds:
-        return F.when(doc_id.isNull(), 1).otherwise(0)
-    step = math.isqrt(len(bounds))
-    above = lambda values: F.size(F.filter(values, lambda b: b > doc_id))
-    passed = above(F.lit(bounds[::step]))
-    near = F.slice(F.lit(bounds), (passed - 1) * step + 1, step)
-    return F.when(doc_id.isNull(), len(bounds) + 1).when(passed == 0, 0).otherwise((passed - 1) * step + above(near))
-
-
-def with_next_text(documents: DataFrame) -> DataFrame:
-    """``doc_id, text, next_text``: each document with the one that follows by falling doc_id.
-
-    Ranges of doc_id are sorted side by side, so every text is shuffled once. The last
-    document of a range is followed by the first of the next range; these few are looked up.
-    """
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    n = RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = rows.select(F.percentile_approx("doc_id", [k / n for k in range(1, n)], max(10_000, 10 * n))).first()[0]
-    rows = rows.withColumn("range", _range_of(F.col("doc_id"), sorted({*(bounds or ())}, reverse=True)))
-    rows = rows.withColumn("place", F.struct(F.col("doc_id").isNull().alias("last"), F.bitwise_not("doc_id").alias("down"),
-                                             F.xxhash64("text").alias("text_hash")))
-    ranges = Window.orderBy("range")  # one row for each range
-    follows = rows.groupBy("range").agg(F.min("place").alias("first")).select(
-        F.col("range").alias("before"), F.coalesce(F.lead("first").over(ranges), F.first("first").over(ranges)).alias("place"))
-    heads = rows.join(F.broadcast(follows), "place").groupBy("before").agg(F.first("text").alias("head"))
-    rows = rows.withColumn("next_text", F.lead("text").over(Window.partitionBy("range").orderBy("place")))
-    return rows.join(heads, (F.col("range") == F.col("before")) & F.col("next_text").isNull(), "left").select(
-        "doc_id", "text", F.coalesce("next_text", "head").alias("next_text"))
-
-
-def compared_with_next(documents: DataFrame) -> DataFrame:
-    """Fingerprint every document and an edited copy that ends in the next document's start.
-
-    Documents follow each other by falling doc_id, and the first follows the last. The
-    edited copy replaces the last half of the characters by as many from the start of the
-    next document, or by all it has. Returns ``doc_id, n_chars, edited_sha256,
-    fingerprint, edited_fingerprint, near_edited, near_next``. A null text counts as empty.
-    Rows with equal doc_id follow each other by a hash of the text, so a repeated row is
-    followed by its copy; a null doc_id comes last. Only ``doc_id`` and ``text`` are used.
-    """
-    rows = with_next_text(documents).withColumn("n_chars", F.length("text").cast("long"))
-    rows = rows.withColumn("edited", F.concat(F.expr("substring(text, 1, cast(n_chars - n_chars div 2 as int))"),
-                                              F.expr("substring(next_text, 1, cast(n_chars div 2 as int))")))
-    for text, name in (("text", "fingerprint"), ("edited", "edited_fingerprint"), ("next_text", "next_fingerprint")):
-        rows = with_fingerprint(rows, text, name)
-    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-                       likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                       likeness("fingerprint", "next_fingerprint").alias("near_next"))
-
-
-def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprints of the table of documents, compared with an edited copy and the next document."""
-    return compared_with_next(read_table(spark, sf_dir, "documents"))

@@ -1,25 +1,8 @@
-"""Fingerprints: edited copies against plain Python, equality and located edits."""
+"""Fingerprints: equality, located edits, and how much two texts share."""
 
-import hashlib
+import pytest
 
-from civitas.llm.fingerprints import changed_paragraphs, compared_with_next, likeness, with_fingerprint
-
-
-def test_edited_copies_and_likeness(spark):
-    texts = ["first text with some words in it " * 9, None, "", "é" * 301, "a\nb\n\nc", "a\nb\n\nc", "long line " * 60_000, "x"]
-    rows = [(i * 5, t, "x") for i, t in enumerate(texts)] + [(35, "x", "y")]
-    got = compared_with_next(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")).collect()
-    assert len(got) == len(rows)
-    by_id = {r.doc_id: r for r in got}
-    for i, text in enumerate(texts):
-        text, after = text or "", texts[i - 1] or ""
-        edited = text[:len(text) - len(text) // 2] + after[:len(text) // 2]
-        row = by_id[i * 5]
-        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert (row.fingerprint == row.edited_fingerprint) == (text == edited)
-        assert 0 <= row.near_next <= 1 and 0 <= row.near_edited <= 1
-    assert by_id[20].fingerprint == by_id[25].fingerprint and by_id[25].near_next == 1
-    assert by_id[15].near_edited > by_id[15].near_next
+from civitas.llm.fingerprints import changed_paragraphs, likeness, with_fingerprint
 
 
 def test_changed_paragraphs_are_found(spark):
@@ -30,7 +13,17 @@ def test_changed_paragraphs_are_found(spark):
     assert row.found == [11, 29] and row.same == [] and 0.9 < row.near < 1
 
 
-def test_no_rows_and_a_single_one(spark):
-    table = spark.createDataFrame([(1, "abcd")], "doc_id long, text string")
-    assert compared_with_next(table.limit(0)).count() == 0
-    assert compared_with_next(table).first().edited_sha256 == hashlib.sha256(b"abab").hexdigest()
+def near(spark, a, b):
+    rows = spark.createDataFrame([(a, b)], "x string, y string")
+    return with_fingerprint(with_fingerprint(rows, "x", "a"), "y", "b").select(likeness("a", "b")).first()[0]
+
+
+@pytest.mark.parametrize("text,other,low,high", [
+    ("Lines of six words, more here", "Lines of six words xyz qqqq r", 0.4, 0.8),  # an unchanged first half
+    ("字" * 9 + "末尾的十個字都不同啊哈", "字" * 9 + "這裡全部換成別的內容了", 0.3, 0.8),
+    ("a paragraph keeps its words " * 9, "!a paragraph keeps its words " * 9, 0.7, 1),  # a letter put in front
+    ("nothing in common", "entirely other text", 0, 0), ("", "some", 0, 0), (None, "", 1, 1), (" ", "  ", 0, 0),
+    ("long text " * 100_000, "long text " * 100_000 + "end", 0.7, 1),
+])
+def test_likeness_is_the_share_of_common_words(spark, text, other, low, high):
+    assert low <= near(spark, text, other) <= high and near(spark, text, text) == 1
