@@ -20,6 +20,10 @@ from civitas.sources.tables import read_table
 
 DIMENSIONS = 512
 UNKNOWN = "und"
+#: A language's texts are as close to it as all but this share of its labelled documents.
+STRAY = 0.002
+#: Texts with fewer letters may be of any language.
+SHORT_LETTERS = 40
 _SYMBOLS = 256
 #: Characters bundled at once; a longer text is the sum of its pieces.
 _BLOCK = 1 << 18
@@ -30,14 +34,12 @@ _PLACED = [np.roll(_LETTERS, 2 - place, axis=1) for place in range(3)]
 
 
 def _symbols() -> np.ndarray:
-    """Symbol of each character below 2**16: 0 for all that isn't a letter, 1 to 255 for
-    letters, case folded. Letters beyond Latin share symbols by their hash."""
-    table = np.zeros(1 << 16, np.uint8)
-    for code in range(1 << 16):
-        c = chr(code)
-        if c.isalpha():
-            low = ord(c.lower()[0])
-            table[code] = low - 96 if 97 <= low <= 122 else 27 + int(mix(np.array([low], np.uint64))[0] % np.uint64(229))
+    """Symbol of each character: 0 for all that isn't a letter, 1 to 255 for letters, case
+    folded. Letters beyond Latin share symbols by their hash."""
+    letters = np.array([code for code in range(0x110000) if chr(code).isalpha()])
+    low = np.array([ord(chr(code).lower()[0]) for code in letters.tolist()], np.uint64)
+    table = np.zeros(0x110000, np.uint8)
+    table[letters] = np.where((low >= 97) & (low <= 122), low - np.uint64(96), np.uint64(27) + mix(low) % np.uint64(229))
     return table
 
 
@@ -52,7 +54,7 @@ def _bundle(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """
     codes = np.frombuffer("".join(f" {p} " for p in pieces).encode("utf-32-le", "replace"), np.uint32)
     owner = np.repeat(np.arange(len(pieces), dtype=np.uint32), [len(p) + 2 for p in pieces])
-    s = _SYMBOL[np.minimum(codes, 0xFFFF)]
+    s = _SYMBOL[codes]
     keep = s > 0
     keep[1:] |= (s[:-1] > 0) | (owner[1:] != owner[:-1])
     keep[:1] = True
@@ -156,21 +158,34 @@ def identify_languages(rows: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     return rows.mapInArrow(predict, schema)
 
 
-def in_known_language(documents: DataFrame, least: float = 0.05) -> DataFrame:
+def least_scores(labelled: DataFrame, prototypes: dict[str, np.ndarray]) -> dict[str, float]:
+    """For each language the score that all but a few of its own documents reach."""
+    long_enough = F.col("text").rlike(rf"(?s)(?:\p{{L}}\P{{L}}*+){{{SHORT_LETTERS}}}")
+    scored = identify_languages(labelled.where(long_enough & F.col("lang").isNotNull()).select("text", "lang"), prototypes)
+    return {r[0]: r[1] for r in scored.where("lang = lang_pred").groupBy("lang").agg(F.percentile_approx("score", STRAY)).collect()}
+
+
+def in_known_language(documents: DataFrame) -> DataFrame:
     """The documents written in one of the languages of the column ``lang``, with all columns.
 
     The languages are learned from the documents' own labels. A text goes if it has no
-    letters or is hardly like any of the languages; its own label doesn't matter. Without
-    any label nothing can be told apart, and all texts with letters stay.
+    letters, or if it is less like its nearest language than nearly all documents of that
+    language are; its own label doesn't matter. Texts too short to tell stay. Without any
+    label nothing can be told apart, and all texts with letters stay. Null texts go, repeated
+    rows are judged alike, and of several languages equally near the first by name counts.
     """
-    classifier = Classifier(learn_languages(documents.select("text", F.col("lang").cast("string").alias("lang"))))
-    if len(classifier.names) == 1:
+    labelled = documents.select("text", F.col("lang").cast("string").alias("lang"))
+    prototypes = learn_languages(labelled)
+    if not prototypes:
         return documents.where(F.col("text").rlike(r"\p{L}"))
+    classifier, least = Classifier(prototypes), least_scores(labelled, prototypes)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, scores = classifier.predict(batch.column("text").to_pylist())
-            yield batch.filter(pa.array((langs != UNKNOWN) & (scores >= least), pa.bool_()))
+            texts = batch.column("text").to_pylist()
+            yield batch.filter(pa.array([
+                lang != UNKNOWN and (score >= least.get(lang, 0) or sum(map(str.isalpha, text)) < SHORT_LETTERS)
+                for text, lang, score in zip(texts, *classifier.predict(texts))], pa.bool_()))
 
     return documents.mapInArrow(known, documents.schema)
 
