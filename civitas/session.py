@@ -66,6 +66,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself in the same run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def release_shuffle_files(spark: SparkSession) -> None:
     """Delete the shuffle files of each query as soon as it has ended.
 
