@@ -3,7 +3,11 @@
 Each stage takes (spark, documents, tables folder) and returns what it keeps of the
 documents, with their columns; the last one adds the shard. Between stages the documents
 are written as Parquet to the shared checkpoint folder and read again, so a lost executor
-costs no more than the stage it was working on.
+costs no more than the stage it was working on. Each copy is deleted once the next is complete.
+
+Every stage keeps the columns it gets, whatever their names; the last one replaces a column
+called ``shard``. Stages treat nulls, empty texts and repeated rows as their operators do: texts
+without letters go first, and of repeated rows one stays. A table without rows gives none.
 """
 
 from __future__ import annotations
@@ -11,9 +15,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civitas.llm import decontamination, language, mixing, near_duplicates, sharding
-from civitas.session import checkpoint_dir
+from civitas.session import checkpoint_dir, delete_folder
 from civitas.sources.tables import read_table
 
 
@@ -34,7 +39,8 @@ def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources and languages get their target shares."""
-    return mixing.mixing_weights(docs).where("mix_kept").select(*[f"`{c}`" for c in docs.columns if not c.startswith("mix_")])
+    rows = docs.withColumn("_row", F.struct("*"))  # keeps the caller's columns, whatever their names
+    return mixing.mixing_weights(rows).where("mix_kept").select("_row.*")
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +60,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table of documents."""
     folder = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4()}"
-    docs = read_table(spark, sf_dir, "documents")
+    docs, before = read_table(spark, sf_dir, "documents"), None
     for k, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{k}-{name}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            delete_folder(spark, before)
+        before = path
     return docs
