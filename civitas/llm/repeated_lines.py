@@ -20,6 +20,8 @@ from civitas.sources.tables import read_table
 #: Shorter keys, such as headings, brackets and empty lines, never count as repeated.
 LEAST_CHARS = 10
 LEAST_DOCUMENTS = 2
+#: The most common keys, at most so many, are looked up where the lines are read.
+COMMON_KEYS, COMMON_DOCUMENTS = 1000, 1000
 
 
 def _lines(text: Column | str) -> Column:
@@ -39,22 +41,34 @@ def line_keys(documents: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
 
 
 def repeated_keys(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """``key, key2, keeper`` of the keys in at least that many documents; the keeper is the smallest."""
-    per_key = lines.groupBy("key", "key2")
+    """``key, key2, keeper, n_lines`` of the keys in at least that many documents; the keeper is the smallest."""
+    found = [F.min("doc_id").alias("keeper"), F.count("*").alias("n_lines")]
     if least_documents == 2:  # two documents are enough: no need to tell apart all of them
-        shared = per_key.agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last")
+        shared = lines.groupBy("key", "key2").agg(*found, F.max("doc_id").alias("last")).where("keeper < last")
     else:
-        shared = per_key.agg(F.min("doc_id").alias("keeper"), F.countDistinct("doc_id").alias("n")).where(F.col("n") >= least_documents)
-    return shared.select("key", "key2", "keeper")
+        shared = lines.groupBy("key", "key2").agg(*found, F.countDistinct("doc_id").alias("n")).where(F.col("n") >= least_documents)
+    return shared.select("key", "key2", "keeper", "n_lines")
+
+
+def dropped_lines(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose key another document keeps.
+
+    A key may stand in a third of all documents. The lines of the most common keys are told
+    from a short list and dealt out by their place, so that no task gets all of one key.
+    """
+    common = (shared.where(F.col("n_lines") >= COMMON_DOCUMENTS).orderBy(F.desc("n_lines"), "key", "key2").limit(COMMON_KEYS)
+              .select("key", "key2", F.col("keeper").alias("common_keeper")))
+    told = lines.join(F.broadcast(common), ["key", "key2"], "left")
+    spread = F.when(F.col("common_keeper").isNull(), F.col("key")).otherwise(F.xxhash64("doc_id", "version", "position"))
+    found = told.withColumn("key", spread).join(shared.drop("n_lines"), ["key", "key2"], "left")
+    return found.where(F.col("doc_id") > F.coalesce("common_keeper", "keeper"))
 
 
 def without_repeated_lines(documents: DataFrame, least_chars: int = LEAST_CHARS,
                            least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """All rows and columns of ``documents`` with the cleaned ``text``, ``n_lines`` and ``n_dropped``."""
     lines = line_keys(documents, least_chars)
-    # an exchange of its own lets the engine split the lines of a very common key
-    shared = repeated_keys(lines, least_documents).repartition("key2", "key")
-    dropped = (lines.join(shared, ["key", "key2"]).where("doc_id > keeper")
+    dropped = (dropped_lines(lines, repeated_keys(lines, least_documents))
                .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
                .agg(F.collect_set("position").alias("_dropped")))
     rows = documents.withColumn("_lines", _lines(F.col("text")))

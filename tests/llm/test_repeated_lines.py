@@ -2,6 +2,7 @@
 
 import pytest
 
+from civitas.llm import repeated_lines
 from civitas.llm.repeated_lines import without_repeated_lines
 
 BLANK = " \t\n\x0b\x0c\r"
@@ -28,8 +29,9 @@ def plainly(rows, least=2):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("least", [2, 3])
-def test_same_as_a_plain_count(spark, least):
+@pytest.mark.parametrize("least,common", [(2, 1000), (3, 1000), (2, 3)])
+def test_same_as_a_plain_count(spark, monkeypatch, least, common):
+    monkeypatch.setattr(repeated_lines, "COMMON_DOCUMENTS", common)
     docs = spark.createDataFrame(ROWS, "doc_id long, text string")
     assert sorted((tuple(r) for r in without_repeated_lines(docs, least_documents=least).collect()), key=str) == plainly(ROWS, least)
 
