@@ -22,9 +22,10 @@ _CHECK = 5
 
 
 def _paragraph(text: Column) -> Column:
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(f"\\S{{1,{PIECE_CHARS}}}"), F.lit(0)),
-                         lambda piece: F.concat(F.lit(","), F.right(F.lpad(F.lower(F.hex(F.crc32(piece.cast("binary")))), 8, "0"), F.lit(_CHECK))))
-    return F.struct(F.sha2(text, 256).alias("digest"), F.array_join(pieces, "").alias("pieces"))
+    # one more than 32 bits, so that leading zeros stay
+    check = lambda piece: F.right(F.hex(F.crc32(piece.cast("binary")) + F.lit(1 << 32)), F.lit(_CHECK))
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(f"\\S{{1,{PIECE_CHARS}}}"), F.lit(0)), check)
+    return F.struct(F.sha2(text, 256).alias("digest"), F.array_join(F.concat(F.array(F.lit("")), pieces), ",").alias("pieces"))
 
 
 def _section(paragraphs: Column) -> Column:
@@ -47,7 +48,7 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 def likeness(a: str, b: str) -> Column:
     """Share of pieces that two fingerprints have in common: 1 for equal texts, 0 for none."""
-    pieces = [F.array_distinct(F.regexp_extract_all(x, F.lit(f",([0-9a-f]{{{_CHECK}}})"), F.lit(1))) for x in (a, b)]
+    pieces = [F.array_distinct(F.regexp_extract_all(x, F.lit(f",([0-9A-F]{{{_CHECK}}})"), F.lit(1))) for x in (a, b)]
     total = F.size(pieces[0]) + F.size(pieces[1])
     return (F.when(F.substring(a, 1, _ROOT) == F.substring(b, 1, _ROOT), 1.0).when(total == 0, 0.0)
             .otherwise(2.0 * F.size(F.array_intersect(*pieces)) / total))
