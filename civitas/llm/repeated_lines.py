@@ -47,7 +47,8 @@ def repeated_keys(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> D
         shared = lines.groupBy("key", "key2").agg(*found, F.max("doc_id").alias("last")).where("keeper < last")
     else:
         shared = lines.groupBy("key", "key2").agg(*found, F.countDistinct("doc_id").alias("n")).where(F.col("n") >= least_documents)
-    return shared.select("key", "key2", "keeper", "n_lines")
+    # n_lines is always above 1 here; reading it everywhere lets all uses share one shuffle
+    return shared.where("n_lines > 1").select("key", "key2", "keeper", "n_lines")
 
 
 def dropped_lines(lines: DataFrame, shared: DataFrame) -> DataFrame:
