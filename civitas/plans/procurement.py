@@ -96,6 +96,11 @@ WHERE vendor_tax_id IS NOT NULL AND amount_ntd >= 0
 
 # ---------------------------------------------------------------- rankings
 
+def awarded_in(year: int) -> Column:
+    """A range of dates, which the Parquet scan can use."""
+    return F.col("award_date").between(F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31)))
+
+
 def vendor_year_totals(a: DataFrame) -> DataFrame:
     return (a.where(F.col("vendor_tax_id").isNotNull())
             .groupBy("vendor_tax_id", F.year("award_date").alias("year"))
@@ -105,7 +110,7 @@ def vendor_year_totals(a: DataFrame) -> DataFrame:
 def top_vendors(spark: SparkSession, root: str, year: int = params.AWARD_YEAR,
                 k: int = 10) -> DataFrame:
     """Top vendors of a year by awarded amount, with a bar width in 5 % steps of the leader."""
-    t = vendor_year_totals(awards(spark, root).where(F.year("award_date") == year))
+    t = vendor_year_totals(awards(spark, root).where(awarded_in(year)))
     top = ordering.top_k(t, [F.col("total").desc(), F.col("vendor_tax_id").asc()], k, "rank")
     leader = F.max("total").over(Window.partitionBy())  # at most k rows
     bar = F.when(leader > 0, (F.floor(F.col("total") / leader * 20 + 0.5) * 5).cast("int"))
@@ -127,7 +132,7 @@ def agency_totals_backfill(spark: SparkSession, root: str, year: int = params.AW
     """Totals per agency in a year; every agency ever seen is listed, zero if idle."""
     a = awards(spark, root)
     agencies = a.select("agency_code").distinct()
-    t = (a.where(F.year("award_date") == year).groupBy("agency_code")
+    t = (a.where(awarded_in(year)).groupBy("agency_code")
          .agg(amount_total().alias("total"), F.count(F.lit(1)).alias("award_count")))
     return (agencies.join(t, "agency_code", "left")
             .select("agency_code", F.coalesce("total", F.lit(0.0)).alias("total"),
