@@ -4,7 +4,8 @@
 (column, function) specs, each named ``<column>_<function>``. Only the referenced
 columns are selected, so the Parquet scan reads nothing else. Spark plans a partial
 (map-side) aggregate before the shuffle, so a hot group costs one row per task in
-the exchange, not its raw rows.
+the exchange, not its raw rows. Medians are found by rank over range partitions and
+joined to the other aggregates, so no task holds all values of a group.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civitas.operators.stats import exact_quantiles, join_null_safe
+
 # function name -> builder; count is the non-null count of the column
 AGGREGATES = {
     "sum": F.sum,
     "mean": F.avg,
     "count": F.count,
-    "median": F.median,
+    "median": None,  # by rank, see exact_quantiles
     "min": F.min,
     "max": F.max,
     "std": F.stddev_samp,
@@ -58,10 +61,14 @@ def aggregate(df: DataFrame, group_by: Sequence[str], specs: Sequence[tuple[str,
     """
     _check_specs(df, group_by, specs)
     needed = list(dict.fromkeys(list(group_by) + [c for c, _ in specs]))
-    aggs: list[Column] = [AGGREGATES[fn](F.col(c)).alias(f"{c}_{fn}") for c, fn in specs]
-    out = df.select(*needed).groupBy(*group_by).agg(*aggs)
+    df = df.select(*needed)
+    aggs: list[Column] = [AGGREGATES[fn](F.col(c)).alias(f"{c}_{fn}") for c, fn in specs if fn != "median"]
+    out = df.groupBy(*group_by).agg(*aggs) if aggs else df.select(*group_by).distinct()
     if max_groups is not None:
         n = out.limit(max_groups + 1).count()
         if n > max_groups:
             raise AggregateSpecError(f"more than {max_groups} groups")
-    return out
+    for c, fn in specs:
+        if fn == "median":
+            out = join_null_safe(out, exact_quantiles(df, group_by, c, {f"{c}_median": 0.5}), group_by, "left")
+    return out.select(*group_by, *[f"{c}_{fn}" for c, fn in specs])

@@ -3,6 +3,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,23 @@ def test_summary_statistics_population_forms_and_rejects(spark):
     assert got["bad"]["rejected"] and got["bad"]["mean"] is None
 
 
+@pytest.mark.parametrize("partitions", [3, 40])
+def test_quantiles_equal_those_of_whole_groups(spark, partitions):
+    r = np.random.default_rng(5)
+    groups = {None: r.integers(0, 9, 2000), "big": r.normal(0, 100, 5000), "one": np.array([4.0]), "two": np.array([-1.0, 2.0]), "same": np.full(50, 3.0)}
+    rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("one", None), ("none", None)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(partitions)
+    got = {x.k: (x.low, x.mid, x.high) for x in stats.exact_quantiles(df, ["k"], "v", {"low": 0.0, "mid": 0.5, "high": 0.93}).collect()}
+    assert set(got) == set(groups)
+    assert all(got[k] == pytest.approx(np.quantile(v, [0, 0.5, 0.93])) for k, v in groups.items())
+
+
+def test_quantiles_of_infinite_values(spark):
+    df = spark.createDataFrame([(v,) for v in (float("nan"), float("inf"), float("inf"), 1.0)], "v double").withColumn("k", F.lit(1))
+    got = stats.exact_quantiles(df, ["k"], "v", {"a": 0.5, "b": 1.0}).first()
+    assert got.a == float("inf") and np.isnan(got.b)
+
+
 def test_percentile_interpolates_and_checks_range(spark):
     df = spark.createDataFrame([("k", float(v)) for v in range(1, 5)], "k string, v double")
     assert stats.percentile(df, ["k"], "v", 25).first()["value"] == pytest.approx(1.75)
