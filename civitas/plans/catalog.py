@@ -8,12 +8,15 @@ dataset's versions and files; ordering numbers use the distributed
 
 from __future__ import annotations
 
+import hashlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from civitas.operators.ordering import global_position
+from civitas.operators.ordering import frozen, global_position
 from civitas.sources.tables import read_table
 
 TIER_ORDER = ["platinum", "gold", "silver", "bronze"]
@@ -321,77 +324,74 @@ PAGE_BUDGET = 4_500_000
 
 
 def _pack_pages(budget: int):
-    def pack(pdf):
-        import pandas as pd
-        pdf = pdf.sort_values(["slug", "id"], kind="mergesort")
-        pages, page, used = [], 1, 0
-        for n in pdf["line_bytes"].tolist():
-            if used > 0 and used + n > budget:
-                page, used = page + 1, 0
-            used += n
-            pages.append(page)
-        return pd.DataFrame({"id": pdf["id"].to_numpy(), "page": pages})
+    """Number pages along lines that come by domain and in order; only the page's state is kept."""
+    def pack(batches):
+        domain, page, used = None, 1, 0
+        for pdf in batches:
+            pages = []
+            for slug, size in zip(pdf["domain_slug"], pdf["line_bytes"]):
+                if slug != domain:
+                    domain, page, used = slug, 1, 0
+                elif used + size > budget:
+                    page, used = page + 1, 0
+                used += size
+                pages.append(page)
+            yield pdf.assign(page=pages)
     return pack
 
 
-def catalog_export_pages(spark: SparkSession, root: str, budget: int = PAGE_BUDGET) -> DataFrame:
-    """Lines packed greedily into byte-budgeted pages per domain.
+def _packed_lines(datasets: DataFrame, domains: DataFrame, budget: int) -> DataFrame:
+    """Export lines with their pages. Spark sorts each domain, then its lines stream through one task."""
+    lines = export_lines(datasets, domains)
+    ordered = lines.repartition("domain_slug").sortWithinPartitions("domain_slug", "slug", "id")
+    return ordered.mapInPandas(_pack_pages(budget), "id string, slug string, domain_slug string, line string, line_bytes long, page int")
 
-    Greedy packing is sequential within a domain, so each domain's (slug, id, bytes)
-    triples, a few dozen bytes per dataset, are packed in one pandas group; the
-    rendered lines never leave Spark and are joined back by id.
-    """
+
+def catalog_export_pages(spark: SparkSession, root: str, budget: int = PAGE_BUDGET) -> DataFrame:
+    """Lines packed greedily into byte-budgeted pages per domain."""
     return export_pages(_table(spark, root, "datasets"), _table(spark, root, "domains"), budget)
 
 
 def export_pages(datasets: DataFrame, domains: DataFrame, budget: int = PAGE_BUDGET) -> DataFrame:
-    lines = export_lines(datasets, domains)
-    sizes = lines.select("domain_slug", "slug", "id", "line_bytes")
-    pages = sizes.groupBy("domain_slug").applyInPandas(_pack_pages(budget),
-                                                       "id string, page int")
-    return lines.join(pages, "id").select("id", "domain_slug", "page", "line", "line_bytes")
+    return _packed_lines(datasets, domains, budget).select("id", "domain_slug", "page", "line", "line_bytes")
 
 
 def run_catalog_export(spark: SparkSession, root: str, out_dir: str,
                        budget: int = PAGE_BUDGET) -> None:
     """Write one text file per (domain, page), lines in slug, id order."""
-    pages = catalog_export_pages(spark, root, budget)
-    slugs = _table(spark, root, "datasets").select("id", "slug")
-    (pages.join(slugs, "id").repartition("domain_slug", "page")
-     .sortWithinPartitions("domain_slug", "page", "slug", "id")
+    (_packed_lines(_table(spark, root, "datasets"), _table(spark, root, "domains"), budget)
+     .repartition("domain_slug", "page").sortWithinPartitions("domain_slug", "page", "slug", "id")
      .select("domain_slug", "page", "line")
      .write.mode("overwrite").partitionBy("domain_slug", "page").text(out_dir))
 
 
-def _fingerprint_stream(batches):
-    import hashlib
-    import pandas as pd
-    h = hashlib.sha256()
-    lines = 0
-    pages = set()
+def _joined_lines(batches):
+    """One piece of the document for each batch of sorted lines."""
+    for place, pdf in enumerate(batches):
+        yield pd.DataFrame({"part": pdf["part"][:1], "place": [place], "text": ["\n".join(pdf["line"]) + "\n"]})
+
+
+def _digest(batches):
+    digest = hashlib.sha256()
     for pdf in batches:
-        for text in pdf["line"].tolist():
-            h.update(text.encode("utf-8"))
-            h.update(b"\n")
-        lines += len(pdf)
-        pages.update(zip(pdf["domain_slug"].tolist(), pdf["page"].tolist()))
-    yield pd.DataFrame({"fingerprint": [h.hexdigest()[:16]], "pages": [len(pages)],
-                        "lines": [lines]})
+        for text in pdf["text"]:
+            digest.update(text.encode())
+    yield pd.DataFrame({"fingerprint": [digest.hexdigest()[:16]]})
 
 
 def snapshot_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     """First 8 bytes of SHA-256 over the ordered export document, plus counts.
 
-    The sort is distributed (range partitioning); the hash itself is a sequential
-    pass, streamed batch by batch through one task with bounded memory.
+    The lines are sorted in many tasks and joined to long pieces there. A digest is
+    sequential: one task puts the few pieces in order and reads them one after another.
     """
-    pages = catalog_export_pages(spark, root)
-    slugs = _table(spark, root, "datasets").select("id", "slug")
-    ordered = (pages.join(slugs, "id")
-               .orderBy("domain_slug", "page", "slug", "id")
-               .select("domain_slug", "page", "line")
-               .coalesce(1))
-    return ordered.mapInPandas(_fingerprint_stream, "fingerprint string, pages long, lines long")
+    lines = frozen(_packed_lines(_table(spark, root, "datasets"), _table(spark, root, "domains"), PAGE_BUDGET))
+    ordered = lines.orderBy("domain_slug", "page", "slug", "id").select(F.spark_partition_id().alias("part"), "line")
+    pieces = ordered.mapInPandas(_joined_lines, "part int, place int, text string")
+    digest = pieces.repartition(1).sortWithinPartitions("part", "place").mapInPandas(_digest, "fingerprint string")
+    # pages are numbered from 1 in each domain
+    counts = lines.groupBy("domain_slug").agg(F.max("page").alias("pages"), F.count("*").alias("lines")).agg(F.sum("pages").alias("pages"), F.sum("lines").alias("lines"))
+    return digest.select("fingerprint", *[F.coalesce(counts.select(c).scalar(), F.lit(0)).alias(c) for c in ("pages", "lines")])
 
 
 # ---------------------------------------------------------------- collections
