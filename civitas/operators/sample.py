@@ -43,7 +43,13 @@ def random_sample(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, reproducible per seed."""
     if n < 0:
         raise ValueError("n must be >= 0")
-    return with_draw(df, seed).orderBy("_h").limit(n).drop("_h")
+    # only hashes are shuffled; the rows themselves are read again for the few that are drawn
+    hashed = df.withColumn("_row", row_hash(df, seed))
+    copies = hashed.groupBy("_row").agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    draws = copies.select("_row", F.explode(F.sequence(F.lit(1), "_n")).alias("_copy")).orderBy(F.xxhash64("_row", "_copy")).limit(n)
+    drawn = draws.groupBy("_row").agg(F.count(F.lit(1)).cast("int").alias("_times"))
+    rows = hashed.join(drawn, "_row").dropDuplicates(["_row"])
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(df.columns)
 
 
 def stratified_sample(df: DataFrame, stratum: str, order: Sequence[Column], n: int,
