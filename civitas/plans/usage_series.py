@@ -1,8 +1,8 @@
 """Daily call series per dataset and the series analyses over them.
 
-The series of a dataset is its count of distinct calls per UTC day, dense from its
-first to its last active day. Building it is a skew-safe aggregation; each series
-then has at most one row per calendar day.
+The series of a dataset is its count of distinct calls per UTC day, from its first to its
+last active day, with 0 on days without any. Counting is a skew-safe aggregation; each
+series then has at most one row per calendar day.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ KEYS = ["dataset_id"]
 
 def daily_series(spark: SparkSession, root: str) -> DataFrame:
     u = usage(spark, root).select("id", "dataset_id", "requested_at")
-    return ops.dense_daily_counts(u, KEYS, "requested_at", "id")
+    return ops.daily_counts(u, KEYS, "requested_at", "id")
 
 
 def moving_average_trailing(spark: SparkSession, root: str, w: int = 7) -> DataFrame:
