@@ -45,3 +45,12 @@ def test_seasonal_parts_of_sparse_series(sparse):
         found = figures(got, f"s{k}", "residual")
         assert found[:3] == found[-3:] == [None] * 3
         assert found[3:-3] == pytest.approx((x[3:-3] - trend - seasonal[3:-3]))
+
+
+def test_autocorrelation_of_sparse_series(sparse):
+    got = series.autocorrelation(sparse, ["key"], 14)
+    assert sorts_no_filled_days(got) and got.count() == 400 * 15
+    for k in (0, 399):
+        d = values(k) - values(k).mean()
+        want = [(d[lag:] * d[:DAYS - lag]).sum() / (d * d).sum() for lag in range(15)]
+        assert figures(got, f"s{k}", "acf", "lag") == pytest.approx(want)
