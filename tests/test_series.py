@@ -54,3 +54,13 @@ def test_autocorrelation_of_sparse_series(sparse):
         d = values(k) - values(k).mean()
         want = [(d[lag:] * d[:DAYS - lag]).sum() / (d * d).sum() for lag in range(15)]
         assert figures(got, f"s{k}", "acf", "lag") == pytest.approx(want)
+
+
+def test_moving_averages_of_sparse_series(sparse):
+    centred, trailing = series.centred_mean(sparse, ["key"], 4), series.trailing_mean(sparse, ["key"], 4)
+    assert sorts_no_filled_days(centred) and sorts_no_filled_days(trailing)
+    for k in (0, 399):
+        want = np.convolve(values(k), np.ones(4) / 4, "valid")
+        found = figures(centred, f"s{k}", "value")
+        assert found[:2] == [None] * 2 and found[-1] is None and found[2:-1] == pytest.approx(want)
+        assert figures(trailing, f"s{k}", "value") == pytest.approx(want)
