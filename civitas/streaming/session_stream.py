@@ -1,19 +1,20 @@
 """Caller sessions maintained over the usage log read as a stream.
 
-Calls arrive in arrival order, not in call order, so each caller's state keeps the
-calls not yet covered by the watermark (on requested_at) plus the open session.
-Once the watermark passes a call it can no longer be preceded by a later arrival,
-so buffered calls are applied in (requested_at, id) order with the same rule as the
-batch job: a call joins the open session when it is at most ``idle`` after the
-previous call and strictly before start + ``absolute``. A session is emitted once
-the watermark shows it can no longer grow, and the state of that caller is dropped
-when nothing is pending. Calls older than the watermark when they arrive are not
-counted (the stream's lateness allowance decides how late is too late).
+Calls arrive in arrival order, not in call order, so the state keeps each caller's calls
+not yet covered by the watermark (on requested_at) plus the open session. Once the
+watermark passes a call it can no longer be preceded by a later arrival, so buffered
+calls are applied in order of requested_at with the same rule as the batch job: a call
+joins the open session when it is at most ``idle`` after the previous call and strictly
+before start + ``absolute``. A session is emitted once the watermark shows it can no
+longer grow. Calls older than the watermark when they arrive are not counted (the
+stream's lateness allowance decides how late is too late).
+
+Callers share a fixed number of buckets, and each bucket has one state. Most callers have
+few calls in a micro-batch, so a state for each of them would cost far more than its calls.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,45 +28,46 @@ from civitas.sources.tables import SCHEMAS
 from civitas.streaming.sinks import file_stream, read_batches, run_available, write_batch
 
 SESSION_SCHEMA = "principal_id string, started_us long, last_us long, calls long"
-STATE_SCHEMA = "pending string, open string"
+STATE_SCHEMA = ("pending_caller array<string>, pending_us array<long>, open_caller array<string>, "
+                "started_us array<long>, last_us array<long>, calls array<long>")
+#: Groups of callers that share a state. A stream keeps its number over restarts.
+BUCKETS = 1024
 
 
 def _sessions(idle_us: int, absolute_us: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pending, open_ = ([], None)
+        pending, open_ = [], {}
         if state.exists:
-            p_json, o_json = state.get
-            pending, open_ = json.loads(p_json), json.loads(o_json)
+            callers, times, open_callers, *sessions = state.get
+            pending = list(zip(callers, times))
+            open_ = {who: list(session) for who, *session in zip(open_callers, *sessions)}
         watermark = state.getCurrentWatermarkMs() * 1000
         if not state.hasTimedOut:
             for pdf in batches:
                 # a call already behind the watermark arrived too late to be ordered
-                pending.extend([int(t), str(i)] for t, i in zip(pdf["t_us"], pdf["id"])
-                               if int(t) > watermark)
-        pending.sort()
-        ready = [p for p in pending if p[0] <= watermark]
-        pending = [p for p in pending if p[0] > watermark]
+                pdf = pdf[pdf["t_us"] > watermark]
+                pending.extend(zip(pdf["principal_id"].tolist(), pdf["t_us"].tolist()))
+        ready = sorted(p for p in pending if p[1] <= watermark)
+        pending = [p for p in pending if p[1] > watermark]
         out = []
-        for t, _ in ready:
-            if open_ is not None and t - open_[1] <= idle_us and t < open_[0] + absolute_us:
-                open_[1], open_[2] = t, open_[2] + 1
+        for who, t in ready:
+            session = open_.get(who)
+            if session is not None and t - session[1] <= idle_us and t < session[0] + absolute_us:
+                session[1], session[2] = t, session[2] + 1
             else:
-                if open_ is not None:
-                    out.append(open_)
-                open_ = [t, t, 1]
-        if open_ is not None and not pending and (watermark - open_[1] > idle_us
-                                                   or watermark >= open_[0] + absolute_us):
-            out.append(open_)
-            open_ = None
-        if pending or open_ is not None:
-            state.update((json.dumps(pending), json.dumps(open_)))
-            horizon = min([p[0] for p in pending] + ([open_[1] + idle_us] if open_ else []))
+                if session is not None:
+                    out.append((who, *session))
+                open_[who] = [t, t, 1]
+        ended = [who for who, s in open_.items() if watermark - s[1] > idle_us or watermark >= s[0] + absolute_us]
+        out += [(who, *open_.pop(who)) for who in ended]
+        if pending or open_:
+            state.update(([p[0] for p in pending], [p[1] for p in pending], list(open_),
+                          *[[s[k] for s in open_.values()] for k in range(3)]))
+            horizon = min([p[1] for p in pending] + [min(s[1] + idle_us, s[0] + absolute_us) for s in open_.values()])
             state.setTimeoutTimestamp(max(horizon // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         else:
             state.remove()
-        yield pd.DataFrame({"principal_id": [key[0]] * len(out),
-                            "started_us": [s[0] for s in out], "last_us": [s[1] for s in out],
-                            "calls": [s[2] for s in out]})
+        yield pd.DataFrame(out, columns=["principal_id", "started_us", "last_us", "calls"])
     return step
 
 
@@ -75,9 +77,9 @@ def session_stream(stream: DataFrame, idle_days: float = 14, absolute_days: floa
                           & F.col("principal_id").isNotNull() & (F.col("principal_id") != ""))
              .withWatermark("requested_at", lateness)
              .dropDuplicatesWithinWatermark(["id"])
-             .select("principal_id", "id", "requested_at",
-                     F.unix_micros("requested_at").alias("t_us")))
-    return (calls.groupBy("principal_id")
+             .select("principal_id", "requested_at", F.unix_micros("requested_at").alias("t_us"),
+                     F.pmod(F.xxhash64("principal_id"), F.lit(BUCKETS)).alias("bucket")))
+    return (calls.groupBy("bucket")
             .applyInPandasWithState(_sessions(int(idle_days * DAY_US), int(absolute_days * DAY_US)),
                                     SESSION_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))

@@ -40,6 +40,18 @@ def test_sessions_stay_open_over_a_restart(spark, tmp_path):
     assert rows_of_spark(got) == rows_of_spark(want) and want.count() > 10
 
 
+def test_callers_share_session_states(spark, tmp_path):
+    calls = [{"id": f"{who}-{n}", "principal_kind": "user", "principal_id": f"caller {who}", "requested_at": START + dt.timedelta(days=n * (who % 4 + 5))}
+             for who in range(3_000) for n in range(3)]
+    root = write_tables(spark, tmp_path / "tables", usage_records=calls)
+    log = read_table(spark, root, "usage_records")
+    clock = log.limit(1).withColumns({"id": F.lit("last"), "principal_id": F.lit("clock"), "requested_at": F.lit(START + dt.timedelta(days=600))})
+    got = restarted(lambda *paths: run_session_stream(spark, *paths), tmp_path, [log, clock])
+    assert rows_of_spark(got) == rows_of_spark(sessions.caller_sessions(spark, root))
+    states = spark.read.format("statestore").option("operatorId", 0).option("batchId", 0).load(str(tmp_path / "checkpoint"))
+    assert 0 < states.count() <= 1024
+
+
 @pytest.mark.parametrize("cut", [2, 4, 5])
 def test_reports_count_on_over_a_restart(spark, tmp_path, cut):
     events = [("filed", "r1", "t"), ("filed", "r2", "t"), ("resolved", "r1", "t"), ("filed", "r3", "t"), ("filed", "r1", "t"), ("filed", "r4", "t"), ("filed", "r5", "t")]
