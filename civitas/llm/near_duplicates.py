@@ -36,8 +36,9 @@ LANES, LANE_BITS = 512, 4
 #: How far below the threshold an estimate may fall before a pair is given up: three and
 #: a half standard deviations of the estimate.
 SLACK = 0.07
-#: Nodes of one band that are compared with each other; those of a larger band meet by their rarest shingles.
-BAND_NODES = 2_000
+#: Nodes of one band that are all compared with each other, which takes time with their square; those of a larger
+#: band meet by their rarest shingles.
+BAND_NODES = 200
 
 _HASHES = constants(2 * (BANDS * BAND_ROWS + LANES), 21).reshape(2, -1)
 _BAND_HASHES, _LANE_HASHES = _HASHES[:, :BANDS * BAND_ROWS], _HASHES[:, BANDS * BAND_ROWS:]

@@ -71,6 +71,17 @@ def test_pages_of_one_template_find_their_like(spark, monkeypatch):
     assert got == plain_groups(rows)
 
 
+def test_a_band_of_several_hundred_does_not_compare_all_pairs(spark, monkeypatch):
+    crowds = []
+    by_rarest = module._pairs_by_rarest
+    monkeypatch.setattr(module, "_pairs_by_rarest", lambda crowded, *rest: crowds.append(crowded.count()) or by_rarest(crowded, *rest))
+    words = lambda name, n: [f"{name}x{k}" for k in range(n)]
+    rows = [(2 * i + j, " ".join(words("all", 844) + words(f"both{i}", 35) + words(f"own{i}and{j}", 121))) for i in range(400) for j in (0, 1)]
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert crowds and crowds[0] > 200
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
 def test_pages_of_one_template_do_not_all_meet(spark):
     for pages in (30, 120):
         rows = [(i, [*range(844), *range(1000 * (i + 1), 1000 * (i + 1) + 156)]) for i in range(pages)]
