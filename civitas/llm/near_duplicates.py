@@ -154,21 +154,34 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _meetings(sets: DataFrame, crowded: DataFrame, threshold_pct: int) -> DataFrame:
     """Pairs of ``sets`` (``node, shingles``) in different groups that share one of their rarest shingles.
 
-    Two sets with the wanted similarity t share so many shingles that, in any common order,
-    their first ones overlap. Of the larger set the first n - ceil(t n) + 1 of n are enough, of
-    the smaller one n - ceil(2 t n / (1 + t)) + 1. What all pages of a template share comes
-    last in the order and so doesn't bring them together.
+    Sets of x and y shingles with the wanted similarity t share at least t (x + y) / (1 + t). In any
+    common order, the first one they share therefore has as many from there on in both sets.
+    What all pages of a template share comes last in the order and so doesn't bring them together.
+
+    Only sets of fitting size are compared, and the members of the group that has a shingle
+    most often only with others. So neither a large group nor unlike pages around it take
+    time with their square.
     """
-    rows = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    counts = rows.groupBy("shingle").agg(F.count("*").alias("times"))
+    rows = sets.join(crowded, "node").select("node", "component", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = (rows.groupBy("shingle", "component").agg(F.count("*").alias("times")).groupBy("shingle").agg(
+        F.sum("times").alias("times"), F.count("*").alias("groups"), F.max(F.struct("times", "component"))["component"].alias("main")))
     place = F.row_number().over(Window.partitionBy("node").orderBy("times", "shingle"))
-    first = (rows.join(counts, "shingle").withColumn("place", place)
-             .where(f"place <= n - (n * {threshold_pct} + 99) div 100 + 1 AND times > 1").join(crowded, "node"))
     both = 100 + threshold_pct
-    small = first.where(f"place <= n - (n * {2 * threshold_pct} + {both - 1}) div {both} + 1")
-    left, right = (side.select("shingle", F.struct("n", "node").alias(x), F.col("component").alias(f"group_{x}")) for x, side in (("a", small), ("b", first)))
-    near = (F.col("a") < F.col("b")) & (100 * F.col("a.n") >= threshold_pct * F.col("b.n")) & (F.col("group_a") != F.col("group_b"))
-    return left.join(right, (left["shingle"] == right["shingle"]) & near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    size_class = lambda n: F.floor(F.log(n) * 20)
+    least, most = F.expr(f"(n * {threshold_pct} + 99) div 100"), F.expr(f"least(n, {both} * rest div {threshold_pct} - n)")
+    first = (rows.join(counts, "shingle").withColumn("rest", F.col("n") - place + 1).where("groups > 1")
+             .withColumn("least", least).withColumn("most", most).where("least <= most"))
+    small = first.where("most = n").select(
+        "shingle", size_class("n").alias("class"), (F.col("component") != F.col("main")).alias("open"), F.struct("n", "node").alias("a"),
+        F.col("rest").alias("rest_a"), F.col("component").alias("group_a"))
+    large = first.select(
+        "shingle", F.explode(F.sequence(size_class("least"), size_class("most"))).alias("class"), F.struct("n", "node").alias("b"),
+        F.col("most").alias("most_b"), F.col("least").alias("least_b"), F.col("component").alias("group_b"),
+        F.when(F.col("component") == F.col("main"), F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False))).alias("open"))
+    large = large.withColumn("open", F.explode("open"))
+    fits = (F.col("a.n").between(F.col("least_b"), F.col("most_b")) & (threshold_pct * (F.col("a.n") + F.col("b.n")) <= both * F.col("rest_a"))
+            & (F.col("a") < F.col("b")) & (F.col("group_a") != F.col("group_b")))
+    return small.join(large, ["shingle", "class", "open"]).where(fits).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def _pairs_by_rarest(crowded: DataFrame, texts: DataFrame, least: float, threshold_pct: int) -> DataFrame:

@@ -95,3 +95,23 @@ def test_sets_of_different_size_meet(spark):
     met = {tuple(sorted(r)) for r in module._meetings(sets, sets.selectExpr("node", "node AS component"), 75).collect()}
     alike = {(a, b) for a, x in rows for b, y in rows if a < b and 100 * len({*x} & {*y}) >= 75 * len({*x} | {*y})}
     assert alike <= met and (1, 3) not in met
+
+
+def test_pages_around_a_large_group_do_not_meet_it(spark):
+    # every page lacks another part of the template and has as many shingles of its own
+    page = lambda i, own: [*((i + k) % 146 for k in range(146 - own)), *range(1000 * (i + 1), 1000 * (i + 1) + own)]
+    rows = [(i, page(i, 15), 0) for i in range(146)] + [(i, page(i, 30), i) for i in range(146, 292)]
+    table = spark.createDataFrame(rows, "node long, shingles array<long>, component long")
+    assert module._meetings(table.drop("component"), table.drop("shingles"), 75).count() == 0
+
+
+def test_all_alike_sets_of_different_groups_meet(spark):
+    r = np.random.default_rng(5)
+    rows = []
+    for i in range(150):
+        kept = r.permutation(100)[:r.integers(80, 101)].tolist()
+        rows.append((i, [*kept, *range(1000 * (i + 1), 1000 * (i + 1) + int(r.integers(0, 12)))], int(r.integers(0, 3)) * i))
+    table = spark.createDataFrame(rows, "node long, shingles array<long>, component long")
+    met = {tuple(sorted(x)) for x in module._meetings(table.drop("component"), table.drop("shingles"), 75).collect()}
+    alike = {(a, b) for a, x, g in rows for b, y, h in rows if a < b and g != h and 100 * len({*x} & {*y}) >= 75 * len({*x} | {*y})}
+    assert len(alike) > 100 and alike <= met and all(rows[a][2] != rows[b][2] for a, b in met)
