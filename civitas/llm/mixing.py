@@ -8,9 +8,10 @@ for certain: where that would ask for more than there is, the others are scaled
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from civitas.sources.tables import read_table
 MARGINS = ("source", "lang", "topic")
 #: Share of all tokens that sampling keeps.
 KEEP = 1 / 3
-#: Up to so many combinations are scaled on the driver, more of them by Spark.
+#: The weights of up to so many combinations are sent to every executor; beyond, the documents are dealt out to
+#: them. The weights are the same.
 LOCAL_CELLS = 1 << 17
 #: Default targets flatten the corpus: shares are raised to this power and scaled to one.
 FLATTEN = {"source": 0.5, "lang": 0.7, "topic": 1.0}
@@ -49,95 +51,102 @@ def _level(sums: Callable[[float], tuple[float, float]], keep: float) -> float:
         level = higher
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], places: np.ndarray | None = None, keep: float | None = None,
-         sweeps: int = 200, tolerance: float = 1e-9) -> np.ndarray:
-    """Weights for the cells of ``tokens`` so that each axis has its target shares.
+def _goal(have: np.ndarray, target: np.ndarray, keep: float | None) -> np.ndarray:
+    """The share of all tokens that each value of a margin should get; ``have`` is what it has."""
+    goal = np.where(have > 0, target, 0)
+    goal = goal / max(goal.sum(), 1e-300)
+    if keep is None:
+        return goal
+    return np.minimum(have, goal * _level(lambda x: (have[have <= x * goal].sum(), goal[have > x * goal].sum()), keep))
 
-    ``places`` has the index of each cell on each axis; by default that in ``tokens``.
-    With ``keep``, weights are sampling probabilities for that share of the tokens, and
-    those above 1 count as 1. Targets of values without any tokens are spread over the
-    others. Where targets contradict each other, the last sweep's weights are returned.
+
+def _fitted(goals: list[np.ndarray], sums: Callable[[int, list[np.ndarray]], np.ndarray],
+            sweeps: int, tolerance: float) -> list[np.ndarray]:
+    """A factor for each value of each margin, so that the weighted tokens meet ``goals``.
+
+    ``sums`` tells for a margin and all factors the weighted share of each of its values.
     """
-    share = tokens / max(tokens.sum(), 1)
-    places = np.indices(tokens.shape) if places is None else places
-    summed = lambda place, x, n: np.bincount(place.ravel(), x.ravel(), n).astype(float)
-    goals = []
-    for place, target in zip(places, targets):
-        have = summed(place, share, len(target))
-        goal = np.where(have > 0, target, 0)
-        goal = goal / max(goal.sum(), 1e-300)
-        if keep is not None:
-            goal = np.minimum(have, goal * _level(lambda x: (have[have <= x * goal].sum(), goal[have > x * goal].sum()), keep))
-        goals.append(goal)
-    most = np.inf if keep is None else 1.0
-    weights = (share > 0) * (1.0 if keep is None else keep)
+    factors = [np.ones(len(goal)) for goal in goals]
     for _ in range(sweeps):
         worst = 0.0
-        for place, goal in zip(places, goals):
-            now = summed(place, share * np.minimum(weights, most), len(goal))
-            factor = np.divide(goal, now, out=np.ones_like(now), where=now > 0)
+        for k, goal in enumerate(goals):
+            now = sums(k, factors)
+            factors[k] = np.minimum(factors[k] * np.divide(goal, now, out=np.ones_like(now), where=now > 0), _LARGEST)
             worst = max(worst, np.abs(goal - now).max(initial=0))
-            weights = np.minimum(weights * factor[place], _LARGEST)
         if worst < tolerance:
             break
+    return factors
+
+
+def _product(places: list[np.ndarray], factors: list[np.ndarray], keep: float | None) -> np.ndarray:
+    """The weight of each cell from the factors of its values."""
+    weights = np.full(places[0].shape, 1.0 if keep is None else keep)
+    for place, factor in zip(places, factors):
+        weights = weights * factor[place]
     return weights
 
 
-def _goals(cells: DataFrame, margin: str, wanted: Mapping[str, float] | None, keep: float) -> DataFrame:
-    """``margin, goal``: the share of all tokens to keep of each value."""
-    have = cells.groupBy(margin).agg(F.sum("share").alias("have"))
-    if wanted is None:
-        have = have.withColumn("target", F.col("have") ** FLATTEN[margin])
-    else:
-        given = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in wanted.items()], f"{margin} string, target double")
-        have = have.join(given, margin, "left").fillna(0.0, ["target"])
-    have = frozen(have)
-    total = have.agg(F.sum("target")).first()[0] or 1.0
-    goal = F.col("target") / total
+def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float | None = None,
+         sweeps: int = 200, tolerance: float = 1e-9) -> np.ndarray:
+    """Weights for the cells of ``tokens`` so that each axis has its target shares.
 
-    def sums(level: float) -> tuple[float, float]:
-        used = F.col("have") <= level * goal
-        return tuple(x or 0.0 for x in have.agg(F.sum(F.when(used, F.col("have"))), F.sum(F.when(~used, goal))).first())
-    return have.select(margin, F.least("have", goal * _level(sums, keep)).alias("goal"))
+    With ``keep``, weights are sampling probabilities for that share of the tokens, and
+    those above 1 count as 1. Targets of values without any tokens are spread over the
+    others. Where targets contradict each other, the last sweep's weights are returned.
+    """
+    share = tokens / max(tokens.sum(), 1)
+    places = [*np.indices(tokens.shape)]
+    summed = lambda k, x: np.bincount(places[k].ravel(), x.ravel(), len(targets[k])).astype(float)
+    most = np.inf if keep is None else 1.0
+    goals = [_goal(summed(k, share), target, keep) for k, target in enumerate(targets)]
+    factors = _fitted(goals, lambda k, now: summed(k, share * np.minimum(_product(places, now, keep), most)), sweeps, tolerance)
+    return (share > 0) * _product(places, factors, keep)
 
 
-def raked_cells(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], keep: float,
-                sweeps: int = 50, tolerance: float = 1e-3) -> DataFrame:
-    """``rake`` for a table of any size: ``cells`` has the margins and ``tokens``, above 0; adds ``weight``.
+def _places(batch: pa.RecordBatch, keys: list[np.ndarray]) -> list[np.ndarray]:
+    return [np.searchsorted(key, batch.column(f"{m}_key").to_numpy()) for m, key in zip(MARGINS, keys)]
 
-    It ends when every value is within ``tolerance`` of its target, as a part of that target.
-    """
-    total = cells.agg(F.sum("tokens")).first()[0] or 1
-    cells = frozen(cells.select(*MARGINS, (F.col("tokens") / total).alias("share"), F.lit(float(keep)).alias("weight")))
-    goals = {m: frozen(_goals(cells, m, targets.get(m), keep)) for m in MARGINS}
-    for _ in range(sweeps):
-        cells = cells.withColumn("off", F.lit(0.0))
-        for m in MARGINS:
-            now = cells.groupBy(m).agg(F.sum(F.col("share") * F.least("weight", F.lit(1.0))).alias("now")).join(goals[m], m)
-            factor = F.when(F.col("now") > 0, F.col("goal") / F.col("now")).otherwise(1.0)
-            cells = cells.join(now, m).select(
-                *MARGINS, "share", F.least(F.col("weight") * factor, F.lit(_LARGEST)).alias("weight"),
-                F.greatest("off", F.when(F.col("goal") > 0, F.abs(1 - F.col("now") / F.col("goal")))).alias("off"))
-        cells = frozen(cells)
-        if (cells.agg(F.max("off")).first()[0] or 0) < tolerance:
-            break
-    return cells.select(*MARGINS, "weight")
 
+def raked_cells(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], keep: float,
+                sweeps: int = 200, tolerance: float = 1e-9) -> DataFrame:
+    """``rake`` for a table: ``cells`` has the margins and ``tokens``, above 0; gives the margins and ``weight``.
 
-def _raked_here(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], keep: float) -> DataFrame:
-    """The same for a table that the driver can hold."""
-    found = cells.collect()
-    tokens = np.array([r.tokens for r in found], float)
-    places, goals = [], []
+    ``cells`` is read several times in each sweep, so it should be written before. Spark
+    sums the weighted cells. The driver only holds numbers for each source, language and
+    topic, not for their combinations.
+    """
+    cells = cells.select(*MARGINS, *[F.xxhash64(m).alias(f"{m}_key") for m in MARGINS], "tokens")
+    keys, goals, total = [], [], 1
     for m in MARGINS:
-        labels = sorted({r[m] for r in found})
-        place = {v: i for i, v in enumerate(labels)}
-        places.append(np.array([place[r[m]] for r in found], np.int64))
-        have = np.bincount(places[-1], tokens, len(labels)) / max(tokens.sum(), 1)
-        goals.append(np.array([targets[m].get(v, 0.0) for v in labels]) if m in targets else have ** FLATTEN[m])
-    weights = rake(tokens, goals, np.array(places), keep)
-    return cells.sparkSession.createDataFrame([(*r[:3], w) for r, w in zip(found, weights.tolist())],
-                                              "source string, lang string, topic string, weight double")
+        found = cells.groupBy(f"{m}_key").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by(f"{m}_key")
+        keys.append(found[f"{m}_key"].to_numpy())
+        tokens = found["tokens"].to_numpy()
+        total = max(int(tokens.sum()), 1)
+        target = (tokens / total) ** FLATTEN[m]
+        if m in targets:
+            wanted = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in targets[m].items()], "value string, target double")
+            shares = {r.key: r.target for r in wanted.select(F.xxhash64("value").alias("key"), "target").collect()}
+            target = np.array([shares.get(key, 0.0) for key in keys[-1].tolist()])
+        goals.append(_goal(tokens / total, target, keep))
+
+    def sums(k: int, factors: list[np.ndarray]) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                places = _places(batch, keys)
+                share = batch.column("tokens").to_numpy() / total * np.minimum(_product(places, factors, keep), 1.0)
+                here, at = np.unique(places[k], return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(here, pa.int64()), pa.array(np.bincount(at, share, len(here)), pa.float64())], names=["place", "share"])
+        found = cells.mapInArrow(run, "place long, share double").groupBy("place").agg(F.sum("share").alias("share")).toArrow()
+        now = np.zeros(len(goals[k]))
+        now[found["place"].to_numpy()] = found["share"].to_numpy()
+        return now
+    factors = _fitted(goals, sums, sweeps, tolerance)
+
+    def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weight = pa.array(_product(_places(batch, keys), factors, keep), pa.float64())
+            yield pa.RecordBatch.from_arrays([*[batch.column(m) for m in MARGINS], weight], names=[*MARGINS, "weight"])
+    return cells.mapInArrow(weighted, "source string, lang string, topic string, weight double")
 
 
 def mixing_weights(documents: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
@@ -168,10 +177,9 @@ def mixing_weights(documents: DataFrame, targets: Mapping[str, Mapping[str, floa
         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("tokens"),
         F.xxhash64("doc_id", "text").alias("draw"))
     cells = frozen(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
+    table = raked_cells(cells, targets, keep)
     if cells.count() <= LOCAL_CELLS:
-        table = F.broadcast(_raked_here(cells, targets, keep))
-    else:
-        table = raked_cells(cells, targets, keep)
+        table = F.broadcast(table)
     uniform = (F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53)))
     weight = F.coalesce("weight", F.lit(0.0))
     mixed = rows.join(table, list(MARGINS), "left").select(

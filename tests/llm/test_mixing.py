@@ -56,3 +56,13 @@ def test_every_source_has_its_own_target(spark, monkeypatch):
     monkeypatch.setattr(mixing, "LOCAL_CELLS", 0)
     spread = {r.doc_id: r.mix_probability for r in mixing_weights(mixed).collect()}
     assert len(spread) == 6_000 and max(abs(here[i] - spread[i]) for i in here) < 0.01
+
+
+def test_weights_do_not_depend_on_the_number_of_combinations(spark, monkeypatch):
+    docs = spark.range(3_000).select(
+        F.col("id").alias("doc_id"), F.lit("four words of text").alias("text"), F.concat(F.lit("s"), F.floor(F.sqrt(F.col("id") / 30))).alias("source"),
+        F.when((F.col("id") % 3 == 0) | (F.col("id") % 1000 < 300), "de").otherwise("en").alias("lang"))
+    few = {r.doc_id: r.mix_weight for r in mixing_weights(docs).collect()}
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 0)
+    many = {r.doc_id: r.mix_weight for r in mixing_weights(docs).collect()}
+    assert len(many) == 3_000 and max(abs(few[i] - many[i]) for i in few) < 1e-9
