@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from civitas.llm.repeated_text import without_repeats
+from civitas.llm.repeated_text import documents_without_repeats, remaining_texts, without_repeats
 
 LENGTH = 60
 
@@ -45,3 +45,20 @@ def test_same_as_counting_all_windows(spark, anchor_stretches):
 
 def test_no_rows(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_remaining_text_is_returned(spark, tmp_path):
+    shared = "".join(f"passage {i} " for i in range(60))
+    texts = ["before " + shared + "after", "é" + shared, "alone", None, shared[:399] + "x"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert [got[i].text for i in range(5)] == ["before after", "é", "alone", "", shared[:399] + "x"]
+    assert [got[i].n_bytes - got[i].n_removed for i in range(5)] == [12, 2, 5, 0, 400]
+
+
+def test_spans_and_bytes_when_a_character_is_cut(spark):
+    tail = "".join(f"{i} " for i in range(40))
+    # é and ũ end in the same byte, so the repeat starts inside both
+    rows = spark.createDataFrame([(1, "aé" + tail), (2, "bũ" + tail)], "doc_id long, text string")
+    got = {r.doc_id: (bytes(r.kept), [tuple(s) for s in r.spans]) for r in remaining_texts(rows, LENGTH).collect()}
+    assert got == {1: (b"a\xc3", [(2, 3 + len(tail))]), 2: (b"b\xc5", [(2, 3 + len(tail))])}
